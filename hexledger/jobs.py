@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexledger.operators import signals, spatial
+from hexledger.operators import dimensions, hotspots, loans, metrics, profiles, signals, spatial
+from hexledger.plans import audit, dashboard, reports
 from hexledger.sources.tables import LendingBook
 
 
@@ -125,3 +126,252 @@ def map_fields(spark: SparkSession, location: str) -> DataFrame:
     p = _book(spark, location).provinces
     return spatial.map_fields(p, "center_lat", "center_lon").select(
         "province", "latitude", "longitude", "latlong")
+
+
+# ------------------------------------------------------------- hotspots
+
+def _signals(b: LendingBook) -> DataFrame:
+    return signals.fraud_signals(b.applications, b.borrowers, b.provinces)
+
+
+def _apps_with_cells(b: LendingBook, resolutions=(7,)) -> DataFrame:
+    return spatial.hex_index(b.applications, resolutions=resolutions)
+
+
+def fraud_hotspots(spark: SparkSession, location: str) -> DataFrame:
+    """Resolution-7 cells with labelled fraud among the fraud-signal rows."""
+    return hotspots.fraud_hotspots(_signals(_book(spark, location)))
+
+
+def kring_hotspots(spark: SparkSession, location: str) -> DataFrame:
+    """Applications and fraud summed over each occupied cell and its neighbours."""
+    return hotspots.kring_hotspots(_apps_with_cells(_book(spark, location)))
+
+
+def distance_bands(spark: SparkSession, location: str) -> DataFrame:
+    """Applications and fraud by distance from home in five bands."""
+    return hotspots.distance_bands(_signals(_book(spark, location)))
+
+
+def device_ring_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """Shared devices with five or more customers: size, fraud, provinces and spread."""
+    return hotspots.device_ring_clusters(_signals(_book(spark, location)))
+
+
+def cell_density(spark: SparkSession, location: str) -> DataFrame:
+    """Every occupied resolution-7 cell with outline, mean point and fraud counts."""
+    return hotspots.cell_density(_apps_with_cells(_book(spark, location)))
+
+
+def distance_bands_coarse(spark: SparkSession, location: str) -> DataFrame:
+    """Three distance bands on the unrounded home distance."""
+    b = _book(spark, location)
+    return hotspots.distance_bands_coarse(spatial.home_distance(b.applications, b.borrowers))
+
+
+def hex_grid_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Direct resolution-7 counts beside counts rolled up from resolution 9."""
+    return hotspots.hex_grid_rollup(_apps_with_cells(_book(spark, location), (7, 9)))
+
+
+def approx_distinct_per_cell(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate distinct devices and customers per occupied cell."""
+    return hotspots.approx_distinct_per_cell(_apps_with_cells(_book(spark, location)))
+
+
+def approx_distance_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate median and 95th percentile of home distance per origin province."""
+    return hotspots.approx_distance_quantiles(_signals(_book(spark, location)))
+
+
+def approx_top_devices(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 devices with the most distinct customers, approximately."""
+    return hotspots.approx_top_devices(_book(spark, location).applications)
+
+
+# ------------------------------------------------------------- loans and metrics
+
+def repayment_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Per loan: paid, due, on-time and total installments."""
+    return loans.repayment_rollup(_book(spark, location).repayments)
+
+
+def loan_terms(spark: SparkSession, location: str) -> DataFrame:
+    """Approved applications as loan terms."""
+    b = _book(spark, location)
+    return loans.loan_terms(b.applications, b.products)
+
+
+def installment_schedule(spark: SparkSession, location: str) -> DataFrame:
+    """Installments of every loan that fell due by the snapshot date."""
+    return loans.installment_schedule(_book(spark, location).loans)
+
+
+def schedule_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Differences between the expected schedule and recorded repayments."""
+    b = _book(spark, location)
+    return loans.schedule_reconciliation(loans.installment_schedule(b.loans), b.repayments)
+
+
+def _metric_base(b: LendingBook) -> DataFrame:
+    return metrics.metric_base(b.applications, b.borrowers, b.provinces, b.products, b.loans,
+                               b.repayments)
+
+
+def metric_base(spark: SparkSession, location: str) -> DataFrame:
+    """One row per application with borrower, product, origin, loan and repayment totals."""
+    return _metric_base(_book(spark, location))
+
+
+def lending_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """All fourteen lending measures by home province and product."""
+    return metrics.lending_metrics(_metric_base(_book(spark, location)), ["province", "product_name"])
+
+
+def lending_metrics_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Lending measures by disbursement month and loan status."""
+    return metrics.lending_metrics(
+        _metric_base(_book(spark, location)), ["disbursement_month", "loan_status"],
+        ["total_disbursed", "num_loans_funded", "active_borrowers", "npl_ratio", "par30",
+         "approval_rate", "collection_rate", "fraud_rate"])
+
+
+def lending_metrics_by_cell(spark: SparkSession, location: str) -> DataFrame:
+    """Lending and fraud measures per resolution-7 cell."""
+    return metrics.lending_metrics(
+        _metric_base(_book(spark, location)), ["h3_res7"],
+        ["num_loans_funded", "total_disbursed", "total_outstanding_principal", "par90",
+         "approval_rate", "fraud_rate", "fraud_amount", "num_flagged_applications"])
+
+
+def province_choropleth(spark: SparkSession, location: str) -> DataFrame:
+    """Per home province: fraud rate, loans, amounts and PAR90 with map fields."""
+    b = _book(spark, location)
+    return reports.province_choropleth(_metric_base(b), b.provinces)
+
+
+def exposure_by_signal(spark: SparkSession, location: str) -> DataFrame:
+    """Funded loans by combination of fraud flags."""
+    b = _book(spark, location)
+    return profiles.exposure_by_signal(_signals(b), b.products, b.loans)
+
+
+# ------------------------------------------------------------- BI reports
+
+def ls_portfolio_overview(spark: SparkSession, location: str) -> DataFrame:
+    return reports.ls_portfolio_overview(_metric_base(_book(spark, location)))
+
+
+def ls_disbursement_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return reports.ls_disbursement_by_month(_book(spark, location).loans)
+
+
+def ls_portfolio_by_province(spark: SparkSession, location: str) -> DataFrame:
+    b = _book(spark, location)
+    return reports.ls_portfolio_by_province(b.loans, b.borrowers, b.provinces)
+
+
+def ls_fraud_by_province(spark: SparkSession, location: str) -> DataFrame:
+    b = _book(spark, location)
+    return reports.ls_fraud_by_province(_signals(b), b.provinces)
+
+
+def ls_fraud_hotspots(spark: SparkSession, location: str) -> DataFrame:
+    return reports.ls_fraud_hotspots(fraud_hotspots(spark, location))
+
+
+def ls_hotspots_kring(spark: SparkSession, location: str) -> DataFrame:
+    return reports.ls_hotspots_kring(kring_hotspots(spark, location))
+
+
+def ls_distance_bands(spark: SparkSession, location: str) -> DataFrame:
+    return reports.ls_distance_bands(distance_bands(spark, location))
+
+
+def ls_fraud_rings(spark: SparkSession, location: str) -> DataFrame:
+    return reports.ls_fraud_rings(device_ring_clusters(spark, location))
+
+
+def ls_impossible_travel(spark: SparkSession, location: str) -> DataFrame:
+    return reports.ls_impossible_travel(_signals(_book(spark, location)))
+
+
+def ls_fraud_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return reports.ls_fraud_by_month(_book(spark, location).applications)
+
+
+# ------------------------------------------------------------- dashboard
+
+def ds_kpi(spark: SparkSession, location: str) -> DataFrame:
+    b = _book(spark, location)
+    return dashboard.ds_kpi(b.loans, b.applications)
+
+
+def ds_monthly(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.ds_monthly(_book(spark, location).loans)
+
+
+def ds_province(spark: SparkSession, location: str) -> DataFrame:
+    b = _book(spark, location)
+    return dashboard.ds_province(b.loans, b.borrowers)
+
+
+def ds_npl_product(spark: SparkSession, location: str) -> DataFrame:
+    b = _book(spark, location)
+    return dashboard.ds_npl_product(b.loans, b.products)
+
+
+def ds_channel(spark: SparkSession, location: str) -> DataFrame:
+    b = _book(spark, location)
+    return dashboard.ds_channel(b.applications, b.borrowers)
+
+
+def ds_status(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.ds_status(_book(spark, location).loans)
+
+
+# ------------------------------------------------------------- profiles and audits
+
+def customer_fraud_profile(spark: SparkSession, location: str) -> DataFrame:
+    return profiles.customer_fraud_profile(_signals(_book(spark, location)))
+
+
+def customer_360(spark: SparkSession, location: str) -> DataFrame:
+    b = _book(spark, location)
+    return profiles.customer_360(b.borrowers, b.applications, b.loans, _signals(b))
+
+
+def province_flow_matrix(spark: SparkSession, location: str) -> DataFrame:
+    b = _book(spark, location)
+    return profiles.province_flow_matrix(b.applications, b.borrowers, b.provinces)
+
+
+def fraud_label_summary(spark: SparkSession, location: str) -> DataFrame:
+    return audit.fraud_label_summary(_book(spark, location).applications)
+
+
+def validate_applications(spark: SparkSession, location: str) -> DataFrame:
+    b = _book(spark, location)
+    return audit.validate_applications(b.applications, b.borrowers, b.products)
+
+
+REPORTED_OBJECTS = (
+    "fraud_signals", "fraud_hotspots", "kring_hotspots", "province_choropleth", "distance_bands",
+    "device_ring_clusters", "metric_base", "ls_portfolio_overview", "ls_disbursement_by_month",
+    "ls_portfolio_by_province", "ls_fraud_by_province", "ls_fraud_hotspots", "ls_hotspots_kring",
+    "ls_distance_bands", "ls_fraud_rings", "ls_impossible_travel", "ls_fraud_by_month",
+)
+
+
+def row_count_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Row counts of the stored tables and every published report, by name."""
+    b = _book(spark, location)
+    frames = {
+        "applications": b.applications, "borrowers": b.borrowers, "loans": b.loans,
+        "repayments": b.repayments, "provinces": b.provinces, "loan_products": b.products,
+        "dim_date": dimensions.dim_date_for(b.applications),
+    }
+    g = globals()
+    for name in REPORTED_OBJECTS:
+        frames[name] = g[name](spark, location)
+    return audit.row_counts(frames)
