@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexledger.operators import dimensions, hotspots, loans, metrics, profiles, signals, spatial
-from hexledger.plans import audit, dashboard, reports
+from hexledger.plans import audit, catalog, dashboard, reports
+from hexledger.sources import ingest
 from hexledger.sources.tables import LendingBook
 
 
@@ -375,3 +376,55 @@ def row_count_audit(spark: SparkSession, location: str) -> DataFrame:
     for name in REPORTED_OBJECTS:
         frames[name] = g[name](spark, location)
     return audit.row_counts(frames)
+
+
+# ------------------------------------------------------------- ingest and catalog
+
+def ingest_applications(spark: SparkSession, location: str) -> DataFrame:
+    """The stored applications table: current versions with both grid cells."""
+    current, _ = ingest.ingest_applications(_book(spark, location).raw("applications"))
+    return current
+
+
+def ingest_repayments(spark: SparkSession, location: str) -> DataFrame:
+    """The stored repayments table: the feed without exact resends."""
+    b = _book(spark, location)
+    rows, _ = ingest.ingest_repayments(b.raw("repayments"), b.loans)
+    return rows
+
+
+def ingest_borrowers(spark: SparkSession, location: str) -> DataFrame:
+    """The borrower dimension after its key check."""
+    return ingest.ingest_keyed(_book(spark, location).raw("borrowers"), "borrowers")
+
+
+def ingest_loans(spark: SparkSession, location: str) -> DataFrame:
+    """The loan snapshot after its key check."""
+    return ingest.ingest_keyed(_book(spark, location).raw("loans"), "loans")
+
+
+def ingest_reference_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Provinces and products after key and coordinate checks, with their row counts."""
+    b = _book(spark, location)
+    return ingest.ingest_reference_tables(b.provinces, b.products)
+
+
+def data_dictionary(spark: SparkSession, location: str) -> DataFrame:
+    """Descriptions of every stored table and column."""
+    return catalog.data_dictionary(spark, catalog.stored_tables(spark, location))
+
+
+def published_reports(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """Every report under its stable published name."""
+    g = globals()
+    return {name: g[name](spark, location) for name in REPORTED_OBJECTS}
+
+
+def publish_views(spark: SparkSession, location: str) -> DataFrame:
+    """Register every report as a session view under its stable name and list them."""
+    return catalog.publish_views(spark, published_reports(spark, location))
+
+
+def install_lending_mart(spark: SparkSession, location: str, database: str = "lending_mart") -> DataFrame:
+    """Full install into ``database``: stored tables, comments, reports, then row counts."""
+    return catalog.install_lending_mart(spark, location, database, published_reports(spark, location))
