@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexledger.operators import dimensions, hotspots, loans, metrics, profiles, signals, spatial
+from hexledger.operators import (dimensions, graph, hotspots, loans, metrics, model, profiles,
+                                 signals, spatial)
 from hexledger.plans import audit, catalog, dashboard, reports
 from hexledger.sources import ingest
+from hexledger.session import shared_folder
 from hexledger.sources.tables import LendingBook
+from hexledger.streaming import daily, devices, feeds, travel, upsert
 
 
 def _book(spark: SparkSession, location: str) -> LendingBook:
@@ -428,3 +431,53 @@ def publish_views(spark: SparkSession, location: str) -> DataFrame:
 def install_lending_mart(spark: SparkSession, location: str, database: str = "lending_mart") -> DataFrame:
     """Full install into ``database``: stored tables, comments, reports, then row counts."""
     return catalog.install_lending_mart(spark, location, database, published_reports(spark, location))
+
+
+# ------------------------------------------------------------- graph
+
+def device_customer_components(spark: SparkSession, location: str) -> DataFrame:
+    """Customers linked through any chain of shared devices, with ring size and fraud."""
+    return graph.device_customer_components(spark, _book(spark, location).applications)
+
+
+# ------------------------------------------------------------- model
+
+def fraud_score_model(spark: SparkSession, location: str) -> DataFrame:
+    """Fraud score per application from a model trained on 80% of rows by id hash.
+
+    The fitted model and its test AUC are written under the session's shared
+    folder (``fraud_score_model/``).
+    """
+    sig = _signals(_book(spark, location))
+    folder = shared_folder(spark, "fraud_score_model")
+    _, auc, scored = model.train_fraud_model(sig, folder + "/pipeline")
+    spark.createDataFrame([(float(auc),)], "test_auc double").write.mode("overwrite").json(folder + "/metrics")
+    scored.write.mode("overwrite").parquet(folder + "/scores")
+    return spark.read.parquet(folder + "/scores")
+
+
+# ------------------------------------------------------------- streaming
+
+def applications_stream_upsert(spark: SparkSession, location: str) -> DataFrame:
+    """Drain the application feed as a stream into the current applications table."""
+    folder = feeds.job_folder(spark, "applications_stream_upsert", location)
+    return upsert.upsert_applications(spark, location, folder + "/table", folder + "/checkpoint")
+
+
+def streaming_fraud_by_day(spark: SparkSession, location: str) -> DataFrame:
+    """Daily application and fraud counts kept from the application stream."""
+    folder = feeds.job_folder(spark, "streaming_fraud_by_day", location)
+    return daily.fraud_by_day(spark, location, folder, folder + "/checkpoint")
+
+
+def streaming_device_ring_alerts(spark: SparkSession, location: str) -> DataFrame:
+    """Devices reaching five distinct customers, with the application that crossed it."""
+    folder = feeds.job_folder(spark, "streaming_device_ring_alerts", location)
+    return devices.device_ring_alerts(spark, location, folder, folder + "/checkpoint")
+
+
+def streaming_impossible_travel(spark: SparkSession, location: str) -> DataFrame:
+    """Impossible-travel alerts kept from the application stream, with retractions."""
+    folder = feeds.job_folder(spark, "streaming_impossible_travel", location)
+    return travel.travel_alerts(spark, location, _book(spark, location).borrowers, folder,
+                                folder + "/checkpoint")

@@ -42,3 +42,20 @@ def checkpoint_location(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return base.rstrip("/") + "/" + name
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A folder for job outputs such as checkpoints and models.
+
+    It lies under ``spark.checkpoint.dir``, which on a cluster names shared
+    storage. Only a local-mode session without that setting gets a private
+    folder of its own.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        import tempfile
+        base = tempfile.mkdtemp(prefix="hexledger-")
+        spark.conf.set("spark.checkpoint.dir", base)
+    return base.rstrip("/") + "/" + name
