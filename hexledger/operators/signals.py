@@ -100,17 +100,18 @@ FRAUD_SIGNAL_COLUMNS = [
 def fraud_signals(apps: DataFrame, borrowers: DataFrame, provinces: DataFrame,
                   kmh: float = 400.0, min_km: float = 100.0, mismatch_km: float = 150.0,
                   home_country: str = "ID", min_customers: int = 5,
-                  keep_internal: bool = False) -> DataFrame:
+                  keep_internal: bool = False, device_counts: DataFrame | None = None) -> DataFrame:
     """Combined geospatial fraud signals, one row per current application.
 
     ``apps`` are current applications. Rows are those of known customers with
     a non-NULL device. Legs use all of the customer's applications; device
-    counts use all applications, unknown customers included. Grid cells are
-    added to ``apps`` here unless already present.
+    counts use all applications, unknown customers included, unless
+    ``device_counts`` (from ``device_ring_flag``) supplies them. Grid cells are
+    added here unless ``apps`` already has them.
     """
     known = home_distance(apps, borrowers)
     legs = impossible_travel_flag(travel_legs(known), kmh=kmh, min_km=min_km)
-    devices = device_ring_flag(apps, min_customers=min_customers)
+    devices = device_counts if device_counts is not None else device_ring_flag(apps, min_customers)
     out = legs.where(F.col("device_id").isNotNull()).join(devices, "device_id", "inner")
     out = nearest_province(out, provinces)
     out = location_mismatch_flag(out, km=mismatch_km)
