@@ -8,8 +8,6 @@ results. Text <-> long conversion and parent cells are plain JVM expressions.
 
 from __future__ import annotations
 
-import sys
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -18,15 +16,11 @@ from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, Stru
                                StructType)
 
 from hexledger.functions import h3grid
-
-try:
-    from pyspark import cloudpickle
-except ImportError:
-    import cloudpickle
+from hexledger.functions.shipping import ship_by_value
 
 # Ship the grid code with each UDF so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(h3grid)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_by_value(h3grid.__name__)
+ship_by_value(__name__)
 
 
 def _col(c) -> Column:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexledger.session import shared_folder
 from hexledger.sources.ingest import (ingest_applications, ingest_keyed, ingest_reference_tables,
                                       ingest_repayments, write_table)
 from hexledger.sources.tables import load_table
@@ -107,7 +110,7 @@ def publish_views(spark: SparkSession, reports: dict[str, DataFrame], database:
     for name, df in reports.items():
         df.createOrReplaceTempView(name)
         if database:
-            spark.sql(f"CREATE OR REPLACE TABLE {database}.{name} USING parquet AS SELECT * FROM {name}")
+            df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
         names.append((name, database or "session", len(df.columns)))
     return spark.createDataFrame(names, "view_name string, schema_name string, columns int")
 
@@ -123,7 +126,9 @@ def install_lending_mart(spark: SparkSession, location: str, database: str,
 
     Returns the row-count audit of the stored tables and published reports.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if not spark.catalog.databaseExists(database):
+        where = shared_folder(spark, f"warehouse/{database}-{uuid.uuid4().hex[:12]}.db")
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{where}'")
     tables = stored_tables(spark, location)
     ingest_reference_tables(tables["provinces"], tables["loan_products"])
     for name in ("borrowers", "loans"):

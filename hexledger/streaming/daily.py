@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, version_micros, write_batch
+from hexledger.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 _DELTA = "application_date date, d_apps long, d_fraud long, d_amount long"
 _STATE = "ver long, day int, fraud boolean, amount long"

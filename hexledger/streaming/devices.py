@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, write_batch
+from hexledger.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 _PAIR = "device_id string, customer_id string, first_ts long, first_app string"
 _STATE = "first_ts long, first_app string"

@@ -21,6 +21,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hexledger.functions.geo import EARTH_RADIUS_KM
 from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, version_micros, write_batch
+from hexledger.functions.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 _CHANGE = ("application_id string, customer_id string, prev_application_id string, "
            "event_ts_us long, speed_kmh double, alert boolean")
