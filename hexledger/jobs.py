@@ -20,7 +20,15 @@ from hexledger.streaming import daily, devices, feeds, travel, upsert
 
 
 def _book(spark: SparkSession, location: str) -> LendingBook:
-    return LendingBook(spark, location)
+    return LendingBook(spark, location, stored=_is_stored(location))
+
+
+# Folders holding tables written by the ingest jobs, registered by install_lending_mart.
+_STORED_LOCATIONS: set[str] = set()
+
+
+def _is_stored(location: str) -> bool:
+    return location.rstrip("/") in _STORED_LOCATIONS
 
 
 # ------------------------------------------------------------- signals
@@ -139,7 +147,10 @@ def _signals(b: LendingBook) -> DataFrame:
 
 
 def _apps_with_cells(b: LendingBook, resolutions=(7,)) -> DataFrame:
-    return spatial.hex_index(b.applications, resolutions=resolutions)
+    apps = b.applications
+    if all(f"h3_res{r}" in apps.columns for r in resolutions):
+        return apps
+    return spatial.hex_index(apps, resolutions=resolutions)
 
 
 def fraud_hotspots(spark: SparkSession, location: str) -> DataFrame:
@@ -375,9 +386,7 @@ def row_count_audit(spark: SparkSession, location: str) -> DataFrame:
         "repayments": b.repayments, "provinces": b.provinces, "loan_products": b.products,
         "dim_date": dimensions.dim_date_for(b.applications),
     }
-    g = globals()
-    for name in REPORTED_OBJECTS:
-        frames[name] = g[name](spark, location)
+    frames.update(published_reports(spark, location))
     return audit.row_counts(frames)
 
 
@@ -417,10 +426,33 @@ def data_dictionary(spark: SparkSession, location: str) -> DataFrame:
     return catalog.data_dictionary(spark, catalog.stored_tables(spark, location))
 
 
+def report_set(b: LendingBook, sig: DataFrame, base: DataFrame) -> dict[str, DataFrame]:
+    """Every published report, built from the given fraud signals and metric base."""
+    hot = hotspots.fraud_hotspots(sig)
+    kring = hotspots.kring_hotspots(_apps_with_cells(b))
+    bands = hotspots.distance_bands(sig)
+    rings = hotspots.device_ring_clusters(sig)
+    return {
+        "fraud_signals": sig, "fraud_hotspots": hot, "kring_hotspots": kring,
+        "province_choropleth": reports.province_choropleth(base, b.provinces),
+        "distance_bands": bands, "device_ring_clusters": rings, "metric_base": base,
+        "ls_portfolio_overview": reports.ls_portfolio_overview(base),
+        "ls_disbursement_by_month": reports.ls_disbursement_by_month(b.loans),
+        "ls_portfolio_by_province": reports.ls_portfolio_by_province(b.loans, b.borrowers, b.provinces),
+        "ls_fraud_by_province": reports.ls_fraud_by_province(sig, b.provinces),
+        "ls_fraud_hotspots": reports.ls_fraud_hotspots(hot),
+        "ls_hotspots_kring": reports.ls_hotspots_kring(kring),
+        "ls_distance_bands": reports.ls_distance_bands(bands),
+        "ls_fraud_rings": reports.ls_fraud_rings(rings),
+        "ls_impossible_travel": reports.ls_impossible_travel(sig),
+        "ls_fraud_by_month": reports.ls_fraud_by_month(b.applications),
+    }
+
+
 def published_reports(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """Every report under its stable published name."""
-    g = globals()
-    return {name: g[name](spark, location) for name in REPORTED_OBJECTS}
+    b = _book(spark, location)
+    return report_set(b, _signals(b), _metric_base(b))
 
 
 def publish_views(spark: SparkSession, location: str) -> DataFrame:
@@ -429,8 +461,20 @@ def publish_views(spark: SparkSession, location: str) -> DataFrame:
 
 
 def install_lending_mart(spark: SparkSession, location: str, database: str = "lending_mart") -> DataFrame:
-    """Full install into ``database``: stored tables, comments, reports, then row counts."""
-    return catalog.install_lending_mart(spark, location, database, published_reports(spark, location))
+    """Full install into ``database``: stored tables, comments, reports, then row counts.
+
+    Reports are built from the stored tables, so the current-version dedupe
+    and the grid cells are computed once, at load.
+    """
+    where = catalog.store_tables(spark, location, database)
+    _STORED_LOCATIONS.add(where.rstrip("/"))
+    b = _book(spark, where)
+    for name, df in (("fraud_signals", _signals(b)), ("metric_base", _metric_base(b))):
+        ingest.write_table(df, name, database)
+    sig = spark.table(f"{database}.fraud_signals")
+    base = spark.table(f"{database}.metric_base")
+    return catalog.publish_and_count(spark, database, report_set(b, sig, base),
+                                     stored=("fraud_signals", "metric_base"))
 
 
 # ------------------------------------------------------------- graph

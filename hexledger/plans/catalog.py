@@ -109,8 +109,12 @@ def publish_views(spark: SparkSession, reports: dict[str, DataFrame], database:
     names = []
     for name, df in reports.items():
         df.createOrReplaceTempView(name)
-        if database:
+        if database and not spark.catalog.tableExists(f"{database}.{name}"):
             df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
+        elif database:
+            df.write.mode("overwrite").saveAsTable(f"{database}.{name}__new")
+            spark.sql(f"DROP TABLE {database}.{name}")
+            spark.sql(f"ALTER TABLE {database}.{name}__new RENAME TO {database}.{name}")
         names.append((name, database or "session", len(df.columns)))
     return spark.createDataFrame(names, "view_name string, schema_name string, columns int")
 
@@ -120,11 +124,10 @@ def uninstall(spark: SparkSession, database: str) -> None:
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
-def install_lending_mart(spark: SparkSession, location: str, database: str,
-                         reports: dict[str, DataFrame]) -> DataFrame:
-    """Load and check all raw tables, store them with grid cells and comments, publish reports.
+def store_tables(spark: SparkSession, location: str, database: str) -> str:
+    """Load and check all raw tables and store them, with grid cells and comments.
 
-    Returns the row-count audit of the stored tables and published reports.
+    Returns the folder that holds the stored tables.
     """
     if not spark.catalog.databaseExists(database):
         where = shared_folder(spark, f"warehouse/{database}-{uuid.uuid4().hex[:12]}.db")
@@ -136,9 +139,19 @@ def install_lending_mart(spark: SparkSession, location: str, database: str,
     for name, df in tables.items():
         write_table(df, name, database)
     attach_comments(spark, database, data_dictionary(spark, tables))
-    publish_views(spark, reports, database)
+    return spark.sql(f"DESCRIBE DATABASE {database}").where("info_name = 'Location'").first()["info_value"]
+
+
+def publish_and_count(spark: SparkSession, database: str, reports: dict[str, DataFrame],
+                      stored: tuple[str, ...] = ()) -> DataFrame:
+    """Publish the reports into ``database`` and count every stored table and report.
+
+    ``stored`` names reports already written to ``database``; they are counted, not rewritten.
+    """
+    publish_views(spark, {n: df for n, df in reports.items() if n not in stored}, database)
+    names = list(TABLE_DESCRIPTIONS) + list(reports)
     counts = [spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("n"))
-              .select(F.lit(n).alias("obj"), "n") for n in list(tables) + list(reports)]
+              .select(F.lit(n).alias("obj"), "n") for n in names]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

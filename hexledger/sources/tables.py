@@ -36,14 +36,29 @@ def distinct_repayments(repayments: DataFrame) -> DataFrame:
     return repayments.dropDuplicates()
 
 
+def load_stored_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Scan a table written by the ingest jobs (a folder named after the table)."""
+    schema = schemas.STORED_APPLICATIONS if name == "applications" else schemas.RAW[name]
+    return spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{name}")
+
+
 @dataclass
 class LendingBook:
-    """The six tables of one lending book, read lazily from a folder."""
+    """The six tables of one lending book, read lazily from a folder.
+
+    With ``stored=True`` the folder holds the tables as the ingest jobs store
+    them: applications already reduced to current versions with grid cells,
+    repayments without resends. Jobs then skip that work instead of
+    repeating it per report.
+    """
 
     spark: SparkSession
     location: str
+    stored: bool = False
 
     def raw(self, name: str) -> DataFrame:
+        if self.stored:
+            return load_stored_table(self.spark, self.location, name)
         return load_table(self.spark, self.location, name)
 
     @property
@@ -61,6 +76,8 @@ class LendingBook:
     @property
     def applications(self) -> DataFrame:
         """Current applications: one row per application id."""
+        if self.stored:
+            return self.raw("applications")
         return current_applications(self.raw("applications"))
 
     @property
@@ -70,4 +87,6 @@ class LendingBook:
     @property
     def repayments(self) -> DataFrame:
         """Repayments with exact resends dropped."""
+        if self.stored:
+            return self.raw("repayments")
         return distinct_repayments(self.raw("repayments"))
