@@ -27,23 +27,32 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _cells_udf(res: int):
-    @F.pandas_udf(LongType())
-    def cells(lat: pd.Series, lon: pd.Series) -> pd.Series:
-        ids = h3grid.latlng_to_cell(lat.to_numpy(dtype="float64", na_value=np.nan),
-                                    lon.to_numpy(dtype="float64", na_value=np.nan), res)
-        return pd.Series(ids, dtype="Int64").mask(ids == 0)
+def _cells_udf(resolutions: tuple[int, ...]):
+    schema = StructType([StructField(f"res{r}", LongType()) for r in resolutions])
+
+    @F.pandas_udf(schema)
+    def cells(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+        ids = h3grid.latlng_to_cells(lat.to_numpy(dtype="float64", na_value=np.nan),
+                                     lon.to_numpy(dtype="float64", na_value=np.nan), resolutions)
+        return pd.DataFrame({f"res{r}": pd.Series(ids[r], dtype="Int64").mask(ids[r] == 0)
+                             for r in resolutions})
     return cells
 
 
 _CELL_UDFS = {}
 
 
+def lat_lng_to_cells(lat, lon, resolutions) -> Column:
+    """Struct of H3 cell ids (``res<r>`` longs), one Arrow round trip for all resolutions."""
+    key = tuple(resolutions)
+    if key not in _CELL_UDFS:
+        _CELL_UDFS[key] = _cells_udf(key)
+    return _CELL_UDFS[key](_col(lat), _col(lon))
+
+
 def lat_lng_to_cell(lat, lon, res: int) -> Column:
     """H3 cell id (long) containing the point; NULL when a coordinate is NULL."""
-    if res not in _CELL_UDFS:
-        _CELL_UDFS[res] = _cells_udf(res)
-    return _CELL_UDFS[res](_col(lat), _col(lon))
+    return lat_lng_to_cells(lat, lon, (res,))[f"res{res}"]
 
 
 def cell_to_text(cell) -> Column:

@@ -370,12 +370,6 @@ def validate_applications(spark: SparkSession, location: str) -> DataFrame:
     return audit.validate_applications(b.applications, b.borrowers, b.products)
 
 
-REPORTED_OBJECTS = (
-    "fraud_signals", "fraud_hotspots", "kring_hotspots", "province_choropleth", "distance_bands",
-    "device_ring_clusters", "metric_base", "ls_portfolio_overview", "ls_disbursement_by_month",
-    "ls_portfolio_by_province", "ls_fraud_by_province", "ls_fraud_hotspots", "ls_hotspots_kring",
-    "ls_distance_bands", "ls_fraud_rings", "ls_impossible_travel", "ls_fraud_by_month",
-)
 
 
 def row_count_audit(spark: SparkSession, location: str) -> DataFrame:

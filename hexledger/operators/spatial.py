@@ -19,9 +19,10 @@ def hex_index(df: DataFrame, lat: str = "app_lat", lon: str = "app_lon",
     Each resolution is computed from the point itself (children do not nest
     exactly inside parents). A narrow projection: no shuffle.
     """
-    cols = {f"h3_res{r}": hexgrid.cell_to_text(hexgrid.lat_lng_to_cell(lat, lon, r))
-            for r in resolutions}
-    return df.withColumns(cols)
+    cells = hexgrid.lat_lng_to_cells(lat, lon, resolutions)
+    out = df.withColumn("_cells", cells)
+    cols = {f"h3_res{r}": hexgrid.cell_to_text(F.col(f"_cells.res{r}")) for r in resolutions}
+    return out.withColumns(cols).drop("_cells")
 
 
 def hex_centers(df: DataFrame, cell: str = "h3_res7", lat_out: str = "cell_lat",

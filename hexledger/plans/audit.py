@@ -24,7 +24,8 @@ CHECKS = ("unknown_customer", "unknown_product", "missing_point", "missing_devic
 
 def validate_applications(apps: DataFrame, borrowers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per application and failed check; passing applications have no row."""
-    known = borrowers.select("customer_id", F.lit(True).alias("_known_customer")).dropDuplicates(["customer_id"])
+    # customer_id is the borrowers' unique key, so the left join keeps one row per application.
+    known = borrowers.select("customer_id", F.lit(True).alias("_known_customer"))
     prods = small(products.select("product_id", "min_amount", "max_amount", F.lit(True).alias("_known_product")))
     j = apps.join(known, "customer_id", "left").join(prods, "product_id", "left")
     known_product = F.coalesce(F.col("_known_product"), F.lit(False))

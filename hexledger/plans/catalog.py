@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hexledger.plans.audit import validate_applications
 from hexledger.session import shared_folder
 from hexledger.sources.ingest import (ingest_applications, ingest_keyed, ingest_reference_tables,
                                       ingest_repayments, write_table)
@@ -138,6 +139,9 @@ def store_tables(spark: SparkSession, location: str, database: str) -> str:
         ingest_keyed(tables[name], name)
     for name, df in tables.items():
         write_table(df, name, database)
+    # Applications failing a check are listed in a quarantine table; the applications stay as loaded.
+    quarantine = validate_applications(tables["applications"], tables["borrowers"], tables["loan_products"])
+    write_table(quarantine, "applications_quarantine", database)
     attach_comments(spark, database, data_dictionary(spark, tables))
     return spark.sql(f"DESCRIBE DATABASE {database}").where("info_name = 'Location'").first()["info_value"]
 

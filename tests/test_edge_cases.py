@@ -6,7 +6,6 @@ All ids, names, points and amounts below are made up for the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from hexledger.functions import h3grid
 from hexledger.operators import hotspots, loans, metrics, signals, spatial

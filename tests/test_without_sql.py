@@ -1,7 +1,6 @@
 """Jobs without reference SQL, checked against exact or brute-force answers."""
 
 from collections import defaultdict
-from pathlib import Path
 
 import numpy as np
 import pytest
