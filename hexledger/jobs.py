@@ -519,3 +519,16 @@ def streaming_impossible_travel(spark: SparkSession, location: str) -> DataFrame
     folder = feeds.job_folder(spark, "streaming_impossible_travel", location)
     return travel.travel_alerts(spark, location, _book(spark, location).borrowers, folder,
                                 folder + "/checkpoint")
+
+
+# ------------------------------------------------------------- further reports
+
+def vintage_repayment_curve(spark: SparkSession, location: str) -> DataFrame:
+    """Repayment behaviour by disbursement vintage and installment number."""
+    b = _book(spark, location)
+    return loans.vintage_repayment_curve(b.loans, b.repayments)
+
+
+def cell_fraud_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly fraud per resolution-7 cell with at least 10 applications."""
+    return hotspots.cell_fraud_trend(_apps_with_cells(_book(spark, location)))

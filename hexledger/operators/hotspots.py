@@ -223,3 +223,21 @@ def approx_top_devices(apps: DataFrame, k: int = 20, rsd: float = 0.01) -> DataF
     top = est.orderBy(F.col("approx_customers").desc(), F.col("device_id")).limit(k)
     w = Window.orderBy(F.col("approx_customers").desc(), F.col("device_id"))
     return top.select(F.row_number().over(w).alias("rank"), "device_id", "approx_customers")
+
+
+def cell_fraud_trend(apps: DataFrame, min_applications: int = 10) -> DataFrame:
+    """Monthly applications and fraud per resolution-7 cell, for cells with sustained volume.
+
+    Cells with at least ``min_applications`` current applications overall are
+    kept, so a map of emerging hotspots is not dominated by one-off cells.
+    The per-cell total is a window over the already aggregated cell-months.
+    """
+    monthly = (apps.where(F.col("h3_res7").isNotNull())
+               .groupBy("h3_res7", F.trunc("application_date", "month").alias("application_month"))
+               .agg(F.count(F.lit(1)).alias("applications"),
+                    F.count_if("is_fraud").alias("fraud_applications")))
+    total = F.sum("applications").over(Window.partitionBy("h3_res7"))
+    return (monthly.withColumn("_total", total).where(F.col("_total") >= min_applications)
+            .select("h3_res7", "application_month", "applications", "fraud_applications",
+                    ratio("fraud_applications", "applications", 4).alias("fraud_rate"))
+            .orderBy("h3_res7", "application_month"))

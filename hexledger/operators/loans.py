@@ -89,3 +89,29 @@ def schedule_reconciliation(expected: DataFrame, recorded: DataFrame) -> DataFra
         issue("short_paid", has_r & F.coalesce(F.col("_short"), F.lit(False)), F.col("_short_amt")))
     return (j.select("loan_id", "due_date", F.explode(F.filter(issues, lambda x: x.isNotNull())).alias("_i"))
             .select("loan_id", "due_date", "_i.issue", "_i.expected_amount", "_i.recorded_amount"))
+
+
+def vintage_repayment_curve(loans: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Repayment behaviour by disbursement month (vintage) and installment number.
+
+    For each vintage and installment k (due 30k days after disbursement):
+    installments recorded, on-time, late and missed counts, amounts due and
+    paid, the missed share and the collected share. Repayments of unknown
+    loans are left out. Keys are few (months x tenors), so the aggregation
+    combines map-side and its shuffle is tiny.
+    """
+    ln = loans.select("loan_id", "disbursement_date")
+    j = repayments.join(ln, "loan_id", "inner")
+    k = F.round(F.datediff("due_date", "disbursement_date") / 30).cast("int")
+    return (j.groupBy(F.trunc("disbursement_date", "month").alias("vintage_month"), k.alias("installment_no"))
+            .agg(F.count(F.lit(1)).alias("installments"),
+                 F.count_if(F.col("status") == "on_time").alias("on_time"),
+                 F.count_if(F.col("status") == "late").alias("late"),
+                 F.count_if(F.col("status") == "missed").alias("missed"),
+                 F.sum("installment_amount").alias("amount_due"),
+                 F.sum("amount_paid").alias("amount_paid"))
+            .withColumn("missed_rate", F.round(F.try_divide(F.col("missed").cast("double"),
+                                                            F.col("installments").cast("double")), 4))
+            .withColumn("collected_rate", F.round(F.try_divide(F.col("amount_paid").cast("double"),
+                                                               F.col("amount_due").cast("double")), 4))
+            .orderBy("vintage_month", "installment_no"))
