@@ -133,3 +133,20 @@ def test_reconciliation_matches_brute_force(spark, sample_dir):
             want[key + ("short_paid",)] = (e, max(r.installment_amount for r in short))
     assert set(got) == set(want)
     assert all(got[k] == v for k, v in want.items() if v is not None)
+
+
+def test_cell_fraud_trend_matches_brute_force(spark, mid_dir):
+    got = {(r.h3_res7, r.application_month): (r.applications, r.fraud_applications)
+           for r in jobs.cell_fraud_trend(spark, mid_dir).collect()}
+    cells = jobs.hex_index(spark, mid_dir).join(
+        LendingBook(spark, mid_dir).applications.select("application_id", "application_date", "is_fraud"),
+        "application_id").where("h3_res7 IS NOT NULL").collect()
+    per_cell = defaultdict(int)
+    per_month = defaultdict(lambda: [0, 0])
+    for r in cells:
+        per_cell[r.h3_res7] += 1
+        m = per_month[(r.h3_res7, r.application_date.replace(day=1))]
+        m[0] += 1
+        m[1] += bool(r.is_fraud)
+    want = {k: tuple(v) for k, v in per_month.items() if per_cell[k[0]] >= 10}
+    assert got == want and len(got) > 0
