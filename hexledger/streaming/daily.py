@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, version_micros, write_batch
+from hexledger.streaming.feeds import (read_batches, run_to_end, table_stream, version_micros,
+                                      with_trigger, write_batch)
 from hexledger.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -47,16 +48,17 @@ def _changes(key, batches, state):
     yield out[["application_date", "d_apps", "d_fraud", "d_amount"]]
 
 
-def start_fraud_by_day(stream: DataFrame, folder: str, checkpoint: str):
+def start_fraud_by_day(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
     """Start the stateful count query; changes land in ``<folder>/changes``."""
     prepared = stream.select(
         "application_id", "is_fraud", "requested_amount", version_micros().alias("_ver"),
         F.datediff("application_date", F.lit("1970-01-01")).alias("_day"))
     changes = prepared.groupBy("application_id").applyInPandasWithState(
         _changes, _DELTA, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return (changes.writeStream
-            .foreachBatch(lambda df, bid: write_batch(df, f"{folder}/changes", bid))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (changes.writeStream
+              .foreachBatch(lambda df, bid: write_batch(df, f"{folder}/changes", bid))
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, available_now).start()
 
 
 def daily_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, write_batch
+from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, with_trigger, write_batch
 from hexledger.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -39,15 +39,16 @@ def _first_use(key, batches, state):
                        columns=["device_id", "customer_id", "first_ts", "first_app"])
 
 
-def start_device_pairs(stream: DataFrame, folder: str, checkpoint: str, min_customers: int = 5):
+def start_device_pairs(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
     prepared = (stream.where(F.col("device_id").isNotNull())
                 .select("device_id", "customer_id", "application_id",
                         F.unix_micros(F.col("event_ts").cast("timestamp")).alias("_ts")))
     pairs = prepared.groupBy("device_id", "customer_id").applyInPandasWithState(
         _first_use, _PAIR, _STATE, "append", GroupStateTimeout.NoTimeout)
-    return (pairs.writeStream
-            .foreachBatch(lambda df, bid: write_batch(df, f"{folder}/pairs", bid))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (pairs.writeStream
+              .foreachBatch(lambda df, bid: write_batch(df, f"{folder}/pairs", bid))
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, available_now).start()
 
 
 def device_alerts(spark: SparkSession, folder: str, min_customers: int = 5) -> DataFrame:

@@ -58,3 +58,8 @@ def run_to_end(query) -> None:
 def version_micros():
     """Order of an application's versions: ``ingested_at`` as microseconds."""
     return F.unix_micros(F.col("ingested_at").cast("timestamp"))
+
+
+def with_trigger(writer, available_now: bool = True, interval: str = "1 minute"):
+    """Drain what is available and stop, or keep running on a processing-time trigger."""
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)

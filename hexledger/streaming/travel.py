@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hexledger.functions.geo import EARTH_RADIUS_KM
-from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, version_micros, write_batch
+from hexledger.streaming.feeds import (read_batches, run_to_end, table_stream, version_micros,
+                                      with_trigger, write_batch)
 from hexledger.functions.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -84,7 +85,8 @@ def _make_step(kmh: float, min_km: float, retention_days: int):
 
 
 def start_travel_alerts(stream: DataFrame, borrowers: DataFrame, folder: str, checkpoint: str,
-                        kmh: float = 400.0, min_km: float = 100.0, retention_days: int = 120):
+                        kmh: float = 400.0, min_km: float = 100.0, retention_days: int = 120,
+                        available_now: bool = True):
     known = stream.join(borrowers.select("customer_id"), "customer_id", "inner")
     prepared = known.select("customer_id", "application_id", "app_lat", "app_lon",
                             F.unix_micros(F.col("event_ts").cast("timestamp")).alias("_ts"),
@@ -92,9 +94,10 @@ def start_travel_alerts(stream: DataFrame, borrowers: DataFrame, folder: str, ch
     changes = prepared.groupBy("customer_id").applyInPandasWithState(
         _make_step(kmh, min_km, retention_days), _CHANGE, "data string", "append",
         GroupStateTimeout.NoTimeout)
-    return (changes.writeStream
-            .foreachBatch(lambda df, bid: write_batch(df, f"{folder}/changes", bid))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (changes.writeStream
+              .foreachBatch(lambda df, bid: write_batch(df, f"{folder}/changes", bid))
+              .option("checkpointLocation", checkpoint))
+    return with_trigger(writer, available_now).start()
 
 
 def current_alerts(spark: SparkSession, folder: str) -> DataFrame:

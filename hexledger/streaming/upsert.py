@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexledger.sources import schemas
 from hexledger.sources.tables import current_applications
-from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, write_batch
+from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, with_trigger, write_batch
 
 _SCHEMA = schemas.APPLICATIONS.simpleString()[len("struct<"):-1].replace(":", " ")
 
@@ -23,9 +23,8 @@ def start_upsert(stream: DataFrame, target: str, checkpoint: str, available_now:
     def merge(batch: DataFrame, batch_id: int) -> None:
         write_batch(current_applications(batch), f"{target}/versions", batch_id)
 
-    w = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
-    return w.start()
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, available_now).start()
 
 
 def current_table(spark: SparkSession, target: str) -> DataFrame:
