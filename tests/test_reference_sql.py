@@ -22,3 +22,15 @@ def test_job_matches_reference_sql(spark, request, name, which):
     want = rel.fetchall()
     diffs = same_rows(got, want)
     assert not diffs, diffs
+
+
+@pytest.mark.parametrize("name, cells", [("fraud_signals", ["h3_res7", "h3_res9"]),
+                                         ("metric_base", ["h3_res7"])])
+@pytest.mark.parametrize("which", ["sample_dir", "odd_dir"])
+def test_cell_reports_match_reference_sql_apart_from_cells(spark, request, name, cells, which):
+    location = request.getfixturevalue(which)
+    df = getattr(jobs, name)(spark, location).drop(*cells)
+    rel = duck(location).sql(reference_sql(f"{name}_without_cells"))
+    assert list(rel.columns) == df.columns
+    diffs = same_rows([tuple(r) for r in df.collect()], rel.fetchall())
+    assert not diffs, diffs
