@@ -21,7 +21,13 @@ from hexledger.sources.tables import current_applications
 
 
 class VersionedStore:
-    """Tables under ``<root>/v<n>/<name>``; ``<root>/CURRENT`` names the committed version."""
+    """Tables under ``<root>/v<n>/<name>``, committed by an append-only log.
+
+    A version is current once ``<root>/_commits/<n>`` has been written
+    completely (Spark's ``_SUCCESS`` marker); the highest such ``n`` wins.
+    Nothing is renamed or deleted, so a stop at any point leaves the last
+    committed version readable.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,28 +37,23 @@ class VersionedStore:
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def version(self) -> int:
-        marker = self._path(self.root + "/CURRENT")
-        if not self._fs.exists(marker):
+        log = self._path(self.root + "/_commits")
+        if not self._fs.exists(log):
             return 0
-        return int(self.spark.read.text(self.root + "/CURRENT").first()[0])
+        done = [int(st.getPath().getName()) for st in self._fs.listStatus(log)
+                if st.isDirectory() and self._fs.exists(self._path(st.getPath(), "_SUCCESS"))]
+        return max(done, default=0)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/v{self.version()}/{name}")
 
     def commit(self, tables: dict[str, DataFrame]) -> int:
-        """Write all tables as the next version, then point CURRENT at it."""
+        """Write all tables as the next version, then record it in the commit log."""
         nxt = self.version() + 1
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{self.root}/v{nxt}/{name}")
-        tmp = f"{self.root}/CURRENT_{nxt}"
-        self.spark.createDataFrame([(str(nxt),)], "v string").coalesce(1).write.mode("overwrite").text(tmp)
-        src = self._fs.listStatus(self._path(tmp))
-        part = [s.getPath() for s in src if s.getPath().getName().startswith("part-")][0]
-        marker = self._path(self.root + "/CURRENT")
-        if self._fs.exists(marker):
-            self._fs.delete(marker, False)
-        self._fs.rename(part, marker)
-        self._fs.delete(self._path(tmp), True)
+        self.spark.createDataFrame([(nxt,)], "version int").coalesce(1).write.mode("overwrite") \
+            .parquet(f"{self.root}/_commits/{nxt}")
         return nxt
 
 
