@@ -274,98 +274,119 @@ def exposure_by_signal(spark: SparkSession, location: str) -> DataFrame:
 # ------------------------------------------------------------- BI reports
 
 def ls_portfolio_overview(spark: SparkSession, location: str) -> DataFrame:
+    """One-row scorecard of the fourteen lending measures, ratios rounded for BI tools."""
     return reports.ls_portfolio_overview(_metric_base(_book(spark, location)))
 
 
 def ls_disbursement_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly disbursement trend over all loans."""
     return reports.ls_disbursement_by_month(_book(spark, location).loans)
 
 
 def ls_portfolio_by_province(spark: SparkSession, location: str) -> DataFrame:
+    """Loans of known borrowers by home province, with map fields."""
     b = _book(spark, location)
     return reports.ls_portfolio_by_province(b.loans, b.borrowers, b.provinces)
 
 
 def ls_fraud_by_province(spark: SparkSession, location: str) -> DataFrame:
+    """Fraud by the province applications came from, with map fields."""
     b = _book(spark, location)
     return reports.ls_fraud_by_province(_signals(b), b.provinces)
 
 
 def ls_fraud_hotspots(spark: SparkSession, location: str) -> DataFrame:
+    """BI shape of the fraud hotspot cells."""
     return reports.ls_fraud_hotspots(fraud_hotspots(spark, location))
 
 
 def ls_hotspots_kring(spark: SparkSession, location: str) -> DataFrame:
+    """Centre-cell applications beside whole-ring fraud."""
     return reports.ls_hotspots_kring(kring_hotspots(spark, location))
 
 
 def ls_distance_bands(spark: SparkSession, location: str) -> DataFrame:
+    """Distance-from-home bands in band order."""
     return reports.ls_distance_bands(distance_bands(spark, location))
 
 
 def ls_fraud_rings(spark: SparkSession, location: str) -> DataFrame:
+    """Shared-device rings ranked by size and spread."""
     return reports.ls_fraud_rings(device_ring_clusters(spark, location))
 
 
 def ls_impossible_travel(spark: SparkSession, location: str) -> DataFrame:
+    """Impossible-travel applications, fastest first."""
     return reports.ls_impossible_travel(_signals(_book(spark, location)))
 
 
 def ls_fraud_by_month(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly applications, fraud count, rate and amount."""
     return reports.ls_fraud_by_month(_book(spark, location).applications)
 
 
 # ------------------------------------------------------------- dashboard
 
 def ds_kpi(spark: SparkSession, location: str) -> DataFrame:
+    """Dashboard headline tile in billions, millions and percent."""
     b = _book(spark, location)
     return dashboard.ds_kpi(b.loans, b.applications)
 
 
 def ds_monthly(spark: SparkSession, location: str) -> DataFrame:
+    """Dashboard monthly disbursement series."""
     return dashboard.ds_monthly(_book(spark, location).loans)
 
 
 def ds_province(spark: SparkSession, location: str) -> DataFrame:
+    """Dashboard amounts disbursed and outstanding per home province."""
     b = _book(spark, location)
     return dashboard.ds_province(b.loans, b.borrowers)
 
 
 def ds_npl_product(spark: SparkSession, location: str) -> DataFrame:
+    """Dashboard NPL percent per product tenor."""
     b = _book(spark, location)
     return dashboard.ds_npl_product(b.loans, b.products)
 
 
 def ds_channel(spark: SparkSession, location: str) -> DataFrame:
+    """Dashboard approval percent per acquisition channel."""
     b = _book(spark, location)
     return dashboard.ds_channel(b.applications, b.borrowers)
 
 
 def ds_status(spark: SparkSession, location: str) -> DataFrame:
+    """Dashboard loan count per status."""
     return dashboard.ds_status(_book(spark, location).loans)
 
 
 # ------------------------------------------------------------- profiles and audits
 
 def customer_fraud_profile(spark: SparkSession, location: str) -> DataFrame:
+    """Per customer: applications by fraud signal raised, labels and top speed."""
     return profiles.customer_fraud_profile(_signals(_book(spark, location)))
 
 
 def customer_360(spark: SparkSession, location: str) -> DataFrame:
+    """One row per borrower with applications, loans and fraud signals."""
     b = _book(spark, location)
     return profiles.customer_360(b.borrowers, b.applications, b.loans, _signals(b))
 
 
 def province_flow_matrix(spark: SparkSession, location: str) -> DataFrame:
+    """Home province against origin province of applications, with fraud."""
     b = _book(spark, location)
     return profiles.province_flow_matrix(b.applications, b.borrowers, b.provinces)
 
 
 def fraud_label_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Current applications, those labelled fraud, and the fraud percent."""
     return audit.fraud_label_summary(_book(spark, location).applications)
 
 
 def validate_applications(spark: SparkSession, location: str) -> DataFrame:
+    """Every failed check per current application."""
     b = _book(spark, location)
     return audit.validate_applications(b.applications, b.borrowers, b.products)
 
