@@ -1,62 +1,61 @@
 """Daily application and fraud counts kept from the application stream.
 
-State per application holds the version counted so far. When a newer
-version arrives (a revised label, or a late first delivery) the job emits a
-retraction of the old contribution and the new one, so resends count once
-and a revised label moves the application between counts. Daily counts are
-the sums of these changes by application date.
+The latest version of each application is kept in the streaming state store
+(a max over (ingested_at, ...) per application, in update mode). For every
+application a batch touches, the sink compares the state's version with the
+one counted before; when it is newer it writes a retraction of the old
+contribution and the new one. Resends therefore count once, a revised label
+moves the application between counts, and late rows are simply applied.
+Daily counts are the sums of these changes by application date.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hexledger.streaming.feeds import (read_batches, run_to_end, table_stream, version_micros,
                                       with_trigger, write_batch)
-from hexledger.functions.shipping import ship_by_value
-
-ship_by_value(__name__)
 
+_VERSION = "application_id string, ver long, application_date date, is_fraud boolean, requested_amount long"
 _DELTA = "application_date date, d_apps long, d_fraud long, d_amount long"
-_STATE = "ver long, day int, fraud boolean, amount long"
-_EPOCH = pd.Timestamp("1970-01-01")
 
 
-def _changes(key, batches, state):
-    best = None
-    for pdf in batches:
-        row = pdf.loc[pdf["_ver"].idxmax()]
-        if best is None or row["_ver"] > best["_ver"]:
-            best = row
-    old = state.get if state.exists else None
-    if best is None or (old is not None and old[0] >= best["_ver"]):
-        yield pd.DataFrame(columns=["application_date", "d_apps", "d_fraud", "d_amount"])
-        return
-    rows = []
-    if old is not None:
-        rows.append((old[1], -1, -int(old[2]), -int(old[3]) if old[2] else 0))
-    fraud = bool(best["is_fraud"])
-    amount = int(best["requested_amount"])
-    day = int(best["_day"])
-    rows.append((day, 1, int(fraud), amount if fraud else 0))
-    state.update((int(best["_ver"]), day, fraud, amount))
-    out = pd.DataFrame(rows, columns=["_d", "d_apps", "d_fraud", "d_amount"])
-    out["application_date"] = (_EPOCH + pd.to_timedelta(out["_d"], unit="D")).dt.date
-    yield out[["application_date", "d_apps", "d_fraud", "d_amount"]]
+def _fraud_amount(fraud, amount):
+    return F.when(fraud, amount).otherwise(F.lit(0)).cast("long")
+
+
+def _apply_batch(folder: str):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        cur = batch.select("application_id", "v.ver", "v.application_date", "v.is_fraud", "v.requested_amount")
+        counted = (read_batches(spark, f"{folder}/versions", _VERSION)
+                   .where(F.col("batch_id") < batch_id)
+                   .join(cur.select("application_id"), "application_id", "left_semi")
+                   .groupBy("application_id")
+                   .agg(F.max(F.struct("ver", "application_date", "is_fraud", "requested_amount")).alias("p")))
+        changed = (cur.join(counted, "application_id", "left")
+                   .where(F.col("p").isNull() | (F.col("ver") > F.col("p.ver"))))
+        write_batch(changed.select("application_id", "ver", "application_date", "is_fraud", "requested_amount"),
+                    f"{folder}/versions", batch_id)
+        plus = changed.select("application_date", F.lit(1).cast("long").alias("d_apps"),
+                              F.col("is_fraud").cast("long").alias("d_fraud"),
+                              _fraud_amount(F.col("is_fraud"), F.col("requested_amount")).alias("d_amount"))
+        minus = changed.where(F.col("p").isNotNull()).select(
+            F.col("p.application_date").alias("application_date"), F.lit(-1).cast("long").alias("d_apps"),
+            (-F.col("p.is_fraud").cast("long")).alias("d_fraud"),
+            (-_fraud_amount(F.col("p.is_fraud"), F.col("p.requested_amount"))).alias("d_amount"))
+        write_batch(plus.unionByName(minus), f"{folder}/changes", batch_id)
+    return sink
 
 
 def start_fraud_by_day(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
-    """Start the stateful count query; changes land in ``<folder>/changes``."""
-    prepared = stream.select(
-        "application_id", "is_fraud", "requested_amount", version_micros().alias("_ver"),
-        F.datediff("application_date", F.lit("1970-01-01")).alias("_day"))
-    changes = prepared.groupBy("application_id").applyInPandasWithState(
-        _changes, _DELTA, _STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (changes.writeStream
-              .foreachBatch(lambda df, bid: write_batch(df, f"{folder}/changes", bid))
+    """Start the query; changes land in ``<folder>/changes``."""
+    latest = (stream.groupBy("application_id")
+              .agg(F.max(F.struct(version_micros().alias("ver"), "application_date", "is_fraud",
+                                  "requested_amount")).alias("v")))
+    writer = (latest.writeStream.outputMode("update")
+              .foreachBatch(_apply_batch(folder))
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, available_now).start()
 

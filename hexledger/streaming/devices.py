@@ -1,52 +1,34 @@
 """Alerts when a device reaches five distinct customers.
 
-State is kept per (device, customer) pair: the pair's first application by
-(event_ts, application_id). Keying by the pair spreads even the busiest
-shared device over many tasks. A pair is emitted when it first appears or
-when a late row moves its first application earlier. The alert for a device
-is then its fifth-earliest customer, found with a top-5 per device that
-Spark trims before the shuffle, beside the device's final customer count.
+The streaming state store keeps, per (device, customer) pair, the pair's
+first application by (event_ts, application_id). Keying by the pair spreads
+even the busiest shared device over many tasks, and the state lives in the
+JVM. Each batch writes the pairs it touched. The alert for a device is its
+fifth-earliest customer, found with a top-5 per device that Spark trims
+before the shuffle, beside the device's final customer count.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, with_trigger, write_batch
-from hexledger.functions.shipping import ship_by_value
 
-ship_by_value(__name__)
+_PAIR = "device_id string, customer_id string, first_ts timestamp_ntz, first_app string"
 
-_PAIR = "device_id string, customer_id string, first_ts long, first_app string"
-_STATE = "first_ts long, first_app string"
 
+def start_device_pairs(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
+    firsts = (stream.where(F.col("device_id").isNotNull())
+              .groupBy("device_id", "customer_id")
+              .agg(F.min(F.struct("event_ts", "application_id")).alias("first")))
 
-def _first_use(key, batches, state):
-    best = None
-    for pdf in batches:
-        pdf = pdf.sort_values(["_ts", "application_id"])
-        row = (int(pdf["_ts"].iloc[0]), str(pdf["application_id"].iloc[0]))
-        best = row if best is None or row < best else best
-    old = tuple(state.get) if state.exists else None
-    if best is None or (old is not None and (old[0], old[1]) <= best):
-        yield pd.DataFrame(columns=["device_id", "customer_id", "first_ts", "first_app"])
-        return
-    state.update(best)
-    yield pd.DataFrame([(key[0], key[1], best[0], best[1])],
-                       columns=["device_id", "customer_id", "first_ts", "first_app"])
-
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("device_id", "customer_id", F.col("first.event_ts").alias("first_ts"),
+                                 F.col("first.application_id").alias("first_app")),
+                    f"{folder}/pairs", batch_id)
 
-def start_device_pairs(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
-    prepared = (stream.where(F.col("device_id").isNotNull())
-                .select("device_id", "customer_id", "application_id",
-                        F.unix_micros(F.col("event_ts").cast("timestamp")).alias("_ts")))
-    pairs = prepared.groupBy("device_id", "customer_id").applyInPandasWithState(
-        _first_use, _PAIR, _STATE, "append", GroupStateTimeout.NoTimeout)
-    writer = (pairs.writeStream
-              .foreachBatch(lambda df, bid: write_batch(df, f"{folder}/pairs", bid))
+    writer = (firsts.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, available_now).start()
 
@@ -62,8 +44,7 @@ def device_alerts(spark: SparkSession, folder: str, min_customers: int = 5) -> D
            .where(F.col("_rank") == min_customers))
     return (nth.join(counts, "device_id")
             .select("device_id", F.col("_first.first_app").alias("trigger_application_id"),
-                    F.timestamp_micros(F.col("_first.first_ts")).cast("timestamp_ntz").alias("trigger_event_ts"),
-                    "customers_at_end"))
+                    F.col("_first.first_ts").alias("trigger_event_ts"), "customers_at_end"))
 
 
 def device_ring_alerts(spark: SparkSession, location: str, folder: str, checkpoint: str,

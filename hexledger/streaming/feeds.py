@@ -42,10 +42,15 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+# Layout version of the state and sink folders; a change of output or state
+# schema takes a new version so older checkpoints are never resumed by mistake.
+STATE_LAYOUT = 3
+
+
 def job_folder(spark: SparkSession, job: str, location: str) -> str:
     """Shared folder for one streaming job over one source location."""
     digest = hashlib.sha1(location.encode()).hexdigest()[:12]
-    return shared_folder(spark, f"{job}/{digest}")
+    return shared_folder(spark, f"{job}/layout{STATE_LAYOUT}/{digest}")
 
 
 def run_to_end(query) -> None:

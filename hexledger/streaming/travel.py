@@ -1,114 +1,70 @@
 """Impossible-travel alerts kept from the application stream, late rows included.
 
-State per known customer holds the current version of each recent
-application (time, point). Each micro-batch merges its rows into the state,
-recomputes the customer's legs, and emits a change for every application
-whose alert status or leg changed: new alerts, and retractions when a late
-row lands between two applications and splits their leg. State older than
-``retention_days`` before the customer's latest application is dropped,
-keeping the last application before that horizon as a predecessor.
+The per-customer state is the table of application versions seen so far,
+written batch by batch. Each micro-batch adds its rows, recomputes the travel
+legs of the customers it touched with the same (skew-safe) operator as the
+batch report, and writes a change for every application whose alert status
+or leg differs from what was last written: new alerts, and retractions when a
+late row lands between two applications and splits their leg.
 """
 
 from __future__ import annotations
 
-import json
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from hexledger.functions.geo import EARTH_RADIUS_KM
-from hexledger.streaming.feeds import (read_batches, run_to_end, table_stream, version_micros,
-                                      with_trigger, write_batch)
-from hexledger.functions.shipping import ship_by_value
 
-ship_by_value(__name__)
+from hexledger.operators.signals import impossible_travel_flag, travel_legs
+from hexledger.sources.tables import current_applications
+from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, with_trigger, write_batch
 
+_SEEN = ("application_id string, customer_id string, event_ts timestamp_ntz, app_lat double, "
+         "app_lon double, ingested_at timestamp_ntz")
 _CHANGE = ("application_id string, customer_id string, prev_application_id string, "
-           "event_ts_us long, speed_kmh double, alert boolean")
-_COLS = ["application_id", "customer_id", "prev_application_id", "event_ts_us", "speed_kmh", "alert"]
-DAY_US = 86_400_000_000
-
+           "event_ts timestamp_ntz, speed_kmh double, alert boolean")
 
-def _haversine(lat1, lon1, lat2, lon2):
-    p1, p2 = np.radians(lat1), np.radians(lat2)
-    a = (np.sin((p2 - p1) / 2) ** 2
-         + np.cos(p1) * np.cos(p2) * np.sin(np.radians(lon2 - lon1) / 2) ** 2)
-    return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(a, 1.0)))
 
-
-def _make_step(kmh: float, min_km: float, retention_days: int):
-    def step(key, batches, state):
-        data = json.loads(state.get[0]) if state.exists else {"a": {}, "s": {}}
-        apps, shown = data["a"], data["s"]
-        for pdf in batches:
-            for app, ts, ver, lat, lon in zip(pdf["application_id"], pdf["_ts"], pdf["_ver"],
-                                              pdf["app_lat"], pdf["app_lon"]):
-                cur = apps.get(app)
-                if cur is None or ver > cur[1]:
-                    apps[app] = [int(ts), int(ver), None if pd.isna(lat) else float(lat),
-                                 None if pd.isna(lon) else float(lon)]
-        ids = sorted(apps, key=lambda a: (apps[a][0], a))
-        ts = np.array([apps[a][0] for a in ids], dtype=np.int64)
-        lat = np.array([np.nan if apps[a][2] is None else apps[a][2] for a in ids])
-        lon = np.array([np.nan if apps[a][3] is None else apps[a][3] for a in ids])
-        out = []
-        if len(ids) > 1:
-            km = _haversine(lat[:-1], lon[:-1], lat[1:], lon[1:])
-            gap_s = (ts[1:] - ts[:-1]) // 1_000_000
-            with np.errstate(divide="ignore", invalid="ignore"):
-                speed = np.where(gap_s > 0, km / (gap_s / 3600.0), np.nan)
-            alert = (gap_s > 0) & (speed > kmh) & (km > min_km)
-            for n in range(1, len(ids)):
-                app = ids[n]
-                now = [ids[n - 1], float(speed[n - 1])] if alert[n - 1] else None
-                if now != shown.get(app):
-                    out.append((app, key[0], ids[n - 1], int(ts[n]), float(speed[n - 1]), bool(alert[n - 1])))
-                    if now is None:
-                        shown.pop(app, None)
-                    else:
-                        shown[app] = now
-        first = ids[0] if ids else None
-        if first is not None and first in shown:
-            out.append((first, key[0], None, int(ts[0]), float("nan"), False))
-            shown.pop(first)
-        horizon = int(ts[-1]) - retention_days * DAY_US if len(ids) else 0
-        old = [a for a in ids if apps[a][0] < horizon]
-        for a in old[:-1]:
-            apps.pop(a)
-            shown.pop(a, None)
-        state.update((json.dumps(data),))
-        yield pd.DataFrame(out, columns=_COLS)
-    return step
+def _latest_changes(spark: SparkSession, folder: str, before: int) -> DataFrame:
+    ch = read_batches(spark, f"{folder}/changes", _CHANGE).where(F.col("batch_id") < before)
+    w = Window.partitionBy("application_id").orderBy(F.col("batch_id").desc())
+    return ch.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "batch_id")
+
+
+def _apply_batch(folder: str, kmh: float, min_km: float):
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*[f.split()[0] for f in _SEEN.split(", ")])
+        write_batch(rows, f"{folder}/seen", batch_id)
+        seen = read_batches(spark, f"{folder}/seen", _SEEN).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        customers = rows.select("customer_id").distinct()
+        history = current_applications(seen.join(customers, "customer_id", "left_semi"))
+        legs = impossible_travel_flag(travel_legs(history), kmh=kmh, min_km=min_km)
+        now = legs.select("application_id", "customer_id", "prev_application_id", "event_ts",
+                          F.col("_speed").alias("speed_kmh"), F.col("impossible_travel_flag").alias("alert"))
+        shown = _latest_changes(spark, folder, batch_id).join(customers, "customer_id", "left_semi")
+        j = now.join(shown.select("application_id", F.col("prev_application_id").alias("_pp"),
+                                  F.col("speed_kmh").alias("_ps"), F.col("alert").alias("_pa")),
+                     "application_id", "left")
+        was = F.coalesce(F.col("_pa"), F.lit(False))
+        differs = (F.col("alert") != was) | (F.col("alert") & (
+            ~F.col("prev_application_id").eqNullSafe(F.col("_pp")) | ~F.col("speed_kmh").eqNullSafe(F.col("_ps"))))
+        write_batch(j.where(differs).select(*[f.split()[0] for f in _CHANGE.split(", ")]),
+                    f"{folder}/changes", batch_id)
+    return sink
 
 
 def start_travel_alerts(stream: DataFrame, borrowers: DataFrame, folder: str, checkpoint: str,
-                        kmh: float = 400.0, min_km: float = 100.0, retention_days: int = 120,
-                        available_now: bool = True):
+                        kmh: float = 400.0, min_km: float = 100.0, available_now: bool = True):
     known = stream.join(borrowers.select("customer_id"), "customer_id", "inner")
-    prepared = known.select("customer_id", "application_id", "app_lat", "app_lon",
-                            F.unix_micros(F.col("event_ts").cast("timestamp")).alias("_ts"),
-                            version_micros().alias("_ver"))
-    changes = prepared.groupBy("customer_id").applyInPandasWithState(
-        _make_step(kmh, min_km, retention_days), _CHANGE, "data string", "append",
-        GroupStateTimeout.NoTimeout)
-    writer = (changes.writeStream
-              .foreachBatch(lambda df, bid: write_batch(df, f"{folder}/changes", bid))
+    writer = (known.writeStream.foreachBatch(_apply_batch(folder, kmh, min_km))
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, available_now).start()
 
 
 def current_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Applications whose latest change is an alert."""
-    ch = read_batches(spark, f"{folder}/changes", _CHANGE)
-    w = Window.partitionBy("application_id").orderBy(F.col("batch_id").desc())
-    latest = ch.withColumn("_n", F.row_number().over(w)).where((F.col("_n") == 1) & F.col("alert"))
-    return latest.select(
-        "application_id", "customer_id", "prev_application_id",
-        F.timestamp_micros("event_ts_us").cast("timestamp_ntz").alias("event_ts"),
-        F.round("speed_kmh", 2).alias("implied_speed_kmh"))
+    latest = _latest_changes(spark, folder, 1 << 62).where(F.col("alert"))
+    return latest.select("application_id", "customer_id", "prev_application_id", "event_ts",
+                         F.round("speed_kmh", 2).alias("implied_speed_kmh"))
 
 
 def travel_alerts(spark: SparkSession, location: str, borrowers: DataFrame, folder: str,
