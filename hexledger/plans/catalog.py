@@ -110,18 +110,17 @@ def publish_views(spark: SparkSession, reports: dict[str, DataFrame], database:
     names = []
     for name, df in reports.items():
         df.createOrReplaceTempView(name)
-        if database and not spark.catalog.tableExists(f"{database}.{name}"):
+        if database:
             df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
-        elif database:
-            df.write.mode("overwrite").saveAsTable(f"{database}.{name}__new")
-            spark.sql(f"DROP TABLE {database}.{name}")
-            spark.sql(f"ALTER TABLE {database}.{name}__new RENAME TO {database}.{name}")
         names.append((name, database or "session", len(df.columns)))
     return spark.createDataFrame(names, "view_name string, schema_name string, columns int")
 
 
 def uninstall(spark: SparkSession, database: str) -> None:
-    """Drop the reporting schema and everything published in it."""
+    """Drop the reporting schema and everything published in it.
+
+    Called only by the owner of the install; no job calls it.
+    """
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 

@@ -38,22 +38,23 @@ def write_table(df: DataFrame, name: str, database: str | None = None, path: str
         writer.saveAsTable(f"{database}.{name}" if database else name)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str, database: str | None = None) -> None:
-    """Atomically replace a catalog table that ``df`` may itself read from.
+def replace_table(spark: SparkSession, df: DataFrame, name: str, database: str | None = None) -> str | None:
+    """Replace a catalog table that ``df`` may itself read from; return the previous version's name.
 
     Spark cannot overwrite a Parquet table it is reading, so the result is
-    written to a staging table first and then swapped in by renames.
+    written to a staging table first and then swapped in by renames. The
+    previous table is kept under a ``__previous_<id>`` name for the owner to
+    inspect or drop.
     """
     full = f"{database}.{name}" if database else name
     stage = f"{full}__stage_{uuid.uuid4().hex[:8]}"
-    old = f"{full}__old_{uuid.uuid4().hex[:8]}"
     df.write.mode("overwrite").saveAsTable(stage)
+    previous = None
     if spark.catalog.tableExists(full):
-        spark.sql(f"ALTER TABLE {full} RENAME TO {old}")
-        spark.sql(f"ALTER TABLE {stage} RENAME TO {full}")
-        spark.sql(f"DROP TABLE {old}")
-    else:
-        spark.sql(f"ALTER TABLE {stage} RENAME TO {full}")
+        previous = f"{full}__previous_{uuid.uuid4().hex[:8]}"
+        spark.sql(f"ALTER TABLE {full} RENAME TO {previous}")
+    spark.sql(f"ALTER TABLE {stage} RENAME TO {full}")
+    return previous
 
 
 def ingest_applications(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
