@@ -20,7 +20,9 @@ from hexledger.streaming import daily, devices, feeds, travel, upsert
 
 
 def _book(spark: SparkSession, location: str) -> LendingBook:
-    return LendingBook(spark, location, stored=_is_stored(location))
+    """The book at ``location``: stored tables as they are, raw deliveries with staged current versions."""
+    stored = _is_stored(location)
+    return LendingBook(spark, location, stored=stored, staged=not stored)
 
 
 # Folders holding tables written by the ingest jobs, registered by install_lending_mart.
