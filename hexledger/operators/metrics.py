@@ -58,8 +58,14 @@ def metric_base(apps: DataFrame, borrowers: DataFrame, provinces: DataFrame,
                         "app_province", "acquisition_channel", "credit_score_band", "h3_res7",
                         "application_date", "decision", "is_fraud", "requested_amount")
             .join(ln, "application_id", "left")
-            .withColumn("disbursement_month", month_start("disbursement_date"))
-            .join(repayment_rollup(repayments), "loan_id", "left"))
+            .withColumn("disbursement_month", month_start("disbursement_date")))
+    # Most applications are unfunded; joining on a NULL loan_id would send all of
+    # them to one partition. Unfunded rows get a key of their own that no loan has.
+    key = F.when(F.col("loan_id").isNotNull(), F.concat(F.lit("L:"), F.col("loan_id"))) \
+        .otherwise(F.concat(F.lit("U:"), F.col("application_id")))
+    rollup = repayment_rollup(repayments).withColumn("_k", F.concat(F.lit("L:"), F.col("loan_id"))) \
+        .drop("loan_id")
+    rows = rows.withColumn("_k", key).join(rollup, "_k", "left")
     return rows.select(*METRIC_BASE_COLUMNS)
 
 

@@ -138,7 +138,8 @@ def refresh_metric_base(store: VersionedStore, app_batch: DataFrame, repayment_b
                        borrowers, provinces, products, loans, reps)
     touched_loans = new_reps.select("loan_id").distinct()
     rollup = loan_ops.repayment_rollup(reps.join(touched_loans, "loan_id", "left_semi"))
-    repaid = (base.join(changed.select("application_id"), "application_id", "left_anti")
+    repaid = (base.where(F.col("loan_id").isNotNull())
+              .join(changed.select("application_id"), "application_id", "left_anti")
               .join(touched_loans, "loan_id", "left_semi")
               .drop("repay_paid", "repay_due", "repay_ontime", "repay_total")
               .join(rollup, "loan_id", "left"))
