@@ -1,4 +1,4 @@
-"""Small reference dimensions and a size-checked broadcast."""
+"""Small lookup dimensions and a size-checked broadcast."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hexledger.functions import hexgrid
 from hexledger.functions.geo import haversine_km, latlong_text
 
-# Largest reference table of centres inlined into the plan for nearest-centre lookup.
+# Largest table of centres inlined into the plan for nearest-centre lookup.
 MAX_INLINE_CENTRES = 5000
 
 

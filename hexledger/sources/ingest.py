@@ -87,7 +87,7 @@ def ingest_keyed(raw: DataFrame, table: str) -> DataFrame:
 
 
 def ingest_reference_tables(provinces: DataFrame, products: DataFrame) -> DataFrame:
-    """Check both reference tables and return (table_name, rows)."""
+    """Check the province and product tables and return (table_name, rows)."""
     check_key(provinces, "province", "provinces")
     check_key(products, "product_id", "loan_products")
     bad = provinces.where(~F.col("center_lat").between(-90, 90) | ~F.col("center_lon").between(-180, 180)

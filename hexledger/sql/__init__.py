@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the tests.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return, used by the tests.
 
 Each file is named for the report it computes and reads the raw tables as
 views named after them. Files here never feed the Spark jobs.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 

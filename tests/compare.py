@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with reference rows, tolerant of float noise."""
+"""Row-set comparison of a Spark result with expected rows, tolerant of float noise."""
 
 import datetime
 import math

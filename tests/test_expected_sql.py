@@ -1,9 +1,9 @@
-"""Each job with reference SQL returns the same rows as the SQL, on the sample and odd tables."""
+"""Each job with expected-result SQL returns the same rows as the SQL, on the sample and odd tables."""
 
 import pytest
 
 from hexledger import jobs
-from hexledger.sql import available, reference_sql
+from hexledger.sql import available, expected_sql
 from tests.compare import same_rows
 from tests.conftest import duck
 
@@ -12,12 +12,12 @@ NAMES = [n for n in available() if hasattr(jobs, n)]
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("which", ["sample_dir", "odd_dir"])
-def test_job_matches_reference_sql(spark, request, name, which):
+def test_job_matches_expected_sql(spark, request, name, which):
     location = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, location)
     got = [tuple(r) for r in df.collect()]
     con = duck(location)
-    rel = con.sql(reference_sql(name))
+    rel = con.sql(expected_sql(name))
     assert list(rel.columns) == df.columns
     want = rel.fetchall()
     diffs = same_rows(got, want)
@@ -27,10 +27,10 @@ def test_job_matches_reference_sql(spark, request, name, which):
 @pytest.mark.parametrize("name, cells", [("fraud_signals", ["h3_res7", "h3_res9"]),
                                          ("metric_base", ["h3_res7"])])
 @pytest.mark.parametrize("which", ["sample_dir", "odd_dir"])
-def test_cell_reports_match_reference_sql_apart_from_cells(spark, request, name, cells, which):
+def test_cell_reports_match_expected_sql_apart_from_cells(spark, request, name, cells, which):
     location = request.getfixturevalue(which)
     df = getattr(jobs, name)(spark, location).drop(*cells)
-    rel = duck(location).sql(reference_sql(f"{name}_without_cells"))
+    rel = duck(location).sql(expected_sql(f"{name}_without_cells"))
     assert list(rel.columns) == df.columns
     diffs = same_rows([tuple(r) for r in df.collect()], rel.fetchall())
     assert not diffs, diffs

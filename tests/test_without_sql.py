@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against exact or brute-force answers."""
+"""Jobs without expected-result SQL, checked against exact or brute-force answers."""
 
 from collections import defaultdict
 
