@@ -403,7 +403,11 @@ def row_count_audit(spark: SparkSession, location: str) -> DataFrame:
         "repayments": b.repayments, "provinces": b.provinces, "loan_products": b.products,
         "dim_date": dimensions.dim_date_for(b.applications),
     }
-    frames.update(published_reports(spark, location))
+    # Signals and the metric base feed most reports; checkpoint them once so the
+    # counts do not rebuild them per report.
+    sig = graph.checkpointed(spark, _signals(b))
+    base = graph.checkpointed(spark, _metric_base(b))
+    frames.update(report_set(b, sig, base))
     return audit.row_counts(frames)
 
 

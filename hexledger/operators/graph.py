@@ -19,7 +19,7 @@ from hexledger.session import shared_folder
 MAX_ROUNDS = 100
 
 
-def _checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the cluster's shared checkpoint folder.
 
     The folder comes from ``spark.checkpoint.dir``. Only a local-mode session
@@ -51,9 +51,9 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """(node, label) for every node of an undirected edge list (u, v); label = smallest node."""
     e = (edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
          .where(F.col("u") != F.col("v")).distinct())
-    e = _checkpointed(spark, e)
+    e = checkpointed(spark, e)
     for _ in range(MAX_ROUNDS):
-        nxt = _checkpointed(spark, _small_star(_large_star(e)))
+        nxt = checkpointed(spark, _small_star(_large_star(e)))
         # Converged when a round leaves the edge set unchanged.
         if nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0:
             e = nxt
