@@ -15,6 +15,7 @@ from hexledger.operators import (dimensions, graph, hotspots, loans, metrics, mo
 from hexledger.plans import audit, catalog, dashboard, reports
 from hexledger.sources import ingest
 from hexledger.session import shared_folder
+from hexledger.storage import stored
 from hexledger.sources.tables import LendingBook
 from hexledger.streaming import daily, devices, feeds, travel, upsert
 
@@ -405,8 +406,8 @@ def row_count_audit(spark: SparkSession, location: str) -> DataFrame:
     }
     # Signals and the metric base feed most reports; checkpoint them once so the
     # counts do not rebuild them per report.
-    sig = graph.checkpointed(spark, _signals(b))
-    base = graph.checkpointed(spark, _metric_base(b))
+    sig = stored(_signals(b), "audited-signals")
+    base = stored(_metric_base(b), "audited-base")
     frames.update(report_set(b, sig, base))
     return audit.row_counts(frames)
 

@@ -1,12 +1,9 @@
-"""Connected components of the customer-device graph, as iterated DataFrame joins.
+"""Connected components of large graphs, and of customers linked by devices.
 
-Customers and devices are nodes; an application links its customer to its
-device. Components are found with the alternating large-star / small-star
-method (Kiveris et al., "Connected Components in MapReduce and Beyond",
-SoCC 2014): each round is a few aggregations and joins, and the number of
-rounds grows with the logarithm of the component size. Per-node minimums are
-aggregated map-side, so a device shared by millions of customers is not
-gathered into one task.
+Every node starts with the smallest id in its neighbourhood as its label. Each
+round it takes the smallest label among its neighbours and then the label of
+that label, which halves the remaining distance, so the number of rounds grows
+with the logarithm of a component's length.
 """
 
 from __future__ import annotations
@@ -14,53 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexledger.session import shared_folder
+from hexledger.storage import stored
 
-MAX_ROUNDS = 100
 
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """(node, label) for every node of an undirected edge list (u, v); label = smallest node.
 
-def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the cluster's shared checkpoint folder.
-
-    The folder comes from ``spark.checkpoint.dir``. Only a local-mode session
-    without one gets a folder of its own.
+    Edges with a null end or equal ends are ignored. Runs until no label
+    changes. Both sides of each join are written tables, so adaptive execution
+    can spread a node with very many neighbours over tasks; minimums are
+    combined before they are shuffled.
     """
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_folder(spark, "checkpoints"))
-    return df.checkpoint(eager=True)
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (both.where(F.col("v") > F.col("u")).join(m, "u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    m = ordered.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    j = ordered.join(m, "u")
-    out = (j.select(F.col("v").alias("u"), F.col("m").alias("v"))
-           .unionByName(j.select("u", F.col("m").alias("v"))))
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
-def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """(node, label) for every node of an undirected edge list (u, v); label = smallest node."""
-    e = (edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-         .where(F.col("u") != F.col("v")).distinct())
-    e = checkpointed(spark, e)
-    for _ in range(MAX_ROUNDS):
-        nxt = checkpointed(spark, _small_star(_large_star(e)))
-        # Converged when a round leaves the edge set unchanged.
-        if nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0:
-            e = nxt
-            break
-        e = nxt
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.first("u")).alias("label"))
+    ends = edges.where(F.col("u") != F.col("v"))
+    both = stored(ends.select("u", "v").unionByName(ends.select(F.col("v").alias("u"), F.col("u").alias("v")))
+                  .distinct(), "edges")
+    labels = stored(both.groupBy(F.col("u").alias("node")).agg(F.least(F.min("v"), F.first("u")).alias("label")),
+                    "labels")
+    state = None
+    while (now := labels.agg(F.bit_xor(F.xxhash64("node", "label"))).first()[0]) != state:
+        state = now
+        heard = both.join(labels, F.col("v") == F.col("node")).select(F.col("u").alias("node"), "label")
+        nearest = stored(labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label")), "labels")
+        follow = nearest.select(F.col("node").alias("via"), F.col("label").alias("next"))
+        labels = stored(nearest.join(follow, F.col("label") == F.col("via")).select("node", F.col("next").alias("label")),
+                        "labels")
+    return labels
 
 
 def device_customer_components(spark: SparkSession, apps: DataFrame) -> DataFrame:
