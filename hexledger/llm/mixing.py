@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hexledger.llm.storage import slice_count, stored
+from hexledger.storage import slice_count, stored
 
 
 def prose_share(text: Column) -> Column:

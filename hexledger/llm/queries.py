@@ -6,10 +6,12 @@ vector, ready to be checked or joined back by id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexledger.llm import decontamination, line_dedup, mixing, sharding
+from hexledger.llm import decontamination, embeddings, language_id, language_model, line_dedup, mixing, secrets, sharding, simhash, toxicity
 from hexledger.llm.words import word_count
 
 
@@ -17,6 +19,59 @@ def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def _fold(count: int) -> Column:
+    """The fold of a document, from its id; unlike a random split it never changes."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % count, F.lit(-1))
+
+
+def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The group of near-copies that every document belongs to."""
+    groups = simhash.near_duplicate_groups(_table(spark, location, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def near_duplicate_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """The links and the group of near-equal vectors of every embedding."""
+    groups = embeddings.near_duplicate_vectors(_table(spark, location, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def secrets_found(spark: SparkSession, location: str) -> DataFrame:
+    """Named values, access keys, hex strings and random-looking strings in every document."""
+    return secrets.find_secrets(_table(spark, location, "documents").select("doc_id", "text")).drop("text")
+
+
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """The language of every document, learned from three of four labelled ones."""
+    docs = _table(spark, location, "documents").select("doc_id", "text", "lang")
+    model = language_id.fit(docs.where(_fold(4) != 2))
+    return (language_id.identify(docs.select("doc_id", "text"), model)
+            .withColumn("held_out", _fold(4) == 2)
+            .select("doc_id", "held_out", "lang_pred", "score", "bits", "rejected"))
+
+
+def document_probabilities(spark: SparkSession, location: str) -> DataFrame:
+    """How probable every document is to a language model of nine documents in ten."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    training = docs.where(_fold(10) != 0)
+    tokenizer = Path(language_model.default_tokenizer()).read_bytes()
+    counts = language_model.count_words(training)
+    model = language_model.fit_attention(training, tokenizer)
+    return (language_model.score_texts(docs, counts, model, tokenizer)
+            .select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known",
+                    F.lit(counts.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+
+
+def toxic_documents(spark: SparkSession, location: str) -> DataFrame:
+    """A toxicity score for every document, learned from four of five labelled ones."""
+    docs = _table(spark, location, "documents").select("doc_id", "text")
+    labels = _table(spark, location, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.join(labels.where(_fold(5) != 0), "doc_id"))
+    return (toxicity.score_toxicity(docs, model)
+            .select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
 def mixed_sources(spark: SparkSession, location: str) -> DataFrame:
     """Words the training mix takes from each document, at 150% of the corpus size."""
     docs = _table(spark, location, "documents").select(

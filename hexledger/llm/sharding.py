@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hexledger.llm.storage import slice_count
+from hexledger.storage import slice_count
 
 
 def interleave_into_shards(docs: DataFrame, shards: int, *, source: str = "source",
