@@ -28,7 +28,7 @@ TRUST = 0.9
 LEAST = -600.0
 
 #: Words whose subwords a task remembers.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 
 
 @dataclass
