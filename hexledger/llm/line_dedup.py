@@ -56,10 +56,11 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     kept = F.filter(F.split("body", "\n"), lambda line, i: ~F.array_contains(F.col("covered"), i))
     return (docs.select(row.alias("row"), F.col(key).alias("key"), F.col(text).alias("body"))
             .join(covered, F.col("key") == F.col("covered_key"), "left")
-            .select("row.*",
-                    F.when(F.col("covered").isNull(), F.col("body")).otherwise(F.array_join(kept, "\n")).alias(text),
-                    F.when(F.col("body").isNull(), 0).otherwise(F.size(F.split("body", "\n"))).alias("n_lines"),
-                    removed.alias("removed")))
+            .select("row", F.struct(
+                F.when(F.col("covered").isNull(), F.col("body")).otherwise(F.array_join(kept, "\n")).alias(text),
+                F.when(F.col("body").isNull(), 0).otherwise(F.size(F.split("body", "\n"))).alias("n_lines"),
+                removed.alias("removed")).alias("new"))
+            .select("row.*", "new.*"))
 
 
 def _window(parts: list[Column]) -> Column:

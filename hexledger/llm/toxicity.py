@@ -1,8 +1,8 @@
 """Toxic documents, by a gap-tolerant string-kernel support vector machine.
 
 Words are compared by the letter triples they share in order, where up to one
-other character may stand between two letters. An insult written with
-inserted signs or letters therefore stays close to the plain one.
+other letter may stand between two letters. Signs and digits are passed over.
+An insult written with inserted characters therefore stays close to the plain one.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from hexledger.llm.chars import pieces
 from hexledger.llm.words import words
 
 #: Characters fall into this many classes: 0 blanks, 1-26 letters without
-#: accents, then other letters, and last signs and digits.
+#: accents, then other letters, and last signs and digits, which are passed over.
 CLASSES = 64
+SIGN = CLASSES - 1
 
 #: Distances between the letters of a triple, and what a skipped character costs.
 STEPS = ((1, 1), (1, 2), (2, 1), (2, 2))
@@ -32,13 +33,13 @@ OVERLAP = 64
 
 
 def _classes() -> np.ndarray:
-    table = np.full(0x110000, CLASSES - 1, dtype=np.uint8)
+    table = np.full(0x110000, SIGN, dtype=np.uint8)
     table[[32, *range(9, 14)]] = 0
     for code in range(0x110000):
         char = chr(code)
         if char.isalpha():
             plain = ord(unicodedata.normalize("NFKD", char)[0].lower()[0])
-            table[code] = plain - 96 if 97 <= plain <= 122 else 27 + plain % (CLASSES - 28)
+            table[code] = plain - 96 if 97 <= plain <= 122 else 27 + plain % (SIGN - 27)
     return table
 
 
@@ -90,8 +91,9 @@ def _features(strings: list[str], classes: np.ndarray, basis: np.ndarray) -> np.
     for at in range(0, len(strings), 2000):
         part = strings[at:at + 2000]
         ids = classes[np.frombuffer(" ".join(part).encode("utf-32-le"), np.uint32)]
-        length = np.array([len(w) for w in part])
-        owner = np.repeat(np.arange(len(part)), length + 1)[:-1]
+        owner = np.repeat(np.arange(len(part)), [len(w) + 1 for w in part])[:-1]
+        ids, owner = ids[ids != SIGN], owner[ids != SIGN]
+        length = np.bincount(owner, ids != 0, len(part))
         for code, inside, decay in _triples(ids):
             np.add.at(out, at + owner[inside], basis[code[inside]] * decay)
         out[at:at + 2000] /= _norm(length)[:, None]
@@ -103,9 +105,10 @@ def _landmark_basis(landmarks: list[str], classes: np.ndarray) -> np.ndarray:
     basis = np.zeros((CLASSES**3, len(landmarks)), dtype=np.float32)
     for j, word in enumerate(landmarks):
         ids = classes[np.frombuffer(word.encode("utf-32-le"), np.uint32)]
+        ids = ids[ids != SIGN]
         for code, inside, decay in _triples(ids):
             np.add.at(basis[:, j], code[inside], decay)
-        basis[:, j] /= _norm(np.array([len(word)]))[0]
+        basis[:, j] /= _norm(np.array([len(ids)]))[0]
     return basis
 
 
@@ -210,8 +213,10 @@ def _highest(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataF
     def highest(texts: pd.Series) -> pd.Series:
         most = np.full(len(texts), -2.0)
         for chars, owners, runs in pieces(texts, OVERLAP):
-            starts, scores = _word_scores(model.classes[chars], model.weight)
-            run = np.searchsorted(runs, starts, side="right") - 1
+            ids = model.classes[chars]
+            letters = ids != SIGN
+            starts, scores = _word_scores(ids[letters], model.weight)
+            run = np.searchsorted((np.cumsum(letters) - letters)[runs], starts, side="right") - 1
             edges = np.flatnonzero(np.diff(run, prepend=-1))
             if len(edges):
                 np.maximum.at(most, owners[run[edges]], np.maximum.reduceat(scores, edges) + model.bias)
