@@ -7,6 +7,8 @@ whole tables and leaves execution to Spark; nothing is collected.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,8 @@ def fraud_signals(spark: SparkSession, location: str) -> DataFrame:
 def travel_legs(spark: SparkSession, location: str) -> DataFrame:
     """Time, distance and speed since each known customer's previous application."""
     b = _book(spark, location)
-    known = b.applications.join(b.borrowers.select("customer_id"), "customer_id", "inner")
-    return signals.travel_legs(known).select(
+    legs = signals.travel_legs(b.applications)
+    return legs.join(b.borrowers.select("customer_id"), "customer_id").select(
         "application_id", "customer_id", "event_ts", "prev_event_ts", "travel_km_from_prev",
         "hours_from_prev", "implied_speed_kmh")
 
@@ -54,9 +56,8 @@ def travel_legs(spark: SparkSession, location: str) -> DataFrame:
 def impossible_travel_flag(spark: SparkSession, location: str) -> DataFrame:
     """Applications reached faster than 400 km/h over more than 100 km."""
     b = _book(spark, location)
-    known = b.applications.join(b.borrowers.select("customer_id"), "customer_id", "inner")
-    legs = signals.impossible_travel_flag(signals.travel_legs(known))
-    return legs.select("application_id", "impossible_travel_flag")
+    legs = signals.impossible_travel_flag(signals.travel_legs(b.applications))
+    return legs.join(b.borrowers.select("customer_id"), "customer_id").select("application_id", "impossible_travel_flag")
 
 
 def location_mismatch_flag(spark: SparkSession, location: str) -> DataFrame:
@@ -81,8 +82,7 @@ def device_ring_flag(spark: SparkSession, location: str) -> DataFrame:
 def travel_speed_outliers(spark: SparkSession, location: str) -> DataFrame:
     """Legs faster than 900 km/h, any distance."""
     b = _book(spark, location)
-    known = b.applications.join(b.borrowers.select("customer_id"), "customer_id", "inner")
-    legs = signals.travel_legs(known)
+    legs = signals.travel_legs(b.applications).join(b.borrowers.select("customer_id"), "customer_id")
     return (legs.where((F.col("_gap_s") > 0) & (F.col("_speed") > 900.0))
             .select("application_id", "customer_id", "prev_application_id", "event_ts",
                     "prev_event_ts", F.col("travel_km_from_prev").alias("distance_km"),
@@ -512,10 +512,10 @@ def fraud_score_model(spark: SparkSession, location: str) -> DataFrame:
     """Fraud score per application from a model trained on 80% of rows by id hash.
 
     The fitted model and its test AUC are written under the session's shared
-    folder (``fraud_score_model/``).
+    folder (``fraud_score_model/``), in a folder of their own for each run.
     """
     sig = _signals(_book(spark, location))
-    folder = shared_folder(spark, "fraud_score_model")
+    folder = shared_folder(spark, f"fraud_score_model/{uuid4().hex}")
     _, auc, scored = model.train_fraud_model(sig, folder + "/pipeline")
     spark.createDataFrame([(float(auc),)], "test_auc double").write.mode("overwrite").json(folder + "/metrics")
     scored.write.mode("overwrite").parquet(folder + "/scores")

@@ -1,21 +1,10 @@
-"""Small lookup dimensions and a size-checked broadcast."""
+"""Calendar dimension."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest dimension broadcast to every task.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows; otherwise leave it to the planner."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def dim_date(spark: SparkSession, start: str, end: str) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, with calendar attributes."""
     days = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)),

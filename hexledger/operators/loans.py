@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexledger.operators.dimensions import small
 
 SNAPSHOT_DATE = "2025-12-15"
 
@@ -21,7 +20,7 @@ def repayment_rollup(repayments: DataFrame) -> DataFrame:
 
 def loan_terms(apps: DataFrame, products: DataFrame) -> DataFrame:
     """Approved applications as loan terms: principal from the request, tenor and rate from the product."""
-    p = small(products.select("product_id", "tenor_months", "interest_rate_pa"))
+    p = products.select("product_id", "tenor_months", "interest_rate_pa")
     return (apps.where(F.col("decision") == "approved").join(p, "product_id", "inner")
             .select("application_id", "customer_id", "product_id",
                     F.col("requested_amount").alias("principal_amount"),

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexledger.functions.geo import month_start, ratio
-from hexledger.operators.dimensions import small
 from hexledger.operators.loans import repayment_rollup
 from hexledger.operators.spatial import hex_index, nearest_province
 
@@ -45,7 +44,7 @@ def metric_base(apps: DataFrame, borrowers: DataFrame, provinces: DataFrame,
     principal is never multiplied by installments.
     """
     b = borrowers.select("customer_id", "province", "acquisition_channel", "credit_score_band")
-    p = small(products.select("product_id", "product_name"))
+    p = products.select("product_id", "product_name")
     rows = (apps.where(F.col("device_id").isNotNull())
             .join(b, "customer_id", "inner").join(p, "product_id", "inner"))
     rows = nearest_province(rows, provinces)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 NUMERIC = ["requested_amount", "app_lat", "app_lon", "home_distance_km", "travel_km_from_prev",
            "hours_from_prev", "implied_speed_kmh", "device_app_count", "device_customer_count"]
 FLAGS = ["impossible_travel_flag", "location_mismatch_flag", "foreign_ip_flag", "device_ring_flag"]
-CATEGORICAL = ["channel", "credit_score_band", "decision", "app_province", "ip_country"]
+CATEGORICAL = ["channel", "credit_score_band", "decision", "app_province"]
 TEST_PERCENT = 20
 
 

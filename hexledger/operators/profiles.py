@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexledger.functions.geo import ratio
-from hexledger.operators.dimensions import small
 from hexledger.operators.spatial import nearest_province
 
 FLAGS = ("impossible_travel_flag", "location_mismatch_flag", "foreign_ip_flag", "device_ring_flag")
@@ -82,7 +81,7 @@ def exposure_by_signal(signals: DataFrame, products: DataFrame, loans: DataFrame
     Metric-base rows with a loan are exactly the signal rows with a known
     product and a loan, so the signals are joined to loans directly.
     """
-    p = small(products.select("product_id"))
+    p = products.select("product_id")
     ln = loans.select("application_id", "principal_amount", "outstanding_principal", "dpd")
     j = signals.join(p, "product_id", "left_semi").join(ln, "application_id", "inner")
     return (j.groupBy(*FLAGS)

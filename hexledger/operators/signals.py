@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hexledger.functions.geo import haversine_km
 from hexledger.operators.spatial import hex_index, home_distance, nearest_province
+from hexledger.storage import stored
 
 # Struct fields of a leg end; max() over it picks the latest by (event_ts, application_id).
 LEG_FIELDS = ("event_ts", "application_id", "app_lat", "app_lon")
@@ -109,9 +110,12 @@ def fraud_signals(apps: DataFrame, borrowers: DataFrame, provinces: DataFrame,
     ``device_counts`` (from ``device_ring_flag``) supplies them. Grid cells are
     added here unless ``apps`` already has them.
     """
-    known = home_distance(apps, borrowers)
-    legs = impossible_travel_flag(travel_legs(known), kmh=kmh, min_km=min_km)
-    devices = device_counts if device_counts is not None else device_ring_flag(apps, min_customers)
+    # Legs first: joining borrowers earlier would leave the rows grouped by customer alone.
+    legs = home_distance(impossible_travel_flag(travel_legs(apps), kmh=kmh, min_km=min_km), borrowers)
+    # Adaptive execution splits the rows of a device shared by very many only
+    # if the counts it joins come from a table.
+    devices = device_counts if device_counts is not None else stored(device_ring_flag(apps, min_customers),
+                                                                     "device-counts")
     out = legs.where(F.col("device_id").isNotNull()).join(devices, "device_id", "inner")
     out = nearest_province(out, provinces)
     out = location_mismatch_flag(out, km=mismatch_km)

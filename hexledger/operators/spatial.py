@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from hexledger.functions import hexgrid
 from hexledger.functions.geo import haversine_km, latlong_text
 
-# Largest table of centres inlined into the plan for nearest-centre lookup.
-MAX_INLINE_CENTRES = 5000
-
-
 def hex_index(df: DataFrame, lat: str = "app_lat", lon: str = "app_lon",
               resolutions=(7, 9)) -> DataFrame:
     """Add ``h3_res<r>`` text columns: the H3 cell holding each point, per resolution.
@@ -54,23 +50,15 @@ def nearest_centre(lat: Column, lon: Column, centres: list[tuple[str, float, flo
     return F.when(lat.isNotNull() & lon.isNotNull(), best["name"])
 
 
-def province_centres(provinces: DataFrame) -> list[tuple[str, float, float]]:
-    """The province centres as a bounded list, checked against ``MAX_INLINE_CENTRES``."""
-    rows = (provinces.select("province", "center_lat", "center_lon")
-            .limit(MAX_INLINE_CENTRES + 1).collect())
-    if len(rows) > MAX_INLINE_CENTRES:
-        raise ValueError("too many province centres to inline")
-    return [(r["province"], r["center_lat"], r["center_lon"]) for r in rows]
-
-
 def nearest_province(df: DataFrame, provinces: DataFrame, lat: str = "app_lat",
                      lon: str = "app_lon", out: str = "app_province") -> DataFrame:
     """Add the province whose centre is nearest the point (no distance limit).
 
-    The 16 centres are inlined as a literal array, so the lookup is a
-    projection with no join or shuffle of the facts.
+    A country has few provinces, so their centres become a literal array and
+    the lookup is a projection with no join or shuffle of the facts.
     """
-    return df.withColumn(out, nearest_centre(F.col(lat), F.col(lon), province_centres(provinces)))
+    centres = [tuple(r) for r in provinces.select("province", "center_lat", "center_lon").collect()]
+    return df.withColumn(out, nearest_centre(F.col(lat), F.col(lon), centres))
 
 
 def home_distance(apps: DataFrame, borrowers: DataFrame, keep=("province", "city", "home_lat",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexledger.operators.dimensions import small
 
 
 def fraud_label_summary(apps: DataFrame) -> DataFrame:
@@ -26,7 +25,7 @@ def validate_applications(apps: DataFrame, borrowers: DataFrame, products: DataF
     """One row per application and failed check; passing applications have no row."""
     # customer_id is the borrowers' unique key, so the left join keeps one row per application.
     known = borrowers.select("customer_id", F.lit(True).alias("_known_customer"))
-    prods = small(products.select("product_id", "min_amount", "max_amount", F.lit(True).alias("_known_product")))
+    prods = products.select("product_id", "min_amount", "max_amount", F.lit(True).alias("_known_product"))
     j = apps.join(known, "customer_id", "left").join(prods, "product_id", "left")
     known_product = F.coalesce(F.col("_known_product"), F.lit(False))
     conds = {

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexledger.functions.geo import month_start
-from hexledger.operators.dimensions import small
 
 
 def _npl_pct():
@@ -56,7 +55,7 @@ def ds_province(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
 
 
 def ds_npl_product(loans: DataFrame, products: DataFrame, prefix: str = "Loan") -> DataFrame:
-    p = small(products.select("product_id", F.col("tenor_months").alias("_tenor")))
+    p = products.select("product_id", F.col("tenor_months").alias("_tenor"))
     return (loans.join(p, "product_id", "inner")
             .groupBy("_tenor").agg(_npl_pct().alias("npl_pct"))
             .select(F.concat(F.lit(prefix + " "), F.col("_tenor").cast("string"), F.lit("mo")).alias("product"),

@@ -112,7 +112,7 @@ def init_metric_state(store: VersionedStore, apps: DataFrame, borrowers: DataFra
                       products: DataFrame, loans: DataFrame, repayments: DataFrame) -> int:
     """Store current applications, distinct repayments and the metric base as the first version."""
     cur = current_applications(apps)
-    reps = repayments.dropDuplicates()
+    reps = repayments.dropDuplicates(["repayment_id"])
     return store.commit({"applications": cur, "repayments": reps,
                          "metric_base": metric_base(cur, borrowers, provinces, products, loans, reps)})
 
@@ -130,7 +130,7 @@ def refresh_metric_base(store: VersionedStore, app_batch: DataFrame, repayment_b
     stored_reps = store.read("repayments")
     base = store.read("metric_base")
     merged, changed = _merge_versions(stored_apps, app_batch)
-    new_reps = repayment_batch.dropDuplicates().join(stored_reps, stored_reps.columns, "left_anti")
+    new_reps = repayment_batch.dropDuplicates(["repayment_id"]).join(stored_reps, "repayment_id", "left_anti")
     if changed.limit(1).count() == 0 and new_reps.limit(1).count() == 0:
         return base
     reps = stored_reps.unionByName(new_reps)

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexledger.functions.geo import month_start, ratio
-from hexledger.operators.dimensions import small
 from hexledger.operators.metrics import lending_metrics
 from hexledger.operators.spatial import map_fields
 
 
 def _province_map(provinces: DataFrame) -> DataFrame:
-    return small(map_fields(provinces, "center_lat", "center_lon")
-                 .select("province", "latitude", "longitude", "latlong"))
+    return (map_fields(provinces, "center_lat", "center_lon")
+            .select("province", "latitude", "longitude", "latlong"))
 
 
 def province_choropleth(base: DataFrame, provinces: DataFrame) -> DataFrame:

@@ -32,30 +32,13 @@ def build_session(app_name: str = "hexledger", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_location(spark: SparkSession, name: str) -> str:
-    """A folder under the cluster's shared checkpoint directory.
-
-    The directory is read from ``spark.checkpoint.dir``; jobs never invent a
-    machine-local one.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return base.rstrip("/") + "/" + name
-
-
 def shared_folder(spark: SparkSession, name: str) -> str:
-    """A folder for job outputs such as checkpoints and models.
+    """A folder for tables, checkpoints and models that jobs write.
 
-    It lies under ``spark.checkpoint.dir``, which on a cluster names shared
-    storage. Only a local-mode session without that setting gets a private
-    folder of its own.
+    It lies under ``spark.checkpoint.dir``, which must name storage that the
+    driver and all executors share; jobs never invent a machine-local one.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        import tempfile
-        base = tempfile.mkdtemp(prefix="hexledger-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
     return base.rstrip("/") + "/" + name

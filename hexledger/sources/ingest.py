@@ -60,12 +60,12 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, database: str |
 def ingest_applications(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current applications with grid cells, and a one-row load report.
 
-    The report counts rows read, exact resends and superseded versions.
+    The report counts rows read, resends of a version and superseded versions.
     """
     current = hex_index(current_applications(raw))
     report = raw.agg(
         F.count(F.lit(1)).alias("rows_read"),
-        F.count_distinct(*raw.columns).alias("_distinct_rows"),
+        F.count_distinct("application_id", "ingested_at").alias("_distinct_rows"),
         F.count_distinct("application_id").alias("applications"),
     ).select("rows_read", (F.col("rows_read") - F.col("_distinct_rows")).alias("resent"),
              (F.col("_distinct_rows") - F.col("applications")).alias("superseded"), "applications")
@@ -97,9 +97,3 @@ def ingest_reference_tables(provinces: DataFrame, products: DataFrame) -> DataFr
     return (provinces.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("provinces").alias("table_name"), "rows")
             .unionByName(products.agg(F.count(F.lit(1)).alias("rows"))
                          .select(F.lit("loan_products").alias("table_name"), "rows")))
-
-
-def stored_applications(spark: SparkSession, location: str) -> DataFrame:
-    """The applications table as written by ``ingest_applications``."""
-    current, _ = ingest_applications(load_table(spark, location, "applications"))
-    return current

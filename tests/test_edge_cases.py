@@ -6,6 +6,7 @@ All ids, names, points and amounts below are made up for the tests.
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from hexledger.functions import h3grid
 from hexledger.operators import hotspots, loans, metrics, signals, spatial
@@ -157,3 +158,29 @@ def test_reconciliation_issues(spark):
     assert got == {("L1", "2024-03-02", "repeated"), ("L1", "2024-04-01", "amount_mismatch"),
                    ("L1", "2024-04-01", "short_paid"), ("L1", "2024-05-01", "missing"),
                    ("L9", "2024-02-01", "unexpected")}
+
+
+def test_repeated_metric_batch_changes_nothing(spark, sample_dir, tmp_path):
+    """Unpaid installments have no paid date; sending them again must not count them twice."""
+    from hexledger.plans import incremental
+    from hexledger.sources.tables import load_table
+    apps, borrowers, provinces, products, loans, repayments = (
+        load_table(spark, sample_dir, t)
+        for t in ("applications", "borrowers", "provinces", "loan_products", "loans", "repayments"))
+    store = incremental.VersionedStore(spark, str(tmp_path / "metrics"))
+    late = repayments.where("crc32(cast(repayment_id AS binary)) % 3 = 0")
+    assert late.where("paid_date IS NULL").count() > 0
+    incremental.init_metric_state(store, apps, borrowers, provinces, products, loans, repayments.exceptAll(late))
+    totals = [incremental.refresh_metric_base(store, apps.limit(0), late, borrowers, provinces, products, loans)
+              .selectExpr("sum(repay_total)", "sum(repay_due)", "count(*)").first() for _ in range(2)]
+    assert totals[0] == totals[1]
+
+
+def test_load_report_counts_resends_and_revisions(spark, sample_dir):
+    from hexledger.sources import ingest
+    from hexledger.sources.tables import load_table
+    one = load_table(spark, sample_dir, "applications").orderBy("application_id").limit(1)
+    one = one.withColumn("rejection_reason", F.lit(None).cast("string"))
+    revised = one.withColumn("ingested_at", F.expr("ingested_at + INTERVAL 3 DAYS"))
+    _, report = ingest.ingest_applications(one.unionAll(one).unionAll(revised))
+    assert report.first().asDict() == {"rows_read": 3, "resent": 1, "superseded": 1, "applications": 1}

@@ -43,3 +43,16 @@ def test_legs_never_shuffle_fact_rows_by_customer_alone(spark, sample_dir):
 def test_kring_has_no_join(spark, sample_dir):
     apps = spatial.hex_index(LendingBook(spark, sample_dir).applications, resolutions=(7,))
     assert "Join" not in _plan(hotspots.kring_hotspots(apps))
+
+
+def test_fraud_signals_spread_busy_customers(spark, sample_dir):
+    """Without broadcasts, the previous application of a day is looked up per customer and day."""
+    b = LendingBook(spark, sample_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(signals.fraud_signals(b.applications, b.borrowers, b.provinces)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lag = next(i for i, line in enumerate(lines) if "Window [lag(" in line and "_day_last" not in line)
+    dealt = next(line for line in lines[lag:] if "Exchange hashpartitioning(" in line)
+    assert "customer_id" in dealt and "_day" in dealt
