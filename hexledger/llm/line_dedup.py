@@ -48,6 +48,7 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     later = found.join(stored(first, "line-firsts"), "h").where(place > F.col("first"))
     covered = (later.select("key", F.explode("lines").alias("line")).distinct()
                .groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("covered")))
+    # Hashing the small side spares sorting the texts.
     covered = stored(covered.withColumnRenamed("key", "covered_key"), "line-covered")
 
     added = (text, "n_lines", "removed")
@@ -55,7 +56,7 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     removed = F.coalesce("covered", F.array().cast("array<int>"))
     kept = F.filter(F.split("body", "\n"), lambda line, i: ~F.array_contains(F.col("covered"), i))
     return (docs.select(row.alias("row"), F.col(key).alias("key"), F.col(text).alias("body"))
-            .join(covered, F.col("key") == F.col("covered_key"), "left")
+            .join(covered.hint("shuffle_hash"), F.col("key") == F.col("covered_key"), "left")
             .select("row", F.struct(
                 F.when(F.col("covered").isNull(), F.col("body")).otherwise(F.array_join(kept, "\n")).alias(text),
                 F.when(F.col("body").isNull(), 0).otherwise(F.size(F.split("body", "\n"))).alias("n_lines"),
