@@ -181,7 +181,8 @@ def fit(docs: DataFrame, *, text: str = "text", toxic: str = "toxic", key: str =
         y = np.repeat([1.0, -1.0], [len(witness), len(others)])
         w = _svm(_features(strings, classes, basis) @ project, y, cost=1.0)
         # The machine is linear in the triples themselves, so scoring needs no landmarks.
-        model.weight, model.bias = (basis @ (project @ w[:-1])).astype(np.float32), float(w[-1])
+        model.weight, model.bias = basis @ (project @ w[:-1]).astype(np.float32), float(w[-1])
+        del basis  # the largest array here; the next round builds its own
         bad["score"] = _features(bad["word"].tolist(), classes, model.weight[:, None])[:, 0]
         mistaken = _features(clean, classes, model.weight[:, None])[:, 0]
         negatives |= {clean[i] for i in np.argsort(-mistaken)[:1000]}
