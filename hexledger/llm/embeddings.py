@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -11,20 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexledger.functions.shipping import ship_by_value
-from hexledger.llm.neighbours import in_blocks, merge, spread
+from hexledger.llm.neighbours import in_blocks, merge
 from hexledger.operators.graph import connected_components
 from hexledger.storage import stored
 
-#: Rows that a leaf of the tree should hold, and rows compared at once.
+#: Rows that a leaf should hold on average, and rows compared at once.
 LEAF = 1500
 AT_ONCE = 256
 
-#: Projections counted, the half-width of a window and the reach across a cut,
-#: both as multiples of what a projection of the longest allowed difference
-#: deviates by, and the share of pairs at the similarity limit to be found.
-PROJECTIONS = 24
-WINDOW = 2.0
-REACH = 3.0
+#: Projections counted, and the half-width of a window as a multiple of what a
+#: projection of the longest allowed difference deviates by. ``RECALL`` is the
+#: share of pairs at the similarity limit that shall meet in a leaf, and the
+#: share of those that shall have enough collisions.
+PROJECTIONS = 16
+WINDOW = 1.5
 RECALL = 0.999
 
 
@@ -42,6 +41,16 @@ def collisions_needed(projections: int = PROJECTIONS, window: float = WINDOW, re
     return needed
 
 
+def trees_needed(levels: int, similarity: float, recall: float = RECALL) -> int:
+    """How many trees bring a pair at the similarity limit together at least once with probability ``recall``.
+
+    A cut through the origin separates two vectors with a probability in
+    proportion to their angle, whatever the other vectors are.
+    """
+    together = (1 - math.acos(similarity) / math.pi) ** levels
+    return 1 if levels == 0 else math.ceil(math.log(1 - recall) / math.log(1 - together))
+
+
 def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", embedding: str = "embedding",
                            similarity: float = 0.95) -> DataFrame:
     """One row per vector: ``key``, ``n_links`` and ``component_id``.
@@ -53,20 +62,21 @@ def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", embedding
     non-finite components and rows with a null key link with nothing; nor do
     vectors of different lengths.
 
-    Equal vectors are merged first and count with their number. A tree of
-    overlapping slices of sorted random projections brings close vectors
-    together. In a leaf, each vector counts how often another falls into the
-    window around it on further sorted projections; pairs with enough
-    collisions are verified. Links found are exact; a pair just at the limit
-    is missed with a probability of about 0.2%, closer ones less.
+    Equal vectors are merged first and count with their number. Several trees
+    cut the rest by the signs of random projections, so that close vectors
+    share a leaf of at least one. In a leaf, each vector counts how often
+    another falls into the window around it on further sorted projections;
+    pairs with enough collisions are verified. Links found are exact; a pair
+    just at the limit is missed with a probability of about 0.2%, closer ones
+    less. The number of trees grows slowly with the rows (about n^0.15).
     """
-    rows = vectors.select(F.col(key).alias("key"), F.col(embedding).cast("array<double>").alias("vector"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    rows = vectors.select(F.col(key).alias("key"), F.col(embedding).alias("vector"))
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < float("inf")))
     usable = (F.col("key").isNotNull() & F.coalesce(finite, F.lit(False))
               & F.exists("vector", lambda x: x != 0))
     good = rows.where(usable)
-    distinct = stored(good.groupBy("vector").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-                      .withColumn("size", F.size("vector")), "distinct-vectors")
+    distinct = stored(good.groupBy("vector").agg(F.min("key").alias("first"), F.count("*").alias("copies")),
+                      "distinct-vectors")
     found = stored(_links(distinct, similarity), "vector-links")
     edges = found.where(F.col("item") != F.col("root")).select(F.col("item").alias("u"), F.col("root").alias("v"))
     groups = connected_components(vectors.sparkSession, edges)
@@ -83,15 +93,11 @@ def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", embedding
     return linked.unionByName(alone).withColumnRenamed("key", key)
 
 
-def _directions(size: int, levels: int) -> np.ndarray:
-    """Random directions for vectors of a length: those of the tree's levels, then those that are counted."""
-    return np.random.default_rng(size).standard_normal((size, levels + PROJECTIONS))
-
-
 def _links(distinct: DataFrame, similarity: float) -> DataFrame:
     """(item, links, root) for the linked vectors of each leaf, with links weighted by copies."""
     levels = max(0, math.ceil(math.log2(max(distinct.count(), 1) / LEAF)))
-    deviation = math.sqrt(2 - 2 * similarity)
+    trees = trees_needed(levels, similarity)
+    window = WINDOW * math.sqrt(2 - 2 * similarity)
     needed = collisions_needed()
 
     def units(column: pd.Series) -> np.ndarray:
@@ -99,54 +105,48 @@ def _links(distinct: DataFrame, similarity: float) -> DataFrame:
         wide /= np.abs(wide).max(1, keepdims=True)  # keeps squares of extreme values finite
         return wide / np.linalg.norm(wide, axis=1, keepdims=True)
 
-    @F.pandas_udf("array<double>")
-    def scales(column: pd.Series) -> pd.Series:
-        out = pd.Series([None] * len(column), dtype=object)
+    def directions(size: int) -> np.ndarray:
+        """Random directions for vectors of a length: those that are counted, then those of the trees' cuts."""
+        return np.random.default_rng(size).standard_normal((size, PROJECTIONS + trees * levels))
+
+    @F.pandas_udf("array<long>")
+    def leaves(column: pd.Series) -> pd.Series:
+        """The leaf of each vector in every tree."""
+        out = pd.Series([None] * len(column), index=column.index, dtype=object)
         for size, group in column.groupby(column.map(len)):
-            out[group.index] = list(units(group) @ _directions(size, levels)[:, :levels])
+            above = units(group) @ directions(size)[:, PROJECTIONS:] > 0
+            found = above.reshape(len(group), trees, levels) @ (1 << np.arange(levels, dtype=np.int64))
+            out[group.index] = list(found + (np.arange(trees, dtype=np.int64) << levels))
         return out
 
-    measured = distinct.withColumn("scales", scales("vector")) if levels else distinct
-    medians = {r["size"]: np.array(r[1:]) for r in measured.groupBy("size").agg(
-        *[F.percentile_approx(F.col("scales")[i], 0.5) for i in range(levels)]).collect()} if levels else {}
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for size, group in batch.groupby("size"):
-                at = units(group["vector"]) @ _directions(size, levels)[:, :levels]
-                above = at - medians.get(size, np.zeros(levels))
-                row, leaf, visits = spread(above > 0, (above > 0) & (above <= REACH * deviation))
-                copy = group[["first", "copies", "vector"]].iloc[row]
-                yield copy.assign(leaf=leaf, visits=visits).rename(columns={"first": "item"})
-
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        parts = [_compare(same, similarity, deviation, needed, levels)
-                 for _, same in group.groupby(group["vector"].map(len))]
-        return pd.concat(parts)
+        return pd.concat([compare_equal_lengths(same) for _, same in group.groupby(group["vector"].map(len))])
 
-    def _compare(group, similarity, deviation, needed, levels):
+    def compare_equal_lengths(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("item")
-        item, copies, visits, part = (group[c].to_numpy() for c in ("item", "copies", "visits", "part"))
+        item, copies, part = (group[c].to_numpy() for c in ("item", "copies", "part"))
         across = group["one"].iloc[0] != group["other"].iloc[0]
+        earlier = np.stack(group["leaves"].to_numpy())[:, :group["leaf"].iloc[0] >> levels]
         unit = units(group["vector"])
-        projected = unit @ _directions(unit.shape[1], levels)[:, levels:]
+        projected = unit @ directions(unit.shape[1])[:, :PROJECTIONS]
         orders = [np.argsort(p) for p in projected.T]
         root, links = np.arange(len(item)), np.zeros(len(item), dtype=np.int64)
         for at in range(0, len(item), AT_ONCE):
             some = slice(at, at + AT_ONCE)
             hits = np.zeros((len(item[some]), len(item)), dtype=np.uint8)
             for order, p in zip(orders, projected.T, strict=True):
-                first = np.searchsorted(p[order], p[some] - WINDOW * deviation, side="left")
-                last = np.searchsorted(p[order], p[some] + WINDOW * deviation, side="right")
+                first = np.searchsorted(p[order], p[some] - window, side="left")
+                last = np.searchsorted(p[order], p[some] + window, side="right")
                 for i, (a, b) in enumerate(zip(first.tolist(), last.tolist(), strict=True)):
                     hits[i, order[a:b]] += 1
-            allowed = (hits >= needed) & ((visits[some, None] & visits[None, :]) == 0)
+            allowed = hits >= needed
             allowed &= np.arange(len(item))[None, :] > np.arange(at, at + len(hits))[:, None]
             if across:
                 allowed &= part[some, None] != part[None, :]
             for i in np.flatnonzero(allowed.any(1)):
                 others = np.flatnonzero(allowed[i])
                 others = others[unit[others] @ unit[at + i] >= similarity]
+                others = others[(earlier[others] != earlier[at + i]).all(1)]  # else an earlier tree has the pair
                 if len(others):
                     links[at + i] += copies[others].sum()
                     links[others] += copies[at + i]
@@ -154,9 +154,9 @@ def _links(distinct: DataFrame, similarity: float) -> DataFrame:
         linked = links > 0
         return pd.DataFrame({"item": item[linked], "links": links[linked], "root": item[root[linked]]})
 
-    copies = stored(distinct.select("vector", "first", "copies", "size").mapInPandas(
-        place, "item long, copies long, vector array<double>, leaf long, visits long"), "vector-leaves")
-    return (in_blocks(copies, "item", 2 * LEAF).groupBy("leaf", "one", "other")
+    placed = (distinct.select(F.col("first").alias("item"), "copies", "vector", leaves("vector").alias("leaves"))
+              .withColumn("leaf", F.explode("leaves")))
+    return (in_blocks(placed, "item", 2 * LEAF).groupBy("leaf", "one", "other")
             .applyInPandas(compare, "item long, links long, root long"))
 
 
