@@ -22,18 +22,13 @@ from hexledger.sources.tables import LendingBook
 from hexledger.streaming import daily, devices, feeds, travel, upsert
 
 
-def _book(spark: SparkSession, location: str) -> LendingBook:
-    """The book at ``location``: stored tables as they are, raw deliveries with staged current versions."""
-    stored = _is_stored(location)
-    return LendingBook(spark, location, stored=stored, staged=not stored)
-
+#: Schema that holds the stored tables and published reports unless a job is given another.
+MART = "lending_mart"
 
-# Folders holding tables written by the ingest jobs, registered by install_lending_mart.
-_STORED_LOCATIONS: set[str] = set()
 
-
-def _is_stored(location: str) -> bool:
-    return location.rstrip("/") in _STORED_LOCATIONS
+def _book(spark: SparkSession, location: str) -> LendingBook:
+    """The book at ``location``: a folder of raw deliveries, or the name of an installed schema."""
+    return LendingBook(spark, location, stored="/" not in location and spark.catalog.databaseExists(location))
 
 
 # ------------------------------------------------------------- signals
@@ -388,12 +383,11 @@ def fraud_label_summary(spark: SparkSession, location: str) -> DataFrame:
     return audit.fraud_label_summary(_book(spark, location).applications)
 
 
-def validate_applications(spark: SparkSession, location: str) -> DataFrame:
-    """Every failed check per current application."""
+def validate_applications(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
+    """Every failed check per current application, also kept in a quarantine table."""
     b = _book(spark, location)
-    return audit.validate_applications(b.applications, b.borrowers, b.products)
-
-
+    failed = audit.validate_applications(b.applications, b.borrowers, b.products)
+    return ingest.write_table(failed, "applications_quarantine", database)
 
 
 def row_count_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -414,38 +408,62 @@ def row_count_audit(spark: SparkSession, location: str) -> DataFrame:
 
 # ------------------------------------------------------------- ingest and catalog
 
-def ingest_applications(spark: SparkSession, location: str) -> DataFrame:
-    """The stored applications table: current versions with both grid cells."""
-    current, _ = ingest.ingest_applications(_book(spark, location).raw("applications"))
-    return current
+def ingest_applications(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
+    """Store current application versions with both grid cells.
+
+    Table ``applications_load_report`` counts the rows read, resent and superseded.
+    """
+    current, report = ingest.ingest_applications(_book(spark, location).raw("applications"))
+    ingest.write_table(report, "applications_load_report", database)
+    return ingest.write_table(current, "applications", database)
 
 
-def ingest_repayments(spark: SparkSession, location: str) -> DataFrame:
-    """The stored repayments table: the feed without exact resends."""
+def ingest_repayments(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
+    """Store the repayments without exact resends.
+
+    Table ``repayments_load_report`` counts rows whose loan is unknown.
+    """
     b = _book(spark, location)
-    rows, _ = ingest.ingest_repayments(b.raw("repayments"), b.loans)
-    return rows
+    rows, unknown = ingest.ingest_repayments(b.raw("repayments"), b.loans)
+    ingest.write_table(unknown, "repayments_load_report", database)
+    return ingest.write_table(rows, "repayments", database)
 
 
-def ingest_borrowers(spark: SparkSession, location: str) -> DataFrame:
-    """The borrower dimension after its key check."""
-    return ingest.ingest_keyed(_book(spark, location).raw("borrowers"), "borrowers")
+def ingest_borrowers(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
+    """Store the borrower dimension after its key check."""
+    rows = ingest.ingest_keyed(_book(spark, location).raw("borrowers"), "borrowers")
+    return ingest.write_table(rows, "borrowers", database)
 
 
-def ingest_loans(spark: SparkSession, location: str) -> DataFrame:
-    """The loan snapshot after its key check."""
-    return ingest.ingest_keyed(_book(spark, location).raw("loans"), "loans")
+def ingest_loans(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
+    """Store the loan snapshot after its key check."""
+    return ingest.write_table(ingest.ingest_keyed(_book(spark, location).raw("loans"), "loans"), "loans", database)
 
 
-def ingest_reference_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Provinces and products after key and coordinate checks, with their row counts."""
+def ingest_reference_tables(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
+    """Store provinces and products after key and coordinate checks; returns their row counts."""
     b = _book(spark, location)
-    return ingest.ingest_reference_tables(b.provinces, b.products)
+    counts = ingest.ingest_reference_tables(b.provinces, b.products)
+    ingest.write_table(b.provinces, "provinces", database)
+    ingest.write_table(b.products, "loan_products", database)
+    return counts
 
 
-def data_dictionary(spark: SparkSession, location: str) -> DataFrame:
-    """Descriptions of every stored table and column."""
-    return catalog.data_dictionary(spark, catalog.stored_tables(spark, location))
+def load_tables(spark: SparkSession, location: str, database: str = MART) -> None:
+    """Load all raw tables at ``location`` into ``database``, with the calendar and the failed checks.
+
+    Reports then take ``database`` as their location, in this session or a later one.
+    """
+    for load in (ingest_reference_tables, ingest_borrowers, ingest_loans, ingest_repayments, ingest_applications):
+        load(spark, location, database)
+    ingest.write_table(dimensions.dim_date_for(_book(spark, database).applications), "dim_date", database)
+    validate_applications(spark, database, database)
+
+
+def data_dictionary(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
+    """Load the tables with their descriptions as catalog comments, and list these."""
+    load_tables(spark, location, database)
+    return catalog.data_dictionary(spark, database)
 
 
 def report_set(b: LendingBook, sig: DataFrame, base: DataFrame) -> dict[str, DataFrame]:
@@ -471,32 +489,48 @@ def report_set(b: LendingBook, sig: DataFrame, base: DataFrame) -> dict[str, Dat
     }
 
 
-def published_reports(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """Every report under its stable published name."""
-    b = _book(spark, location)
-    return report_set(b, _signals(b), _metric_base(b))
+def _install(spark: SparkSession, location: str, database: str) -> list[str]:
+    """Load the tables and store every report built from them; returns the reports' names."""
+    load_tables(spark, location, database)
+    b = _book(spark, database)
+    # Most reports are built from these two, so they are stored first.
+    sig = ingest.write_table(_signals(b), "fraud_signals", database)
+    base = ingest.write_table(_metric_base(b), "metric_base", database)
+    reports = report_set(b, sig, base)
+    catalog.publish({name: df for name, df in reports.items() if df is not sig and df is not base}, database)
+    return list(reports)
 
 
-def publish_views(spark: SparkSession, location: str) -> DataFrame:
-    """Register every report as a session view under its stable name and list them."""
-    return catalog.publish_views(spark, published_reports(spark, location))
+def publish_views(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
+    """Create the reporting schema, store every report there under its stable name, and list them."""
+    names = _install(spark, location, database)
+    return spark.createDataFrame([(name, database, len(spark.table(f"{database}.{name}").columns)) for name in names],
+                                 "view_name string, schema_name string, columns int")
 
 
-def install_lending_mart(spark: SparkSession, location: str, database: str = "lending_mart") -> DataFrame:
+def install_lending_mart(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
     """Full install into ``database``: stored tables, comments, reports, then row counts.
 
     Reports are built from the stored tables, so the current-version dedupe
     and the grid cells are computed once, at load.
     """
-    where = catalog.store_tables(spark, location, database)
-    _STORED_LOCATIONS.add(where.rstrip("/"))
-    b = _book(spark, where)
-    for name, df in (("fraud_signals", _signals(b)), ("metric_base", _metric_base(b))):
-        ingest.write_table(df, name, database)
-    sig = spark.table(f"{database}.fraud_signals")
-    base = spark.table(f"{database}.metric_base")
-    return catalog.publish_and_count(spark, database, report_set(b, sig, base),
-                                     stored=("fraud_signals", "metric_base"))
+    return catalog.count_rows(spark, database, _install(spark, location, database))
+
+
+def reconcile_installed_mart(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
+    """Install the mart, open it in a new session and compare each report's total with the stored tables."""
+    _install(spark, location, database)
+    return catalog.reconcile(spark.newSession(), database)
+
+
+def uninstall_lending_mart(spark: SparkSession, location: str) -> DataFrame:
+    """Install the mart into a schema of its own, remove that again, and list what was removed."""
+    database = f"{MART}_{uuid4().hex}"
+    counts = stored(install_lending_mart(spark, location, database), "removed-objects")
+    names = [r["obj"] for r in counts.collect()]
+    catalog.uninstall(spark, database)
+    left = [name for name in names if spark.catalog.tableExists(f"{database}.{name}")]
+    return counts.withColumn("remains", F.col("obj").isin(left))
 
 
 # ------------------------------------------------------------- graph
@@ -560,3 +594,31 @@ def vintage_repayment_curve(spark: SparkSession, location: str) -> DataFrame:
 def cell_fraud_trend(spark: SparkSession, location: str) -> DataFrame:
     """Monthly fraud per resolution-7 cell with at least 10 applications."""
     return hotspots.cell_fraud_trend(_apps_with_cells(_book(spark, location)))
+
+
+def device_ring_timeline(spark: SparkSession, location: str) -> DataFrame:
+    """How each shared device's ring grew: every customer's first and latest application on it."""
+    return profiles.device_ring_timeline(_book(spark, location).applications)
+
+
+def loan_vintage_delinquency(spark: SparkSession, location: str) -> DataFrame:
+    """Days-past-due bands of each disbursement month and tenor."""
+    return loans.loan_vintage_delinquency(_book(spark, location).loans)
+
+
+def daily_cash_flow(spark: SparkSession, location: str, database: str = MART,
+                    start: str = "2023-01-01", end: str = "2025-12-31") -> DataFrame:
+    """Money lent, due and repaid on every day of the stored calendar, with the running position."""
+    b = _book(spark, location)
+    days = ingest.write_table(dimensions.dim_date(spark, start, end), "dim_date", database)
+    return loans.daily_cash_flow(b.loans, b.repayments, days)
+
+
+def signal_threshold_curve(spark: SparkSession, location: str) -> DataFrame:
+    """Applications and labelled fraud that each signal would catch at every threshold."""
+    return signals.signal_threshold_curve(_signals(_book(spark, location)))
+
+
+def application_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of each application with its period of validity and what changed."""
+    return profiles.application_history(_book(spark, location).raw("applications"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def dim_date(spark: SparkSession, start: str, end: str) -> DataFrame:
     """One row per day from ``start`` to ``end`` inclusive, with calendar attributes."""
     days = spark.range(1).select(F.explode(F.sequence(F.to_date(F.lit(start)),
@@ -12,7 +13,8 @@ def dim_date(spark: SparkSession, start: str, end: str) -> DataFrame:
     return dim_date_from(days, "d")
 
 
-def dim_date_from(days: DataFrame, col: str) -> DataFrame:
+def dim_date_from(days: DataFrame, col: str, *keep: str) -> DataFrame:
+    """Calendar attributes of the dates in ``col``, beside the columns to ``keep``."""
     d = F.col(col)
     return days.select(
         F.date_format(d, "yyyyMMdd").cast("long").alias("date_key"),
@@ -20,7 +22,7 @@ def dim_date_from(days: DataFrame, col: str) -> DataFrame:
         F.dayofmonth(d).alias("day"), F.month(d).alias("month"), F.quarter(d).alias("quarter"),
         F.year(d).alias("year"), F.date_format(d, "MMMM").alias("month_name"),
         F.date_format(d, "EEEE").alias("day_of_week"),
-        (F.weekday(d) >= 5).alias("is_weekend"), F.date_format(d, "yyyy-MM").alias("year_month"))
+        (F.weekday(d) >= 5).alias("is_weekend"), F.date_format(d, "yyyy-MM").alias("year_month"), *keep)
 
 
 def dim_date_for(apps: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hexledger.operators.dimensions import dim_date_from
 
 SNAPSHOT_DATE = "2025-12-15"
 
@@ -114,3 +115,41 @@ def vintage_repayment_curve(loans: DataFrame, repayments: DataFrame) -> DataFram
             .withColumn("collected_rate", F.round(F.try_divide(F.col("amount_paid").cast("double"),
                                                                F.col("amount_due").cast("double")), 4))
             .orderBy("vintage_month", "installment_no"))
+
+
+def loan_vintage_delinquency(loans: DataFrame) -> DataFrame:
+    """Loans, principal and outstanding by disbursement month, tenor and days-past-due band."""
+    dpd = F.col("dpd")
+    band = (F.when(dpd.isNull(), "unknown").when(dpd <= 0, "current").when(dpd <= 30, "1-30")
+            .when(dpd < 90, "31-89").otherwise("90+"))
+    vintage = Window.partitionBy("disbursement_month", "tenor_months")
+    return (loans.groupBy(F.trunc("disbursement_date", "month").alias("disbursement_month"), "tenor_months",
+                          band.alias("dpd_band"))
+            .agg(F.count(F.lit(1)).alias("loans"), F.sum("principal_amount").alias("principal"),
+                 F.sum("outstanding_principal").alias("outstanding"))
+            .withColumn("loan_share", F.col("loans") / F.sum("loans").over(vintage)))
+
+
+def daily_cash_flow(loans: DataFrame, repayments: DataFrame, days: DataFrame) -> DataFrame:
+    """Amounts disbursed, due and paid per day of the calendar and on any other date that occurs.
+
+    Payments without a date share one row whose date is NULL. Only one row
+    per day reaches the running total.
+    """
+    amounts = ("disbursed_idr", "due_idr", "paid_idr")
+
+    def flow(rows: DataFrame, date: str, amount: str | None = None, kind: str = "") -> DataFrame:
+        return rows.select(F.col(date).alias("d"), *[
+            (F.col(amount) if kind == name else F.lit(0)).cast("long").alias(name) for name in amounts])
+
+    totals = (flow(loans, "disbursement_date", "principal_amount", "disbursed_idr")
+              .unionByName(flow(repayments, "due_date", "installment_amount", "due_idr"))
+              .unionByName(flow(repayments, "paid_date", "amount_paid", "paid_idr"))
+              .unionByName(flow(days, "calendar_date"))
+              .groupBy("d").agg(*[F.sum(name).alias(name) for name in amounts])
+              .where(F.col("d").isNotNull() | (F.col("paid_idr") != 0)))
+    position = F.sum(F.col("paid_idr") - F.col("disbursed_idr")).over(
+        Window.partitionBy(F.col("d").isNull()).orderBy("d"))
+    return (dim_date_from(totals.withColumn("position", position), "d", *amounts, "position")
+            .select("calendar_date", "date_key", "year_month", "month_name", "day_of_week", "is_weekend", *amounts,
+                    F.when(F.col("calendar_date").isNotNull(), F.col("position")).alias("cash_position_idr")))

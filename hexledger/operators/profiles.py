@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexledger.functions.geo import ratio
@@ -90,3 +90,42 @@ def exposure_by_signal(signals: DataFrame, products: DataFrame, loans: DataFrame
                  F.sum("outstanding_principal").alias("outstanding"),
                  F.count_if("is_fraud").alias("fraud_loans"),
                  F.sum(F.when(F.col("dpd") >= 90, F.col("outstanding_principal")).otherwise(F.lit(0))).alias("npl_outstanding")))
+
+
+def device_ring_timeline(apps: DataFrame, min_customers: int = 5) -> DataFrame:
+    """Per shared device and customer: first and latest application, their number, and the order of joining.
+
+    Customers are ranked within each day of a device and then moved up by the
+    customers of earlier days, so that no task ranks a busy device alone.
+    """
+    use = F.struct("event_ts", "application_id")
+    pairs = (apps.where(F.col("device_id").isNotNull()).groupBy("device_id", "customer_id")
+             .agg(F.min(use).alias("first"), F.max(use).alias("latest"), F.count(F.lit(1)).alias("applications"))
+             .withColumn("day", F.to_date("first.event_ts")))
+    device = Window.partitionBy("device_id")
+    days = (pairs.groupBy("device_id", "day").agg(F.count(F.lit(1)).alias("joined"))
+            .withColumn("so_far", F.sum("joined").over(device.orderBy("day")))
+            .withColumn("in_all", F.sum("joined").over(device))
+            .where(F.col("in_all") >= min_customers))
+    rank = F.row_number().over(Window.partitionBy("device_id", "day").orderBy("first"))
+    return (pairs.withColumn("rank", rank).join(days, ["device_id", "day"])
+            .select("device_id", "customer_id", (F.col("so_far") - F.col("joined") + F.col("rank")).alias("join_order"),
+                    F.col("first.application_id").alias("first_application_id"),
+                    F.col("first.event_ts").alias("first_event_ts"),
+                    F.col("latest.application_id").alias("latest_application_id"),
+                    F.col("latest.event_ts").alias("latest_event_ts"), "applications"))
+
+
+def application_history(feed: DataFrame) -> DataFrame:
+    """Every version of each application: its number, period of validity and the columns that changed."""
+    values = [c for c in feed.columns if c not in ("application_id", "ingested_at")]
+    versions = Window.partitionBy("application_id").orderBy("ingested_at")
+    before = F.lag(F.struct(*values)).over(versions)
+    changed = F.concat_ws(",", *[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in sorted(values)])
+    return (feed.dropDuplicates(["application_id", "ingested_at"])
+            .withColumn("version_no", F.row_number().over(versions))
+            .withColumn("valid_to", F.lead("ingested_at").over(versions))
+            .withColumn("before", before)
+            .select("application_id", "version_no", F.col("ingested_at").alias("valid_from"), "valid_to",
+                    F.col("valid_to").isNull().alias("is_current"),
+                    F.when(F.col("version_no") > 1, changed).alias("changed_columns"), *values))

@@ -126,3 +126,24 @@ def fraud_signals(apps: DataFrame, borrowers: DataFrame, provinces: DataFrame,
     if keep_internal:
         cols = cols + ["prev_application_id", "_gap_s", "_leg_km", "_speed", "_home_km"]
     return out.select(*cols)
+
+
+def signal_threshold_curve(signals: DataFrame) -> DataFrame:
+    """Per signal and whole-number threshold: applications and fraud at or above it, precision and recall.
+
+    Rows are counted per threshold first; the running sums see one row each.
+    """
+    measures = {"home_distance": "home_distance_km", "travel_speed": "implied_speed_kmh",
+                "device_customers": "device_customer_count"}
+    values = F.explode(F.array(*[F.struct(F.lit(name).alias("signal"), F.floor(column).cast("long").alias("threshold"))
+                                 for name, column in measures.items()]))
+    counts = (signals.select("is_fraud", values.alias("v")).groupBy("v.signal", "v.threshold")
+              .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_fraud").alias("fraud")))
+    signal = Window.partitionBy("signal")
+    above = signal.orderBy(F.desc_nulls_last("threshold"))
+    return (counts.withColumn("all_fraud", F.sum("fraud").over(signal))
+            .withColumn("flagged", F.sum("rows").over(above)).withColumn("fraud_flagged", F.sum("fraud").over(above))
+            .where(F.col("threshold").isNotNull())
+            .select("signal", "threshold", "flagged", "fraud_flagged",
+                    (F.col("fraud_flagged") / F.col("flagged")).alias("precision"),
+                    F.try_divide("fraud_flagged", "all_fraud").alias("recall")))

@@ -1,161 +1,73 @@
-"""Publishing the lending mart: stored tables, descriptions, report views, install and uninstall."""
+"""The installed lending mart: its descriptions, published reports, checks and removal."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexledger.plans.audit import validate_applications
-from hexledger.session import shared_folder
-from hexledger.sources.ingest import (ingest_applications, ingest_keyed, ingest_reference_tables,
-                                      ingest_repayments, write_table)
-from hexledger.sources.tables import load_table
-
-TABLE_DESCRIPTIONS = {
-    "provinces": "Provinces of the lending market with their capital and centre point.",
-    "loan_products": "Cash-loan products, one per tenor, with flat annual rate and amount limits.",
-    "borrowers": "One row per customer with home province, home point and credit profile.",
-    "applications": "Current version of each loan application with its point, device, label and grid cells.",
-    "loans": "Snapshot of funded loans with status, outstanding principal and days past due.",
-    "repayments": "Installments that fell due, with amounts paid; exact resends removed.",
-}
-
-COLUMN_DESCRIPTIONS = {
-    "province": "Province name.", "capital": "Capital city of the province.",
-    "center_lat": "Latitude of the province centre in degrees.",
-    "center_lon": "Longitude of the province centre in degrees.",
-    "product_id": "Product key: PROD plus the two-digit tenor.", "product_name": "Product name.",
-    "tenor_months": "Loan tenor in months.", "interest_rate_pa": "Flat annual interest rate.",
-    "min_amount": "Smallest advertised amount in rupiah.", "max_amount": "Largest advertised amount in rupiah.",
-    "customer_id": "Customer key.", "full_name": "Customer name as delivered.", "city": "Home city.",
-    "home_lat": "Latitude of the customer's home in degrees.",
-    "home_lon": "Longitude of the customer's home in degrees.", "age": "Age in years.",
-    "gender": "Gender.", "income_band": "Monthly income band.", "employment_type": "Employment type.",
-    "credit_score_band": "Credit score band.", "acquisition_channel": "Channel that acquired the customer.",
-    "kyc_status": "Know-your-customer status.", "join_date": "Date the customer joined.",
-    "application_id": "Application key.", "application_date": "Date the application was submitted.",
-    "event_ts": "Time the applicant submitted, whole seconds without zone.",
-    "requested_amount": "Requested amount in rupiah.", "decision": "Decision: approved or rejected.",
-    "decision_date": "Date of the decision.", "rejection_reason": "Reason for a rejection.",
-    "channel": "Channel of the application.", "app_lat": "Latitude where the applicant was.",
-    "app_lon": "Longitude where the applicant was.", "device_id": "Device identifier.",
-    "ip_country": "ISO country of the IP address.", "is_fraud": "Investigated fraud label.",
-    "fraud_reason": "Fraud pattern named by the investigation.",
-    "ingested_at": "Time the row reached the platform.",
-    "h3_res7": "H3 cell at resolution 7 holding the application point.",
-    "h3_res9": "H3 cell at resolution 9 holding the application point.",
-    "loan_id": "Loan key.", "disbursement_date": "Date the loan was paid out.",
-    "principal_amount": "Principal in rupiah.", "status": "Status of the loan or installment.",
-    "outstanding_principal": "Principal still owed at the snapshot in rupiah.",
-    "dpd": "Days past due at the snapshot.", "repayment_id": "Repayment key.",
-    "due_date": "Date the installment fell due.", "paid_date": "Date the installment was paid.",
-    "installment_amount": "Installment amount in rupiah.",
-    "principal_component": "Principal part of the installment.",
-    "interest_component": "Interest part of the installment.", "amount_paid": "Amount paid in rupiah.",
-}
-
-
-def stored_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """The six tables as the ingest jobs store them."""
-    apps, _ = ingest_applications(load_table(spark, location, "applications"))
-    loans = load_table(spark, location, "loans")
-    reps, _ = ingest_repayments(load_table(spark, location, "repayments"), loans)
-    return {
-        "applications": apps,
-        "borrowers": load_table(spark, location, "borrowers"),
-        "loans": loans,
-        "repayments": reps,
-        "provinces": load_table(spark, location, "provinces"),
-        "loan_products": load_table(spark, location, "loan_products"),
-    }
-
+from hexledger.plans.audit import row_counts
+from hexledger.sources.descriptions import TABLE_DESCRIPTIONS
+from hexledger.sources.ingest import write_table
 
-def data_dictionary(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, column_name, data_type, description) for every stored column and table.
 
-    Built from the tables' own schemas, so a new column without a description
-    shows up with a generic sentence rather than going missing.
-    """
+def data_dictionary(spark: SparkSession, database: str) -> DataFrame:
+    """(table_name, column_name, data_type, description) for every column and table of the stored book."""
     rows = []
-    for table, df in tables.items():
-        rows.append((table, None, None, TABLE_DESCRIPTIONS[table]))
-        for field in df.schema.fields:
-            desc = COLUMN_DESCRIPTIONS.get(field.name, f"The {field.name.replace('_', ' ')} column.")
-            rows.append((table, field.name, field.dataType.simpleString().lower(), desc))
+    for table in [t for t in TABLE_DESCRIPTIONS if t != "dim_date"]:
+        full = f"{database}.{table}"
+        rows.append((table, None, None, spark.catalog.getTable(full).description))
+        rows += [(table, f.name, f.dataType.simpleString().lower(), f.metadata["comment"])
+                 for f in spark.table(full).schema]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, "
                                        "description string")
 
 
-def attach_comments(spark: SparkSession, database: str, dictionary: DataFrame) -> None:
-    """Attach the dictionary's descriptions as table and column comments in the catalog."""
-    for r in dictionary.collect():
-        text = r["description"].replace("'", "\\'")
-        if r["column_name"] is None:
-            spark.sql(f"COMMENT ON TABLE {database}.{r['table_name']} IS '{text}'")
-        else:
-            spark.sql(f"ALTER TABLE {database}.{r['table_name']} ALTER COLUMN {r['column_name']} "
-                      f"COMMENT '{text}'")
-
+def publish(reports: dict[str, DataFrame], database: str) -> None:
+    """Store every report in the schema under its stable name."""
+    for name, df in reports.items():
+        write_table(df, name, database)
 
-def publish_views(spark: SparkSession, reports: dict[str, DataFrame], database: str | None = None) -> DataFrame:
-    """Register every report under its stable name and list what was published.
 
-    With ``database`` the reports are created as catalog views there (the
-    schema is created if missing); otherwise as session temporary views.
-    """
-    if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    names = []
-    for name, df in reports.items():
-        df.createOrReplaceTempView(name)
-        if database:
-            df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
-        names.append((name, database or "session", len(df.columns)))
-    return spark.createDataFrame(names, "view_name string, schema_name string, columns int")
+def count_rows(spark: SparkSession, database: str, reports: list[str]) -> DataFrame:
+    """(obj, n) for every stored table and report, sorted by name."""
+    return row_counts({name: spark.table(f"{database}.{name}") for name in [*TABLE_DESCRIPTIONS, *reports]})
 
 
 def uninstall(spark: SparkSession, database: str) -> None:
-    """Drop the reporting schema and everything published in it.
-
-    Called only by the owner of the install; no job calls it.
-    """
+    """Drop the schema with all its tables, reports and stored data; a missing schema is no error."""
     spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
-def store_tables(spark: SparkSession, location: str, database: str) -> str:
-    """Load and check all raw tables and store them, with grid cells and comments.
+def reconcile(spark: SparkSession, database: str) -> DataFrame:
+    """Compare each published report's total with the stored rows it was made from.
 
-    Returns the folder that holds the stored tables.
+    One row per check: ``table_total``, ``report_total`` and whether they agree.
     """
-    if not spark.catalog.databaseExists(database):
-        where = shared_folder(spark, f"warehouse/{database}-{uuid.uuid4().hex[:12]}.db")
-        spark.sql(f"CREATE DATABASE {database} LOCATION '{where}'")
-    tables = stored_tables(spark, location)
-    ingest_reference_tables(tables["provinces"], tables["loan_products"])
-    for name in ("borrowers", "loans"):
-        ingest_keyed(tables[name], name)
-    for name, df in tables.items():
-        write_table(df, name, database)
-    # Applications failing a check are listed in a quarantine table; the applications stay as loaded.
-    quarantine = validate_applications(tables["applications"], tables["borrowers"], tables["loan_products"])
-    write_table(quarantine, "applications_quarantine", database)
-    attach_comments(spark, database, data_dictionary(spark, tables))
-    return spark.sql(f"DESCRIBE DATABASE {database}").where("info_name = 'Location'").first()["info_value"]
-
-
-def publish_and_count(spark: SparkSession, database: str, reports: dict[str, DataFrame],
-                      stored: tuple[str, ...] = ()) -> DataFrame:
-    """Publish the reports into ``database`` and count every stored table and report.
+    one, fraud = F.lit(1), F.col("is_fraud")
+    checks = {
+        "disbursed": ("loans", F.col("principal_amount"), "ls_disbursement_by_month", "total_disbursed_idr"),
+        "applications": ("applications", one, "ls_fraud_by_month", "applications"),
+        "fraud_amount": ("applications", F.when(fraud, F.col("requested_amount")),
+                         "ls_fraud_by_month", "fraud_amount_idr"),
+        "distance": ("fraud_signals", one, "ls_distance_bands", "applications"),
+        "origin": ("fraud_signals", F.when(F.col("app_province").isNotNull(), 1),
+                   "ls_fraud_by_province", "applications"),
+        "hotspots": ("fraud_signals", F.when(fraud & F.col("h3_res7").isNotNull(), 1),
+                     "ls_fraud_hotspots", "fraud_applications"),
+        "rings": ("fraud_signals", F.when(F.col("device_ring_flag"), 1), "ls_fraud_rings", "num_applications"),
+        "travel": ("fraud_signals", F.when(F.col("impossible_travel_flag"), 1), "ls_impossible_travel", None),
+    }
 
-    ``stored`` names reports already written to ``database``; they are counted, not rewritten.
-    """
-    publish_views(spark, {n: df for n, df in reports.items() if n not in stored}, database)
-    names = list(TABLE_DESCRIPTIONS) + list(reports)
-    counts = [spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("n"))
-              .select(F.lit(n).alias("obj"), "n") for n in names]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.orderBy("obj")
+    def total(table: str, value, name: str) -> DataFrame:
+        return spark.table(f"{database}.{table}").select(value.cast("long").alias("v")).agg(
+            F.coalesce(F.sum("v"), F.lit(0)).alias(name))
+
+    sides = None
+    for check, (table, value, report, column) in checks.items():
+        for side in (total(table, value, "table_total").withColumn("report_total", F.lit(None).cast("long")),
+                     total(report, F.col(column) if column else one, "report_total")
+                     .withColumn("table_total", F.lit(None).cast("long"))):
+            side = side.select(F.lit(check).alias("check"), "table_total", "report_total")
+            sides = side if sides is None else sides.unionByName(side)
+    return (sides.groupBy("check").agg(F.max("table_total").alias("table_total"), F.max("report_total").alias("report_total"))
+            .withColumn("agrees", F.col("table_total") == F.col("report_total")))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-import uuid
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from hexledger.operators.spatial import hex_index
+from hexledger.session import shared_folder
 from hexledger.sources import schemas
-from hexledger.sources.tables import current_applications, load_table
+from hexledger.sources.descriptions import TABLE_DESCRIPTIONS, column_description
+from hexledger.sources.tables import current_applications
 
 
 class KeyViolation(ValueError):
@@ -25,36 +28,35 @@ def check_key(df: DataFrame, key: str, table: str) -> None:
         raise KeyViolation(f"{table}.{key}: {row['nulls']} NULL and {row['repeats']} repeated values")
 
 
-def write_table(df: DataFrame, name: str, database: str | None = None, path: str | None = None) -> None:
-    """Replace a stored table's data and schema.
-
-    With ``path`` the table is written as Parquet files there; otherwise it is
-    saved in the catalog under ``database.name``.
-    """
-    writer = df.write.mode("overwrite").option("overwriteSchema", "true")
-    if path:
-        writer.parquet(path)
-    else:
-        writer.saveAsTable(f"{database}.{name}" if database else name)
+def open_schema(spark: SparkSession, database: str) -> str:
+    """The folder of the schema, which is created under the shared folder if missing."""
+    if not spark.catalog.databaseExists(database):
+        where = shared_folder(spark, f"warehouse/{database}-{uuid4().hex}.db")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{where}'")
+    return spark.catalog.getDatabase(database).locationUri
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str, database: str | None = None) -> str | None:
-    """Replace a catalog table that ``df`` may itself read from; return the previous version's name.
+def write_table(df: DataFrame, name: str, database: str) -> DataFrame:
+    """Replace a stored table, which ``df`` may itself read, and return the new one.
 
-    Spark cannot overwrite a Parquet table it is reading, so the result is
-    written to a staging table first and then swapped in by renames. The
-    previous table is kept under a ``__previous_<id>`` name for the owner to
-    inspect or drop.
+    The rows go to a new folder first; then one catalog change points the
+    table there. A stop before it leaves the old table whole, and readers of
+    the old rows can finish. The catalog keeps descriptions of the table and
+    its columns.
     """
-    full = f"{database}.{name}" if database else name
-    stage = f"{full}__stage_{uuid.uuid4().hex[:8]}"
-    df.write.mode("overwrite").saveAsTable(stage)
-    previous = None
+    spark = df.sparkSession
+    full, folder = f"{database}.{name}", f"{open_schema(spark, database)}/{name}-{uuid4().hex}"
+    df.write.parquet(folder)
     if spark.catalog.tableExists(full):
-        previous = f"{full}__previous_{uuid.uuid4().hex[:8]}"
-        spark.sql(f"ALTER TABLE {full} RENAME TO {previous}")
-    spark.sql(f"ALTER TABLE {stage} RENAME TO {full}")
-    return previous
+        if [(f.name, f.dataType) for f in spark.table(full).schema] == [(f.name, f.dataType) for f in df.schema]:
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
+            spark.catalog.refreshTable(full)
+            return spark.table(full)
+        spark.sql(f"DROP TABLE {full}")
+    described = StructType([StructField(f.name, f.dataType, True, {"comment": column_description(f.name)})
+                            for f in df.schema])
+    return spark.catalog.createTable(full, path=folder, source="parquet", schema=described,
+                                     description=TABLE_DESCRIPTIONS.get(name, f"Report {name}."))
 
 
 def ingest_applications(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

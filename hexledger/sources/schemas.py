@@ -51,7 +51,3 @@ KEYS = {
     "borrowers": "customer_id",
     "loans": "loan_id",
 }
-
-# The applications table as stored by the ingest job: current versions with grid cells.
-STORED_APPLICATIONS = StructType(APPLICATIONS.fields + [StructField("h3_res7", S, True),
-                                                        StructField("h3_res9", S, True)])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,77 +36,22 @@ def distinct_repayments(repayments: DataFrame) -> DataFrame:
     return repayments.dropDuplicates()
 
 
-def load_stored_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Scan a table written by the ingest jobs (a folder named after the table)."""
-    schema = schemas.STORED_APPLICATIONS if name == "applications" else schemas.RAW[name]
-    return spark.read.schema(schema).parquet(f"{location.rstrip('/')}/{name}")
-
-
-def _fingerprint(spark: SparkSession, path: str) -> str | None:
-    """Digest of a table's files (names, sizes, modification times); None if absent."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    files = fs.listFiles(p, True)
-    parts = []
-    while files.hasNext():
-        st = files.next()
-        parts.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
-
-
-def staged_current_applications(spark: SparkSession, location: str) -> DataFrame:
-    """Current applications, computed once per delivery and read back as a table.
-
-    The dedupe shuffle runs once; every report and every branch of a report
-    then scans the staged table, and lineage is cut there. The stage lives
-    under ``spark.checkpoint.dir`` keyed by a fingerprint of the input files,
-    so a new delivery gets a new stage. Each write goes to its own folder and
-    is used only once complete; nothing is overwritten or deleted.
-    """
-    from hexledger.session import shared_folder
-
-    path = f"{location.rstrip('/')}/applications.parquet"
-    digest = _fingerprint(spark, path)
-    if digest is None:
-        return current_applications(load_table(spark, location, "applications"))
-    root = shared_folder(spark, f"staged/applications-{digest}")
-    jvm = spark.sparkContext._jvm
-    rp = jvm.org.apache.hadoop.fs.Path(root)
-    fs = rp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = []
-    if fs.exists(rp):
-        done = [str(st.getPath()) for st in fs.listStatus(rp)
-                if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    if not done:
-        target = f"{root}/{uuid.uuid4().hex}"
-        current_applications(load_table(spark, location, "applications")).write.parquet(target)
-        done = [target]
-    return spark.read.schema(schemas.APPLICATIONS).parquet(sorted(done)[0])
-
-
 @dataclass
 class LendingBook:
-    """The six tables of one lending book, read lazily from a folder.
-
-    With ``stored=True`` the folder holds the tables as the ingest jobs store
-    them: applications already reduced to current versions with grid cells,
-    repayments without resends. Jobs then skip that work instead of
-    repeating it per report. With ``staged=True`` the current applications
-    are computed once per delivery and read back (see
-    ``staged_current_applications``).
+    """The six tables of one lending book, read lazily.
+
+    ``location`` is a folder of raw deliveries or, with ``stored=True``, the
+    schema that the ingest jobs wrote: applications there are already reduced
+    to current versions with grid cells, and repayments have no resends.
     """
 
     spark: SparkSession
     location: str
     stored: bool = False
-    staged: bool = False
 
     def raw(self, name: str) -> DataFrame:
         if self.stored:
-            return load_stored_table(self.spark, self.location, name)
+            return self.spark.table(f"{self.location}.{name}")
         return load_table(self.spark, self.location, name)
 
     @property
@@ -128,8 +71,6 @@ class LendingBook:
         """Current applications: one row per application id."""
         if self.stored:
             return self.raw("applications")
-        if self.staged:
-            return staged_current_applications(self.spark, self.location)
         return current_applications(self.raw("applications"))
 
     @property

@@ -1,11 +1,11 @@
 """Alerts when a device reaches five distinct customers.
 
-The streaming state store keeps, per (device, customer) pair, the pair's
-first application by (event_ts, application_id). Keying by the pair spreads
-even the busiest shared device over many tasks, and the state lives in the
-JVM. Each batch writes the pairs it touched. The alert for a device is its
-fifth-earliest customer, found with a top-5 per device that Spark trims
-before the shuffle, beside the device's final customer count.
+The streaming state store keeps the latest version of each application, so a
+revision that moves an application to another device or customer counts only
+there, and the busiest device is spread over many tasks. Each batch writes the
+versions it touched. The alert for a device is its fifth-earliest customer,
+found with a top-5 per device that Spark trims before the shuffle, beside the
+device's final customer count.
 """
 
 from __future__ import annotations
@@ -13,31 +13,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, with_trigger, write_batch
+from hexledger.streaming.feeds import (read_batches, run_to_end, table_stream, version_micros, with_trigger,
+                                      write_batch)
 
-_PAIR = "device_id string, customer_id string, first_ts timestamp_ntz, first_app string"
+_VERSION = "application_id string, ver long, device_id string, customer_id string, event_ts timestamp_ntz"
 
 
-def start_device_pairs(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
-    firsts = (stream.where(F.col("device_id").isNotNull())
-              .groupBy("device_id", "customer_id")
-              .agg(F.min(F.struct("event_ts", "application_id")).alias("first")))
+def start_device_versions(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
+    """Start the query; the latest device and customer of each application land in ``<folder>/versions``."""
+    latest = stream.groupBy("application_id").agg(
+        F.max(F.struct(version_micros().alias("ver"), "device_id", "customer_id", "event_ts")).alias("v"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("device_id", "customer_id", F.col("first.event_ts").alias("first_ts"),
-                                 F.col("first.application_id").alias("first_app")),
-                    f"{folder}/pairs", batch_id)
+        write_batch(batch.select("application_id", "v.*"), f"{folder}/versions", batch_id)
 
-    writer = (firsts.writeStream.outputMode("update").foreachBatch(sink)
+    writer = (latest.writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
     return with_trigger(writer, available_now).start()
 
 
 def device_alerts(spark: SparkSession, folder: str, min_customers: int = 5) -> DataFrame:
     """One row per device whose distinct customers reached ``min_customers``."""
-    pairs = (read_batches(spark, f"{folder}/pairs", _PAIR)
-             .groupBy("device_id", "customer_id")
-             .agg(F.min(F.struct("first_ts", "first_app")).alias("_first")))
+    current = (read_batches(spark, f"{folder}/versions", _VERSION).groupBy("application_id")
+               .agg(F.max(F.struct("ver", "device_id", "customer_id", "event_ts")).alias("v"))
+               .select("application_id", "v.*").where(F.col("device_id").isNotNull()))
+    pairs = (current.groupBy("device_id", "customer_id")
+             .agg(F.min(F.struct(F.col("event_ts").alias("first_ts"), F.col("application_id").alias("first_app")))
+                  .alias("_first")))
     counts = pairs.groupBy("device_id").agg(F.count(F.lit(1)).alias("customers_at_end"))
     w = Window.partitionBy("device_id").orderBy(F.col("_first.first_ts"), F.col("_first.first_app"))
     nth = (pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= min_customers)
@@ -49,6 +51,6 @@ def device_alerts(spark: SparkSession, folder: str, min_customers: int = 5) -> D
 
 def device_ring_alerts(spark: SparkSession, location: str, folder: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    run_to_end(start_device_pairs(table_stream(spark, location, "applications", max_files_per_trigger),
+    run_to_end(start_device_versions(table_stream(spark, location, "applications", max_files_per_trigger),
                                   folder, checkpoint))
     return device_alerts(spark, folder)

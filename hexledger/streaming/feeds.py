@@ -44,12 +44,21 @@ def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 # Layout version of the state and sink folders; a change of output or state
 # schema takes a new version so older checkpoints are never resumed by mistake.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 
 def job_folder(spark: SparkSession, job: str, location: str) -> str:
-    """Shared folder for one streaming job over one source location."""
-    digest = hashlib.sha1(location.encode()).hexdigest()[:12]
+    """Shared folder for one streaming job over one feed of applications.
+
+    A folder of files is one feed that grows. A single file that is delivered
+    again under its name is a new feed with a state of its own, because a
+    stream passes over names it has read.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/applications.parquet")
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    delivery = "" if status.isDirectory() else f"|{status.getModificationTime()}|{status.getLen()}"
+    digest = hashlib.sha1((location + delivery).encode()).hexdigest()[:12]
     return shared_folder(spark, f"{job}/layout{STATE_LAYOUT}/{digest}")
 
 

@@ -4,9 +4,10 @@ Ids below are made up for the tests.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from hexledger import jobs
-from hexledger.sources.ingest import KeyViolation, check_key, ingest_reference_tables
+from hexledger.sources.ingest import KeyViolation, check_key, ingest_applications, ingest_reference_tables, write_table
 
 
 def test_key_check_rejects_null_and_repeated_keys(spark):
@@ -25,15 +26,31 @@ def test_province_centres_must_be_valid_coordinates(spark):
         ingest_reference_tables(bad, products)
 
 
-def test_repayment_resends_are_dropped(spark, odd_dir):
-    rows = jobs.ingest_repayments(spark, odd_dir)
-    assert rows.count() == rows.select("repayment_id").distinct().count()
+def test_loads_store_their_tables_and_reports(spark, odd_dir):
+    reps = jobs.ingest_repayments(spark, odd_dir, "loads")
+    assert reps.count() == reps.select("repayment_id").distinct().count() == spark.table("loads.repayments").count()
+    apps = jobs.ingest_applications(spark, odd_dir, "loads")
+    assert apps.count() == apps.select("application_id").distinct().count()
+    assert {"h3_res7", "h3_res9"} <= set(spark.table("loads.applications").columns)
+    failed = jobs.validate_applications(spark, odd_dir, "loads")
+    assert failed.count() == spark.table("loads.applications_quarantine").count() > 0
 
 
-def test_applications_keep_one_current_version(spark, odd_dir):
-    apps = jobs.ingest_applications(spark, odd_dir)
-    assert apps.count() == apps.select("application_id").distinct().count()
-    assert {"h3_res7", "h3_res9"} <= set(apps.columns)
+def test_load_report_counts_resent_and_superseded_rows(spark, sample_dir):
+    feed = spark.read.parquet(f"{sample_dir}/applications.parquet").dropDuplicates(["application_id"]).limit(5)
+    feed = spark.createDataFrame(feed.collect(), feed.schema)
+    revised = feed.limit(2).withColumn("ingested_at", F.expr("ingested_at + INTERVAL 1 DAY"))
+    _, report = ingest_applications(feed.unionByName(feed.limit(3)).unionByName(revised))
+    assert report.first().asDict() == {"rows_read": 10, "resent": 3, "superseded": 2, "applications": 5}
+
+
+def test_a_table_can_be_replaced_from_itself(spark):
+    first = write_table(spark.range(5), "numbers", "replaced")
+    write_table(spark.table("replaced.numbers").where("id > 2"), "numbers", "replaced")
+    assert [r.id for r in spark.table("replaced.numbers").orderBy("id").collect()] == [3, 4]
+    write_table(spark.table("replaced.numbers").selectExpr("id", "id * 2 AS twice"), "numbers", "replaced")
+    assert spark.table("replaced.numbers").columns == ["id", "twice"]
+    assert first.columns == ["id"]
 
 
 def test_data_dictionary_covers_every_stored_column(spark, sample_dir):
@@ -43,5 +60,7 @@ def test_data_dictionary_covers_every_stored_column(spark, sample_dir):
     cols = {(r.table_name, r.column_name) for r in rows if r.column_name}
     assert ("applications", "h3_res7") in cols and len(cols) == 19 + 14 + 11 + 9 + 4 + 6
     assert all(r.description for r in rows)
+    comments = spark.sql("DESCRIBE lending_mart.loans").collect()
+    assert all(r.comment for r in comments)
     assert {r.data_type for r in rows if r.data_type} <= {"string", "bigint", "double", "date",
                                                           "timestamp_ntz", "boolean"}

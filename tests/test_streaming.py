@@ -76,3 +76,19 @@ def test_travel_alerts_match_batch_flags(spark, sample_dir, arrivals, tmp_path):
         "application_id", "customer_id", "prev_application_id", "event_ts", "implied_speed_kmh")
     assert want.count() > 0
     assert not same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()])
+
+
+def test_device_alerts_follow_revised_applications(spark, sample_dir, tmp_path):
+    """Made-up feed: five customers share a device until one application is revised to another device."""
+    row = LendingBook(spark, sample_dir).raw("applications").limit(1)
+    feed = (row.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(4))))
+            .withColumn("application_id", F.concat(F.lit("A"), "n")).withColumn("customer_id", F.concat(F.lit("C"), "n"))
+            .withColumn("device_id", F.lit("D1")).drop("n"))
+    revised = (feed.where("application_id = 'A4'").withColumn("device_id", F.lit("D2"))
+               .withColumn("ingested_at", F.expr("ingested_at + INTERVAL 1 DAY")))
+    where, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    feed.coalesce(1).write.parquet(where + "/applications.parquet")
+    alerts = devices.device_ring_alerts(spark, where, out, out + "/ck")
+    assert [(r.device_id, r.trigger_application_id) for r in alerts.collect()] == [("D1", "A4")]
+    revised.coalesce(1).write.mode("append").parquet(where + "/applications.parquet")
+    assert devices.device_ring_alerts(spark, where, out, out + "/ck").count() == 0

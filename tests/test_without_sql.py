@@ -150,3 +150,17 @@ def test_cell_fraud_trend_matches_brute_force(spark, mid_dir):
         m[1] += bool(r.is_fraud)
     want = {k: tuple(v) for k, v in per_month.items() if per_cell[k[0]] >= 10}
     assert got == want and len(got) > 0
+
+
+def test_signal_threshold_curve_matches_recounting(spark, sample_dir):
+    rows = jobs.fraud_signals(spark, sample_dir).collect()
+    names = {"home_distance": "home_distance_km", "travel_speed": "implied_speed_kmh",
+             "device_customers": "device_customer_count"}
+    frauds = sum(r.is_fraud for r in rows)
+    want = set()
+    for signal, column in names.items():
+        known = [(r[column], r.is_fraud) for r in rows if r[column] is not None]
+        for threshold in {int(v // 1) for v, _ in known}:
+            caught = [fraud for v, fraud in known if v >= threshold]
+            want.add((signal, threshold, len(caught), sum(caught), sum(caught) / len(caught), sum(caught) / frauds))
+    assert {tuple(r) for r in jobs.signal_threshold_curve(spark, sample_dir).collect()} == want
