@@ -66,7 +66,7 @@ def toxic_documents(spark: SparkSession, location: str) -> DataFrame:
     """A toxicity score for every document, learned from four of five labelled ones."""
     docs = _table(spark, location, "documents").select("doc_id", "text")
     labels = _table(spark, location, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.join(labels.where(_fold(5) != 0), "doc_id"))
+    model = toxicity.fit(docs, labels.where(_fold(5) != 0))
     return (toxicity.score_toxicity(docs, model)
             .select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hexledger.functions.shipping import ship_by_value
 from hexledger.llm.chars import pieces
 from hexledger.llm.words import words
+from hexledger.storage import stored
 
 #: Characters fall into this many classes: 0 blanks, 1-26 letters without
 #: accents, then other letters, and last signs and digits, which are passed over.
@@ -127,7 +128,7 @@ def _svm(x: np.ndarray, y: np.ndarray, cost: float) -> np.ndarray:
     return w
 
 
-def fit(docs: DataFrame, *, text: str = "text", toxic: str = "toxic", key: str = "doc_id", most_docs: int = 3000,
+def fit(docs: DataFrame, labels: DataFrame, *, text: str = "text", toxic: str = "toxic", key: str = "doc_id", most_docs: int = 3000,
         landmarks: int = 160, rounds: int = 5, seed: int = 3) -> ToxicityModel:
     """Learn from about ``most_docs`` labelled documents, half of them toxic where there are enough.
 
@@ -138,19 +139,24 @@ def fit(docs: DataFrame, *, text: str = "text", toxic: str = "toxic", key: str =
     kernel is approximated through landmark words (Nyström). Other documents
     of the sample turn a document's highest word score into a probability.
 
-    Rows without text or label teach nothing. Without both labels every
+    ``labels`` has the key and the label of documents; one labelled both ways
+    counts as toxic. The sample is drawn from the labels alone, so that only
+    its texts are moved. Rows without key, text or label teach nothing. Without both labels every
     document scores 0.
     """
-    known = docs.where(F.col(text).isNotNull() & F.col(toxic).isin(0, 1)).select(
-        F.col(key).alias("key"), F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"),
-        (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_003)) / 1_000_003).alias("draw"))
+    known = (labels.where(F.col(key).isNotNull() & F.col(toxic).isin(0, 1))
+             .groupBy(F.col(key).alias("key")).agg(F.max(F.col(toxic).cast("int")).alias("toxic"))
+             .withColumn("draw", F.pmod(F.xxhash64(F.lit(seed), F.col("key")), F.lit(1_000_003)) / 1_000_003))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     classes = _classes()
     model = ToxicityModel(classes, np.zeros(CLASSES**3, np.float32), offset=-20.0)
     if len(sizes) < 2:
         return model
     share = F.when(F.col("toxic") == 1, most_docs / 2 / sizes[1]).otherwise(most_docs / 2 / sizes[0])
-    sample = known.where(F.col("draw") < share).withColumn("fits", F.col("draw") < share * 0.7)
+    drawn = known.where(F.col("draw") < share).withColumn("fits", F.col("draw") < share * 0.7)
+    texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    # The drawn keys are at most about ``most_docs``, whatever the size of the corpus.
+    sample = stored(texts.join(F.broadcast(stored(drawn, "drawn-labels")), "key"), "labelled-sample")
     seen = sample.where("fits").select("key", "toxic", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
     seen = seen.where(F.length("word").between(3, OVERLAP))
     bad = seen.where("toxic = 1").select("key", "word").toPandas()

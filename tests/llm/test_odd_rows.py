@@ -87,7 +87,7 @@ def test_probabilities(docs):
 
 def test_toxicity(docs):
     labelled = docs.withColumn("toxic", F.when(F.col("doc_id") < 7, 0).when(F.col("doc_id") == 7, 1))
-    for r in _same_rows(toxicity.score_toxicity(docs, toxicity.fit(labelled)), docs, "score"):
+    for r in _same_rows(toxicity.score_toxicity(docs, toxicity.fit(labelled, labelled)), docs, "score"):
         assert 0 <= r["score"] <= 1
 
 

@@ -165,7 +165,8 @@ def test_gapped_insults(spark):
     syllables = ["ba", "re", "tol", "min", "su", "ka", "ven", "dor", "pli", "ost"]
     clean = [" ".join("".join(rng.choice(syllables, 3)) for _ in range(12)) for _ in range(400)]
     rows = [(i, t + " you dimwit" * (i % 2), i % 2) for i, t in enumerate(clean)]
-    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(labelled, labelled)
     tried = ["dimwit", "dim-wit", "d.i.m.w.i.t", "dimxwit", "Dimwít", "balance", "tolmin", ""]
     scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(tried)), "doc_id long, text string"), model)
     assert [r["score"] >= 0.5 for r in scored.orderBy("doc_id").collect()] == [True] * 5 + [False] * 3
