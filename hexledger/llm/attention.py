@@ -1,4 +1,8 @@
-"""A small causal self-attention model over subword ids, trained and run in numpy."""
+"""A small causal self-attention model over subword ids, run in numpy.
+
+Its gradient is a sum over windows of text, so parts of a corpus can be worked
+on apart and added up before each training step.
+"""
 
 from __future__ import annotations
 
@@ -10,25 +14,28 @@ from hexledger.functions.shipping import ship_by_value
 
 #: Tokens scored in each window, after as many that are context only.
 STRIDE = 16
-WIDTH, HIDDEN = 16, 24
-
-#: Output classes: the most frequent tokens alone, the others in groups.
-SINGLE, GROUPS = 40, 24
+WIDTH, HIDDEN = 16, 32
 
 #: Windows worked on at once.
-BATCH = 256
+BATCH = 512
 
-#: Hidden values stay within 0 to 6 and output weights within 0.5, so that no exponential overflows.
-HIGHEST, LARGEST = np.float32(6), np.float32(0.5)
+#: Hidden values stay within 0 and this.
+HIGHEST = np.float32(6)
 
 
 @dataclass
 class AttentionModel:
-    """``group`` has the output class of each token and ``log_share`` the token's log share of its class."""
+    """Weights for every subword seen in training.
+
+    A subword's probability is that of its class, times its own within the
+    class. This sums to one over single subwords without scoring all of them
+    for each token. Classes are runs of subwords of like frequency.
+    """
 
     weights: dict[str, np.ndarray]
-    group: np.ndarray
-    log_share: np.ndarray
+    row: np.ndarray  #: place of each vocabulary subword by falling frequency; those not seen share the last
+    cuts: np.ndarray  #: where each class begins, and the end of the last
+    unseen: float  #: probability left for all subwords that were not seen
 
     def log_probs(self, tokens: np.ndarray, part: np.ndarray, end: int) -> np.ndarray:
         """Natural log probability of each token after those before it in the same part.
@@ -36,19 +43,37 @@ class AttentionModel:
         Every part is laid out in windows of its own, so a text scores the
         same whatever is next to it.
         """
-        inputs, targets, first, place = windows(tokens, part, end)
+        seen = len(self.weights["out"])
+        rows = self.row[tokens]
+        out = np.full(len(tokens), np.log(self.unseen / max((self.row == seen).sum(), 1)))
+        if not seen:
+            return out
+        inputs, targets, first, place = windows(rows, part, self.row[end])
         # What a token contributes depends on its id alone, so it is looked up.
         table = _project(self.weights, self.weights["embed"])
-        group = self.group[targets].reshape(-1)
-        out = np.empty(targets.size, dtype=np.float32)
+        found = np.zeros(targets.size, dtype=np.float32)
+        scored = np.zeros(targets.size, dtype=bool)
+        scored[place] = rows < seen
         for at in range(0, len(inputs), BATCH):
-            some = inputs[at:at + BATCH]
+            some, span = inputs[at:at + BATCH], slice(at * STRIDE, (at + BATCH) * STRIDE)
             looked = {k: v.take(some if k in ("key", "value") else some[:, STRIDE:], 0) for k, v in table.items()}
-            scores = _forward(self.weights, looked, first[at:at + BATCH])["scores"].reshape(-1, SINGLE + GROUPS)
-            rows = slice(at * STRIDE, at * STRIDE + len(scores))
-            chosen = scores[np.arange(len(scores)), group[rows]]
-            out[rows] = chosen - np.log(np.exp(scores) @ np.ones(SINGLE + GROUPS, np.float32))
-        return out[place] + self.log_share[tokens]
+            hidden = _forward(self.weights, looked, first[at:at + BATCH])["hidden"].reshape(-1, HIDDEN)
+            found[span] = _outcomes(self.weights, self.cuts, hidden, targets[at:at + BATCH].ravel(), scored[span])[0]
+        return np.where(rows < seen, found[place] + np.log1p(-self.unseen), out)
+
+    def gradient(self, tokens: np.ndarray, part: np.ndarray, end: int) -> np.ndarray:
+        """Summed gradient of the tokens' negative log probabilities, for all weights in a row.
+
+        All tokens must have been counted when the model was made.
+        """
+        inputs, targets, first, place = windows(self.row[tokens], part, self.row[end])
+        scored = np.zeros(targets.size, dtype=bool)
+        scored[place] = True
+        total = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        for at in range(0, len(inputs), BATCH):
+            _add_gradient(total, self.weights, self.cuts, inputs[at:at + BATCH], first[at:at + BATCH],
+                          targets[at:at + BATCH].ravel(), scored[at * STRIDE:(at + BATCH) * STRIDE])
+        return np.concatenate([g.ravel() for g in total.values()])
 
 
 def windows(tokens: np.ndarray, part: np.ndarray, end: int):
@@ -89,91 +114,127 @@ def _forward(w: dict[str, np.ndarray], x: dict[str, np.ndarray], first: np.ndarr
     attend /= attend @ np.ones((2 * STRIDE, 1), np.float32)
     context = attend @ x["value"]
     hidden = np.clip(x["own"] + context @ w["mix"][WIDTH:] + w["mix_bias"], 0, HIGHEST)
-    return {"lag": lag, "attend": attend, "context": context, "hidden": hidden,
-            "scores": hidden @ w["out"] + w["out_bias"]}
+    return {"lag": lag, "attend": attend, "context": context, "hidden": hidden}
+
 
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores @ np.ones((scores.shape[1], 1), np.float32)
+    return scores
 
-def _gradient(w: dict[str, np.ndarray], inputs: np.ndarray, first: np.ndarray,
-              wanted: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean cross-entropy of the wanted classes and its gradient."""
+
+def _outcomes(w: dict[str, np.ndarray], cuts: np.ndarray, hidden: np.ndarray, targets: np.ndarray,
+              scored: np.ndarray, total: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log probabilities of the scored targets (0 for others).
+
+    With ``total``, also adds the gradient of the output weights to it and
+    returns that of the hidden values.
+    """
+    of = np.repeat(np.arange(len(cuts) - 1, dtype=np.int16), np.diff(cuts))
+    order = np.flatnonzero(scored)
+    order = order[np.argsort(of[targets[order]], kind="stable")]
+    target, h = targets[order], hidden[order]
+    group = of[target]
+    each = np.arange(len(order))
+    p = _softmax(h @ w["class"].T + w["class_bias"])
+    chosen = np.log(p[each, group] + np.float32(1e-30))
+    back = None
+    if total is not None:
+        p[each, group] -= 1
+        total["class"] += p.T @ h
+        total["class_bias"] += p.sum(0)
+        back = p @ w["class"]
+    edges = np.searchsorted(group, np.arange(len(cuts)))
+    for k in np.flatnonzero((np.diff(edges) > 0) & (np.diff(cuts) > 1)):
+        rows, own = slice(edges[k], edges[k + 1]), slice(cuts[k], cuts[k + 1])
+        p = _softmax(h[rows] @ w["out"][own].T + w["out_bias"][own])
+        at = (np.arange(len(p)), target[rows] - cuts[k])
+        chosen[rows] += np.log(p[at] + np.float32(1e-30))
+        if total is not None:
+            p[at] -= 1
+            total["out"][own] += p.T @ h[rows]
+            total["out_bias"][own] += p.sum(0)
+            back[rows] += p @ w["out"][own]
+    found = np.zeros(len(targets), np.float32)
+    found[order] = chosen
+    if total is None:
+        return found, None
+    to_hidden = np.zeros_like(hidden)
+    to_hidden[order] = back
+    return found, to_hidden
+
+
+def _add_gradient(total: dict[str, np.ndarray], w: dict[str, np.ndarray], cuts: np.ndarray, inputs: np.ndarray,
+                  first: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> None:
     embedded = w["embed"][inputs]
     x = _project(w, embedded) | {"late": embedded[:, STRIDE:]}
     x |= {"query": x["query"][:, STRIDE:], "own": x["own"][:, STRIDE:]}
     f = _forward(w, x, first)
     flat = lambda a: a.reshape(-1, a.shape[-1])
-    p = np.exp(f["scores"] - f["scores"].max(2, keepdims=True))
-    p /= p.sum(2, keepdims=True)
-    loss = -np.log(np.take_along_axis(p, wanted[..., None], 2) + 1e-12).mean()
-    np.put_along_axis(p, wanted[..., None], np.take_along_axis(p, wanted[..., None], 2) - 1, 2)
-    scores = p / wanted.size
-    g = {"out": flat(f["hidden"]).T @ flat(scores), "out_bias": flat(scores).sum(0)}
-    hidden = (scores @ w["out"].T) * ((f["hidden"] > 0) & (f["hidden"] < HIGHEST))
-    g |= {"mix": np.vstack([flat(x["late"]).T @ flat(hidden), flat(f["context"]).T @ flat(hidden)]),
-          "mix_bias": flat(hidden).sum(0)}
+    hidden = _outcomes(w, cuts, flat(f["hidden"]), targets, scored, total)[1].reshape(f["hidden"].shape)
+    hidden *= (f["hidden"] > 0) & (f["hidden"] < HIGHEST)
+    total["mix"][:WIDTH] += flat(x["late"]).T @ flat(hidden)
+    total["mix"][WIDTH:] += flat(f["context"]).T @ flat(hidden)
+    total["mix_bias"] += flat(hidden).sum(0)
     context = hidden @ w["mix"][WIDTH:].T
     value = f["attend"].transpose(0, 2, 1) @ context
-    attend = context @ x["value"].transpose(0, 2, 1)
-    match = f["attend"] * (attend - (attend * f["attend"]).sum(2, keepdims=True))
+    match = context @ x["value"].transpose(0, 2, 1)
+    match -= (context * f["context"]).sum(2, keepdims=True)
+    match *= f["attend"]
     query, key = match @ x["key"], match.transpose(0, 2, 1) @ x["query"]
-    g["lag"] = np.bincount(np.maximum(f["lag"], 0).ravel(), (match.sum(0) * (f["lag"] >= 0)).ravel(), 2 * STRIDE)
-    g |= {"key": flat(embedded).T @ flat(key), "value": flat(embedded).T @ flat(value),
-          "query": flat(x["late"]).T @ flat(query)}
+    total["lag"] += np.bincount(np.maximum(f["lag"], 0).ravel(), (match.sum(0) * (f["lag"] >= 0)).ravel(),
+                                2 * STRIDE).astype(np.float32)
+    total["key"] += flat(embedded).T @ flat(key)
+    total["value"] += flat(embedded).T @ flat(value)
+    total["query"] += flat(x["late"]).T @ flat(query)
     back = key @ w["key"].T + value @ w["value"].T
     back[:, STRIDE:] += hidden @ w["mix"][:WIDTH].T + query @ w["query"].T
-    g["embed"] = np.zeros_like(w["embed"])
-    np.add.at(g["embed"], inputs.ravel(), flat(back))
-    return float(loss), g
+    for column, values in enumerate(flat(back).T):
+        total["embed"][:, column] += np.bincount(inputs.ravel(), values, len(w["embed"])).astype(np.float32)
 
 
-def _classes(tokens: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """Group tokens by what precedes them; the most frequent ones stay alone."""
-    counts = np.bincount(tokens, minlength=vocabulary)
+def untrained(counts: np.ndarray, *, seed: int = 11) -> AttentionModel:
+    """A model that gives every subword its frequency, whatever is before it; ``counts`` covers the vocabulary."""
     order = np.argsort(-counts, kind="stable")
-    group = np.full(vocabulary, SINGLE + GROUPS - 1)
-    group[order[:SINGLE]] = np.arange(SINGLE)
-    others = order[SINGLE:][counts[order[SINGLE:]] > 0]
-    if len(others) > GROUPS:
-        row = np.full(vocabulary, -1)
-        row[others] = np.arange(len(others))
-        known = (row[tokens[1:]] >= 0) & (group[tokens[:-1]] < SINGLE)
-        context = np.zeros((len(others), SINGLE))
-        np.add.at(context, (row[tokens[1:][known]], group[tokens[:-1][known]]), 1)
-        context = np.sqrt((context + 0.1) / (context + 0.1).sum(1, keepdims=True))
-        centres = context[:GROUPS - 1]
-        for _ in range(10):
-            nearest = (context @ centres.T).argmax(1)
-            centres = np.stack([context[nearest == k].mean(0) if (nearest == k).any() else centres[k]
-                                for k in range(GROUPS - 1)])
-        group[others] = SINGLE + nearest
-    smooth = counts + 0.5
-    return group, np.log(smooth / np.bincount(group, smooth, SINGLE + GROUPS)[group]).astype(np.float32)
-
-
-def train(tokens: np.ndarray, part: np.ndarray, end: int, vocabulary: int, *, steps: int = 1500,
-          batch: int = 128, rate: float = 0.01, seed: int = 11) -> AttentionModel:
-    """Fit the model to token sequences by Adam steps over random windows."""
-    group, log_share = _classes(tokens, vocabulary)
+    seen = int((counts > 0).sum())
+    row = np.full(len(counts), seen, dtype=np.int32)
+    row[order[:seen]] = np.arange(seen)
+    n = counts[order[:seen]].astype(float)
+    # Classes have like shares of the text, so the frequent ones, met most often, are small.
+    place = np.floor((np.cumsum(n) - n) / max(n.sum(), 1) * np.ceil(np.sqrt(seen)))
+    cuts = np.append(np.flatnonzero(np.diff(place, prepend=-1)), seen)
     rng = np.random.default_rng(seed)
-    shapes = {"embed": (vocabulary, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "query": (WIDTH, WIDTH),
-              "lag": (2 * STRIDE,), "mix": (2 * WIDTH, HIDDEN), "mix_bias": (HIDDEN,),
-              "out": (HIDDEN, SINGLE + GROUPS), "out_bias": (SINGLE + GROUPS,)}
-    w = {name: (rng.standard_normal(shape) * (0.0 if len(shape) == 1 else shape[0] ** -0.5 if name != "embed" else 0.3))
-         .astype(np.float32) for name, shape in shapes.items()}
-    if len(tokens):
-        frequency = np.bincount(group[tokens], minlength=SINGLE + GROUPS) + 0.5
-        w["out_bias"] = np.log(frequency / frequency.sum()).astype(np.float32)
-        inputs, targets, first, _ = windows(tokens, part, end)
-        mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
-        for step in range(1, steps + 1):
-            some = rng.integers(0, len(inputs), batch)
-            _, gradient = _gradient(w, inputs[some], first[some], group[targets[some]])
-            speed = rate * min(1, 2 * (1 - step / (steps + 1)))
-            for k, g in gradient.items():
-                mean[k] = 0.9 * mean[k] + 0.1 * g.astype(np.float32)
-                square[k] = 0.99 * square[k] + 0.01 * g.astype(np.float32) ** 2
-                w[k] -= (speed * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-7)).astype(np.float32)
-            w["out"] = np.clip(w["out"], -LARGEST, LARGEST)
-    return AttentionModel(w, group, log_share)
+    random = lambda *shape: (rng.standard_normal(shape) * shape[0] ** -0.5).astype(np.float32)
+    share = np.add.reduceat(n, cuts[:-1]) if seen else n
+    weights = {"embed": (0.3 * rng.standard_normal((seen + 1, WIDTH))).astype(np.float32),
+               "key": random(WIDTH, WIDTH), "value": random(WIDTH, WIDTH), "query": random(WIDTH, WIDTH),
+               "lag": np.zeros(2 * STRIDE, np.float32), "mix": random(2 * WIDTH, HIDDEN),
+               "mix_bias": np.full(HIDDEN, 0.5, np.float32),
+               "class": np.zeros((len(share), HIDDEN), np.float32),
+               "class_bias": np.log(share / max(n.sum(), 1)).astype(np.float32),
+               "out": np.zeros((seen, HIDDEN), np.float32), "out_bias": np.log(n / max(n.sum(), 1)).astype(np.float32)}
+    return AttentionModel(weights, row, cuts, 1 / (1 + n.sum()))
+
+
+class Steps:
+    """Adam steps that change a model's weights by summed gradients; the rate rises, then falls to zero."""
+
+    def __init__(self, model: AttentionModel, steps: int, rate: float = 0.06):
+        self.weights, self.steps, self.rate, self.done = model.weights, steps, rate, 0
+        self.mean, self.square = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
+
+    def take(self, gradient: np.ndarray, tokens: int) -> None:
+        """Change the weights by the gradient summed over so many tokens."""
+        self.done += 1
+        speed = self.rate * min(1, self.done / 5, 2 * (1 - self.done / (self.steps + 1)))
+        parts = np.split(gradient / np.float32(tokens), np.cumsum([w.size for w in self.weights.values()])[:-1])
+        for (k, w), g in zip(self.weights.items(), parts, strict=True):
+            g = g.reshape(w.shape)
+            self.mean[k] = 0.9 * self.mean[k] + 0.1 * g
+            self.square[k] = 0.98 * self.square[k] + 0.02 * g**2
+            mean, square = self.mean[k] / (1 - 0.9**self.done), self.square[k] / (1 - 0.98**self.done)
+            w -= (speed * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
 
 
 ship_by_value(__name__)

@@ -3,26 +3,27 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexledger.functions.shipping import ship_by_value
-from hexledger.llm.attention import AttentionModel, train
+from hexledger.llm.attention import AttentionModel, Steps, untrained
 from hexledger.llm.wordhash import END, Words, word_blocks
 from hexledger.storage import stored
 
 #: At most this many frequent words are sent to all tasks (16 bytes each).
 FREQUENT = 1 << 18
 
-#: How much the model trusts the corpus frequency of a word; the rest goes to its subwords.
-TRUST = 0.9
+#: The weight of a word's corpus frequency in its probability; the rest is that of its subwords in context.
+TRUST = 0.1
 
 #: The log probability below which a word's subwords no longer count, far within a double's range.
 LEAST = -600.0
@@ -30,6 +31,12 @@ LEAST = -600.0
 #: Words whose subwords a task remembers.
 REMEMBERED = 1 << 18
 
+#: Subwords whose gradient is worked out at once.
+CHUNK = 1 << 18
+
+#: Sums of gradients that the driver adds up itself; more are first added in tasks.
+SUMS = 16
+
 
 @dataclass
 class WordCounts:
@@ -91,19 +98,88 @@ def default_tokenizer() -> str:
 
 
 def fit_attention(docs: DataFrame, tokenizer: bytes, *, text: str = "text", key: str = "doc_id",
-                  most_docs: int = 1000, seed: int = 7) -> AttentionModel:
-    """Train the subword model on about ``most_docs`` documents, drawn by a hash of ``key``."""
-    n = max(docs.count(), 1)
-    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1_000_003)) / 1_000_003
-    texts = docs.where(F.col(text).isNotNull() & (draw < most_docs / n)).select(text).toPandas()[text]
+                  steps: int = 100, seed: int = 7) -> AttentionModel:
+    """Train the subword model on all texts, dealt over ``steps`` steps by a hash of ``key``.
+
+    In each step, tasks sum the gradient over their own windows, and the driver
+    changes the weights by the total. Its work depends on the number of steps
+    and of distinct subwords, not on the size of the corpus.
+    """
+    spark = docs.sparkSession
     subwords = Subwords(tokenizer)
-    tokens, parts, before = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
-    for block in word_blocks(texts):
-        ids, count = subwords.encode(block)
-        tokens.append(ids)
-        parts.append(np.repeat(block.part, count) + before)
-        before += len(block.owner)
-    return train(np.concatenate(tokens), np.concatenate(parts), subwords.end, subwords.pieces.vocab_size())
+    dealt = docs.where(F.col(text).isNotNull()).select(
+        F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(steps)).cast("int").alias("step"),
+        F.col(text).alias("text"))
+    encoded = stored(dealt.mapInPandas(_encoder(tokenizer), "tokens array<int>, step int"), "subwords", by="step")
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(0, np.int64)
+        for batch in batches:
+            more = np.bincount(np.concatenate(batch["tokens"].to_numpy()), minlength=len(n))
+            more[:len(n)] += n
+            n = more
+        yield pd.DataFrame({"token": np.flatnonzero(n), "n": n[n > 0]})
+
+    counted = encoded.select("tokens").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    found = counted.toPandas()
+    counts = np.zeros(subwords.pieces.vocab_size(), np.int64)
+    counts[found["token"].to_numpy(np.int64)] = found["n"]
+    model = untrained(counts)
+    filled = sorted(r["step"] for r in encoded.select("step").distinct().collect())
+    adam = Steps(model, len(filled))
+    for step in filled:
+        shared = spark.sparkContext.broadcast(model)
+        part = encoded.where(F.col("step") == step).select("tokens")
+        sums = part.mapInPandas(_summed_gradient(shared, subwords.end), "n long, gradient binary")
+        if part.rdd.getNumPartitions() > SUMS:
+            sums = sums.repartition(SUMS).mapInPandas(_added, sums.schema)
+        total = next(_added([sums.toPandas()]))
+        adam.take(np.frombuffer(total["gradient"][0], np.float32), int(total["n"][0]))
+        shared.destroy()
+    return model
+
+
+def _encoder(tokenizer: bytes):
+    """Subword ids of each part of a text, with the text's step."""
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        subwords = Subwords(tokenizer)
+        for batch in batches:
+            step = batch["step"].to_numpy()
+            for block in word_blocks(batch["text"]):
+                ids, count = subwords.encode(block)
+                length = np.bincount(block.part, count, len(block.owner)).astype(np.int64)
+                yield pd.DataFrame({"tokens": np.split(ids, np.cumsum(length)[:-1]), "step": step[block.owner]})
+
+    return encode
+
+
+def _summed_gradient(shared: Broadcast, end: int):
+    """The gradient over all windows of a task, and how many subwords it covers."""
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, total, n = shared.value, np.float32(0), 0
+        for batch in batches:
+            length = batch["tokens"].map(len).to_numpy()
+            chunk = np.cumsum(length) // CHUNK
+            for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(chunk)) + 1):
+                tokens = np.concatenate(batch["tokens"].to_numpy()[rows])
+                total = total + model.gradient(tokens, np.repeat(rows, length[rows]), end)
+                n += len(tokens)
+        if n:
+            yield pd.DataFrame({"n": [n], "gradient": [total.tobytes()]})
+
+    return summed
+
+
+def _added(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total, n = np.float32(0), 0
+    for batch in batches:
+        for gradient in batch["gradient"]:
+            total = total + np.frombuffer(gradient, np.float32)
+        n += int(batch["n"].sum())
+    if n:
+        yield pd.DataFrame({"n": [n], "gradient": [total.tobytes()]})
 
 
 def score_texts(docs: DataFrame, counts: WordCounts, model: AttentionModel, tokenizer: bytes, *,

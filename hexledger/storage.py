@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from hexledger.session import shared_folder
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, *, by: str | None = None) -> DataFrame:
     """Write ``df`` as a table under ``spark.checkpoint.dir`` and return a reader of it.
 
     Later steps reuse the rows instead of recomputing them, a lost executor
     costs nothing already written, and the planner knows the table's true
     size: it broadcasts only what is small, and can split a large key in a
-    join. Each call writes a new folder.
+    join. Each call writes a new folder. Readers that select values of the
+    column ``by`` read only those rows.
     """
     path = shared_folder(df.sparkSession, f"tables/{name}-{uuid4().hex}")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -1,12 +1,11 @@
 """Every operator on rows with nulls, empty texts, copies and clashing columns, and on empty tables."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hexledger.llm import (attention, decontamination, embeddings, language_id, language_model, line_dedup, mixing,
-                           secrets, sharding, simhash, toxicity)
+from hexledger.llm import (decontamination, embeddings, language_id, language_model, line_dedup, mixing, secrets,
+                           sharding, simhash, toxicity)
 from hexledger.llm.words import word_count
 
 SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, "
@@ -78,7 +77,7 @@ def test_shards(docs):
 def test_probabilities(docs):
     tokenizer = open(language_model.default_tokenizer(), "rb").read()
     counts = language_model.count_words(docs)
-    model = attention.train(np.zeros(0, np.int32), np.zeros(0, np.int64), 2, 32000)
+    model = language_model.fit_attention(docs, tokenizer, steps=4)
     scored = language_model.score_texts(docs, counts, model, tokenizer).collect()
     assert len(scored) == docs.count()
     for r in scored:

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from hexledger.llm import decontamination, embeddings, line_dedup, mixing, queries, secrets, simhash, toxicity
+from hexledger.llm import decontamination, embeddings, language_model, line_dedup, mixing, queries, secrets, simhash, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -159,6 +159,25 @@ def test_base_probabilities(spark, sample_dir, texts):
         assert -math.inf < r["score"] < 0
 
 
+def test_word_order_reaches_the_score(spark):
+    """Made-up texts in which each of 300 words has one successor."""
+    rng = np.random.default_rng(5)
+    tokenizer = open(language_model.default_tokenizer(), "rb").read()
+    pieces = language_model.Subwords(tokenizer).pieces
+    whole = [w for w in (pieces.id_to_piece(i) for i in range(3000, 9000)) if w[1:].isascii() and w[1:].isalpha()
+             and w[0] == "\u2581" and w.islower() and len(pieces.encode(w[1:])) == 1]
+    words = [w[1:] for w in whole[:300]]
+    follow = lambda start, n: [words[(start + i) % 300] for i in range(n)]
+    docs = spark.createDataFrame([(i, " ".join(follow(int(rng.integers(300)), 60))) for i in range(3000)],
+                                 "doc_id long, text string")
+    model = language_model.fit_attention(docs, tokenizer)
+    tried = [(0, " ".join(follow(20, 100))), (1, " ".join(rng.permutation(follow(20, 100))))]
+    scored = language_model.score_texts(spark.createDataFrame(tried, docs.schema), language_model.count_words(docs),
+                                        model, tokenizer)
+    right, mixed = (r["score"] / 100 for r in scored.orderBy("doc_id").collect())
+    assert right > -0.5 and mixed < -2
+
+
 def test_gapped_insults(spark):
     """Invented sentences: an insult is found when signs or letters are inserted."""
     rng = np.random.default_rng(4)
