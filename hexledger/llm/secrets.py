@@ -27,20 +27,32 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
 
 #: Per character class: its characters, and the entropy in bits per character
 #: from which a window looks random. A window of 20 characters reaches 4.3.
+#: Of random windows of one-case letters with digits, of letters, and of both,
+#: at least 99 in 100 reach the limit of their class.
 CLASSES = (
     ("hex", re.compile(r"[0-9a-fA-F]{20,}"), 3.0),
+    ("lower", re.compile(r"[a-z0-9]{20,}"), 3.4),
+    ("upper", re.compile(r"[A-Z0-9]{20,}"), 3.4),
+    ("letters", re.compile(r"[A-Za-z]{20,}"), 3.58),
+    ("alphanumeric", re.compile(r"[A-Za-z0-9]{20,}"), 3.64),
     ("base64", re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.8),
 )
 WINDOW = 20
 
-#: Random-looking strings that are no secrets: words joined by signs, plain
-#: letters or plain digits, UUIDs, dotted names and paths of words.
+#: Random-looking strings that are no secrets: words in one case joined by
+#: signs, plain digits, UUIDs, dotted names and paths of words.
 ALLOWED = (
-    re.compile(r"[A-Za-z]+([-_./=+][A-Za-z]*)*"),
+    re.compile(r"([A-Z]?[a-z]+|[A-Z]+)([-_./=+]+([A-Z]?[a-z]+|[A-Z]+))*[-_./=+]*"),
     re.compile(r"[0-9]+([-_./=+][0-9]*)*"),
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
 )
 
+#: Words and numbers written together, as in camelCase, and how long they are
+#: on average at least, in letters alone and with digits. In random strings
+#: case and digits change more often.
+JOINED = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+LETTERS_EACH, MIXED_EACH = 3.5, 5
+
 SCHEMA = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
 
@@ -74,6 +86,15 @@ def random_runs(run: str, threshold: float, window: int = WINDOW) -> Iterator[tu
         yield start, end
 
 
+def _worded(span: str) -> bool:
+    """Whether a span consists of words, or of words and numbers without signs, of usual length."""
+    parts = JOINED.findall(span)
+    digits = any(part.isdigit() for part in parts)
+    if digits and not span.isalnum():
+        return False
+    return sum(map(len, parts)) >= (MIXED_EACH if digits else LETTERS_EACH) * len(parts)
+
+
 def _known(text: str, candidates: list[tuple[int, str]]) -> Iterator[tuple[int, int, int]]:
     for m in ASSIGN.finditer(text):
         if m.end(2) - m.start(2) >= SHORTEST["assign"]:
@@ -92,12 +113,13 @@ def _unknown(candidates: list[tuple[int, str]], covered: list[tuple[int, int, in
     for start, string in candidates:
         if any(allowed.fullmatch(string) for allowed in ALLOWED):
             continue
-        for _, pattern, threshold in CLASSES:
+        for kind, pattern, threshold in CLASSES:
             for run in pattern.finditer(string):
                 if any(allowed.fullmatch(run[0]) for allowed in ALLOWED):
                     continue
                 for a, b in random_runs(run[0], threshold):
-                    found.add((start + run.start() + a, start + run.start() + b))
+                    if kind == "hex" or not _worded(run[0][a:b]):
+                        found.add((start + run.start() + a, start + run.start() + b))
     end = -1
     for a, b in sorted(found, key=lambda span: (span[0], -span[1])):
         if b > end and not any(s <= a and b <= e for s, _, e in covered):
@@ -125,6 +147,7 @@ def find_secrets(docs: DataFrame, *, text: str = "text") -> DataFrame:
     every window of 20 characters whose Shannon entropy is high for its
     character class adds an ``entropy`` span, unless the string is of an
     allowed form (words, numbers, UUIDs) or a known span already covers it.
+    Letters of one case count as a word, whatever they spell.
 
     Adds ``n_assign``, ``n_access``, ``n_hex``; ``spans``, all spans as
     kind:start:end in code points with the end exclusive, by start and then

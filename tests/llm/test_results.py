@@ -89,6 +89,19 @@ def test_secrets():
     assert secrets.scan("abcdefghijklmnopqrstuvwxyz 123e4567-e89b-12d3-a456-426614174000")[4] == ""
 
 
+def test_random_keys_of_every_alphabet():
+    """Made-up keys, and names that only look like keys."""
+    rng = np.random.default_rng(6)
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for alphabet in (lower + digits, upper + digits, lower + upper, lower + upper + digits):
+        for length in (20, 32, 40):
+            keys = ["".join(rng.choice(list(alphabet), length)) for _ in range(500)]
+            assert sum("entropy:" in secrets.scan(f"see {key} there")[4] for key in keys) >= 0.95 * len(keys)
+    for name in ("getCustomerNameFromDatabase", "org.example.ReportBuilder.makeMonthlySummary",
+                 "Donaudampfschifffahrtsgesellschaft", "internationalization2024"):
+        assert secrets.scan(name)[4] == ""
+
+
 def test_entropy_windows_match_recounting():
     run = "aaaaaaaaaabcdefghij0123456789zzzzzzzzzzzzzzzzzzzzzzzzqwertyuiopasdfghjkl"
     covered = set()
