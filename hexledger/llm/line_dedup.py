@@ -1,15 +1,16 @@
-"""Removal of passages repeated across documents, by windows of three lines."""
+"""Removal of passages repeated across documents, by windows of three lines or of fewer long ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hexledger.llm.words import word_count
 from hexledger.storage import stored
 
 
 def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
-                             window: int = 3) -> DataFrame:
+                             window: int = 3, long: int = 50) -> DataFrame:
     """Remove lines covered by a window of consecutive lines seen earlier in the corpus.
 
     Every run of ``window`` lines with content is hashed; lines are compared
@@ -17,7 +18,10 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     first occurrence of a window, by key and then position, stays. Each later
     one covers its lines, and the union of covered lines is removed, so
     overlapping windows remove a long repeated passage once and whole. A
-    document with fewer lines than a window counts as one window.
+    document with fewer lines than a window counts as one window. Fewer
+    consecutive lines are a window too if they have at least ``long`` words
+    together, so a long paragraph is found whatever lines are around it.
+    Passages that begin or end within a line are not cut out of it.
 
     Replaces ``text`` by what is left (empty if all of it is repeated) and
     adds ``n_lines`` (lines of the original) and ``removed`` (ascending
@@ -28,18 +32,17 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     """
     lines = F.split(F.col(text), "\n")
     hashed = F.transform(lines, lambda line, i: F.struct(i.alias("line"), F.xxhash64(F.trim(line)).alias("h"),
-                                                         (F.length(F.trim(line)) > 0).alias("full")))
+                                                         (F.length(F.trim(line)) > 0).alias("full"),
+                                                         word_count(line).alias("words")))
     filled = F.filter(hashed, lambda x: x["full"])
-    shifted = [F.slice(F.col("filled"), i + 1, F.greatest(F.size("filled") - window + 1, F.lit(0)))
-               for i in range(window)]
-    windows = F.transform(F.arrays_zip(*[s.alias(f"w{i}") for i, s in enumerate(shifted)]),
-                          lambda z: _window([z[f"w{i}"] for i in range(window)]))
+    windows = _windows(window)
+    few = [_windows(size, long) for size in range(1, window)]
     short = F.array(F.struct(F.xxhash64(F.lit("short"), F.to_json(F.col("filled.h"))).alias("h"),
                              F.col("filled.line").alias("lines")))
     found = (docs.where(F.col(key).isNotNull())
              .select(F.col(key).alias("key"), filled.alias("filled"))
              .where(F.size("filled") > 0)
-             .select("key", F.inline(F.when(F.size("filled") < window, short).otherwise(windows))))
+             .select("key", F.inline(F.concat(F.when(F.size("filled") < window, short).otherwise(windows), *few))))
     found = stored(found, "line-windows")
 
     place = F.struct("key", "lines")
@@ -64,6 +67,16 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
             .select("row.*", "new.*"))
 
 
+def _windows(size: int, least: int = 0) -> Column:
+    """All runs of ``size`` consecutive lines with content that have ``least`` words together."""
+    shifted = [F.slice(F.col("filled"), i + 1, F.greatest(F.size("filled") - size + 1, F.lit(0))) for i in range(size)]
+    runs = F.arrays_zip(*[s.alias(f"w{i}") for i, s in enumerate(shifted)])
+    parts = lambda z: [z[f"w{i}"] for i in range(size)]
+    if least:
+        runs = F.filter(runs, lambda z: sum(p["words"] for p in parts(z)) >= least)
+    return F.transform(runs, lambda z: _window(parts(z)))
+
+
 def _window(parts: list[Column]) -> Column:
     return F.struct(F.xxhash64(*[p["h"] for p in parts]).alias("h"),
                     F.array(*[p["line"] for p in parts]).alias("lines"))

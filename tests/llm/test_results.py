@@ -237,12 +237,25 @@ def test_repeated_passages(spark, sample_dir, texts):
         lines = (texts[i]["text"] or "").split("\n") if texts[i]["text"] is not None else []
         full = [k for k, line in enumerate(lines) if line.strip(" ")]
         spans = [full[k:k + 3] for k in range(len(full) - 2)] if len(full) >= 3 else [full] * bool(full)
+        size = {k: len(WORD.findall(lines[k])) for k in full}
+        spans = [(len(full) < 3, span) for span in spans]
+        spans += [(False, full[k:k + n]) for n in (1, 2) for k in range(len(full) - n + 1)
+                  if sum(size[x] for x in full[k:k + n]) >= 50]
         covered = set()
-        for span in spans:
-            window = (len(full) < 3, *(lines[k].strip(" ") for k in span))
+        for short, span in spans:
+            window = (short, *(lines[k].strip(" ") for k in span))
             if seen.setdefault(window, (i, span)) != (i, span):
                 covered |= set(span)
         expected[i] = (sorted(covered), "\n".join(x for k, x in enumerate(lines) if k not in covered))
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     for r in line_dedup.remove_repeated_passages(docs).collect():
         assert (r["removed"], r["text"] or "") == expected[r["doc_id"]]
+
+
+def test_long_lines_between_different_ones(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    half = [" ".join(f"{c}{i}" for i in range(30)) for c in "ab"]
+    docs = [(1, f"one\n{long}\ntwo\n{half[0]}\n{half[1]}"), (2, f"three\n{long}\nfour"), (3, long),
+            (4, f"five\n{half[0]}\n{half[1]}\nsix"), (5, f"seven\n{half[0]}\neight")]
+    found = line_dedup.remove_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r["doc_id"]: r["removed"] for r in found.collect()} == {1: [], 2: [1], 3: [0], 4: [1, 2], 5: []}
