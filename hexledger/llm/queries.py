@@ -11,7 +11,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexledger.llm import decontamination, embeddings, language_id, language_model, line_dedup, mixing, secrets, sharding, simhash, toxicity
+from hexledger.llm import (decontamination, embeddings, exact_dedup, filter_audit, language_id, language_model, line_dedup, mixing,
+                           secrets, sharding, simhash, source_divergence, toxicity)
 from hexledger.llm.words import word_count
 
 
@@ -108,3 +109,21 @@ def passages_removed(spark: SparkSession, location: str) -> DataFrame:
     """Documents without the passages that an earlier document already holds."""
     docs = _table(spark, location, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_passages(docs)
+
+
+def filter_interactions(spark: SparkSession, location: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of the filters."""
+    counts = filter_audit.count_failures(_table(spark, location, "documents"), _table(spark, location, "labels"))
+    return filter_audit.filter_interactions(counts)
+
+
+def source_differences(spark: SparkSession, location: str) -> DataFrame:
+    """How far the words of each source are from its language and from the other sources."""
+    return source_divergence.source_divergence(_table(spark, location, "documents"))
+
+
+def exact_copies(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with the one that stays for its text, and a digest of the text."""
+    docs = _table(spark, location, "documents").select(
+        "doc_id", "text", F.sha2(exact_dedup.single_spaced(F.col("text")), 256).alias("text_sha256"))
+    return exact_dedup.mark_exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
