@@ -51,7 +51,7 @@ def test_long_texts_are_counted_in_blocks(monkeypatch):
     whole = source_divergence.term_counts(text)
     monkeypatch.setattr(source_divergence, "BLOCK", 7)
     assert source_divergence.term_counts(text) == whole
-    assert whole["under".encode()] == 100 and whole["Über".encode()] == 50 and whole["alles".encode()] == 50
+    assert whole["under".encode()] == 100 and whole["Über".encode()] == 100 and whole["alles".encode()] == 50
 
 
 def test_one_row_of_each_text_is_kept(spark):
