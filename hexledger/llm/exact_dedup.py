@@ -53,7 +53,8 @@ def mark_exact_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     groups = (rows.where(F.col("whole").isNotNull()).groupBy("whole")
               .agg(F.min("place").alias("first"), F.count("*").alias("size")).where(F.col("size") > 1))
     first = F.coalesce("first", "place")
-    return (rows.join(stored(groups, "copied-texts"), "whole", "left")
+    return (rows.where(F.col("whole").isNotNull()).join(stored(groups, "copied-texts"), "whole", "left")
+            .unionByName(rows.where(F.col("whole").isNull()), allowMissingColumns=True)
             .select("row.*", first["key"].alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
                     (first["n"] == F.col("place.n")).alias("kept")))
 
