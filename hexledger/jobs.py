@@ -12,8 +12,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexledger.operators import (dimensions, graph, hotspots, loans, metrics, model, profiles,
-                                 signals, spatial)
+from hexledger.operators import (areas, cube, delinquency, dimensions, graph, history, hotspots,
+                                 loans, metrics, model, profiles, signals, spatial)
 from hexledger.plans import audit, catalog, dashboard, reports
 from hexledger.sources import ingest
 from hexledger.session import shared_folder
@@ -622,3 +622,35 @@ def signal_threshold_curve(spark: SparkSession, location: str) -> DataFrame:
 def application_history(spark: SparkSession, location: str) -> DataFrame:
     """Every version of each application with its period of validity and what changed."""
     return profiles.application_history(_book(spark, location).raw("applications"))
+
+
+def delinquency_migration(spark: SparkSession, location: str) -> DataFrame:
+    """How loans move between days-past-due bands from one month end to the next."""
+    b = _book(spark, location)
+    return delinquency.delinquency_migration(b.loans, b.repayments)
+
+
+def time_to_default(spark: SparkSession, location: str) -> DataFrame:
+    """Share of loans not yet 90 days behind, by product and age."""
+    b = _book(spark, location)
+    return delinquency.time_to_default(b.loans, b.repayments)
+
+
+def point_in_time_fraud_features(spark: SparkSession, location: str) -> DataFrame:
+    """Fraud features of each application from what was known when it was submitted."""
+    return history.point_in_time_features(_book(spark, location).raw("applications"))
+
+
+def fraud_hotspot_areas(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
+    """Adjoining fraud hotspot cells joined into areas.
+
+    Table ``fraud_hotspot_cells`` keeps the area of every cell, for hexagon maps.
+    """
+    hot = stored(fraud_hotspots(spark, location), "hotspots")
+    cells = ingest.write_table(areas.joined_cells(hot), "fraud_hotspot_cells", database)
+    return areas.hotspot_areas(hot, cells)
+
+
+def lending_metrics_cube(spark: SparkSession, location: str) -> DataFrame:
+    """All fourteen lending measures for every combination of seven dimensions."""
+    return cube.lending_cube(stored(_metric_base(_book(spark, location)), "metric-base"))

@@ -6,7 +6,7 @@ import math
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     if hasattr(v, "item"):
@@ -15,7 +15,8 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    """Rows sort by rounded floats, so that noise doesn't change their order."""
+    return tuple((x is None, str(type(x)), 0 if x is None else round(x, 6) if isinstance(x, float) else x) for x in row)
 
 
 def same_rows(got, want, tol=1e-6):
