@@ -1,56 +1,87 @@
-"""Alerts when a device reaches five distinct customers.
-
-The streaming state store keeps the latest version of each application, so a
-revision that moves an application to another device or customer counts only
-there, and the busiest device is spread over many tasks. Each batch writes the
-versions it touched. The alert for a device is its fifth-earliest customer,
-found with a top-5 per device that Spark trims before the shuffle, beside the
-device's final customer count.
+"""Alerts when a device reaches five distinct customers, raised and withdrawn batch by batch.
+
+Three tables are kept current: the latest version of each application, the
+applications of each device, and the alerts that stand. A batch finds the
+applications it changes, the devices they leave and join, and works out the
+alerts of these devices alone. What differs from the standing alerts goes to
+``<folder>/changes``: a new or corrected alert, or one that is withdrawn
+because a revision moved an application to another device or customer.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
+
+from hexledger.streaming.buckets import BucketedTable
+from hexledger.streaming.feeds import run_to_end, table_stream, version_micros, with_trigger, write_batch
+
+USE = (StructType().add("application_id", StringType()).add("ver", LongType()).add("device_id", StringType())
+       .add("customer_id", StringType()).add("event_ts", TimestampNTZType()))
+ALERT = (StructType().add("device_id", StringType()).add("trigger_application_id", StringType())
+         .add("trigger_event_ts", TimestampNTZType()).add("customers_at_end", LongType()))
+
+
+def ring_alerts(uses: DataFrame, min_customers: int = 5) -> DataFrame:
+    """The application with which each device reached ``min_customers`` customers, and how many it has.
 
-from hexledger.streaming.feeds import (read_batches, run_to_end, table_stream, version_micros, with_trigger,
-                                      write_batch)
+    Spark trims the ranking to the first few customers per device before it
+    shuffles them, so a device shared by very many is no burden.
+    """
+    first = F.min(F.struct(F.col("event_ts").alias("ts"), F.col("application_id").alias("app"))).alias("first")
+    pairs = uses.groupBy("device_id", "customer_id").agg(first)
+    counts = pairs.groupBy("device_id").agg(F.count("*").alias("customers_at_end")).where(F.col("customers_at_end") >= min_customers)
+    rank = F.row_number().over(Window.partitionBy("device_id").orderBy("first.ts", "first.app"))
+    reached = pairs.withColumn("rank", rank).where(F.col("rank") <= min_customers).where(F.col("rank") == min_customers)
+    return reached.join(counts, "device_id").select(
+        "device_id", F.col("first.app").alias("trigger_application_id"), F.col("first.ts").alias("trigger_event_ts"), "customers_at_end")
 
-_VERSION = "application_id string, ver long, device_id string, customer_id string, event_ts timestamp_ntz"
 
+def _tables(spark: SparkSession, folder: str) -> tuple[BucketedTable, BucketedTable, BucketedTable]:
+    return (BucketedTable(spark, f"{folder}/applications", USE, "application_id"),
+            BucketedTable(spark, f"{folder}/devices", USE, "device_id"), BucketedTable(spark, f"{folder}/alerts", ALERT, "device_id"))
 
-def start_device_versions(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
-    """Start the query; the latest device and customer of each application land in ``<folder>/versions``."""
-    latest = stream.groupBy("application_id").agg(
-        F.max(F.struct(version_micros().alias("ver"), "device_id", "customer_id", "event_ts")).alias("v"))
 
+def _apply_batch(folder: str, min_customers: int):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("application_id", "v.*"), f"{folder}/versions", batch_id)
+        spark = batch.sparkSession
+        applications, devices, alerts = _tables(spark, folder)
 
-    writer = (latest.writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", checkpoint))
-    return with_trigger(writer, available_now).start()
+        latest = F.max_by(F.struct(version_micros().alias("ver"), "device_id", "customer_id", "event_ts"), "ingested_at")
+        arrived = batch.groupBy("application_id").agg(latest.alias("v")).select("application_id", "v.*")
+        buckets = applications.touched(batch.select("application_id"))
+        known = applications.read(before=batch_id, only=buckets)
+        was = known.select("application_id", F.col("ver").alias("_ver"), F.col("device_id").alias("left"))
+        write_batch(arrived.join(was, "application_id", "left").where(F.col("_ver").isNull() | (F.col("ver") > F.col("_ver"))),
+                    f"{folder}/moves", batch_id)
+        moves = spark.read.parquet(f"{folder}/moves/batch_id={batch_id}")
+        applications.replace(known.join(moves, "application_id", "left_anti").unionByName(moves.select(*USE.names)), buckets, batch_id)
+
+        met = moves.select("device_id").unionByName(moves.select(F.col("left").alias("device_id"))).dropna().distinct()
+        buckets = devices.touched(met)
+        uses = (devices.read(before=batch_id, only=buckets).join(moves, "application_id", "left_anti")
+                .unionByName(moves.where(F.col("device_id").isNotNull()).select(*USE.names)))
+        devices.replace(uses, buckets, batch_id)
 
+        standing = alerts.read(before=batch_id, only=buckets)
+        now = ring_alerts(devices.read(before=batch_id + 1, only=buckets).join(met, "device_id", "left_semi"), min_customers)
+        before = standing.join(met, "device_id", "left_semi")
+        write_batch(now.exceptAll(before).withColumn("withdrawn", F.lit(False))
+                    .unionByName(before.join(now, "device_id", "left_anti").withColumn("withdrawn", F.lit(True))),
+                    f"{folder}/changes", batch_id)
+        alerts.replace(standing.join(met, "device_id", "left_anti").unionByName(now), buckets, batch_id)
+    return sink
 
-def device_alerts(spark: SparkSession, folder: str, min_customers: int = 5) -> DataFrame:
-    """One row per device whose distinct customers reached ``min_customers``."""
-    current = (read_batches(spark, f"{folder}/versions", _VERSION).groupBy("application_id")
-               .agg(F.max(F.struct("ver", "device_id", "customer_id", "event_ts")).alias("v"))
-               .select("application_id", "v.*").where(F.col("device_id").isNotNull()))
-    pairs = (current.groupBy("device_id", "customer_id")
-             .agg(F.min(F.struct(F.col("event_ts").alias("first_ts"), F.col("application_id").alias("first_app")))
-                  .alias("_first")))
-    counts = pairs.groupBy("device_id").agg(F.count(F.lit(1)).alias("customers_at_end"))
-    w = Window.partitionBy("device_id").orderBy(F.col("_first.first_ts"), F.col("_first.first_app"))
-    nth = (pairs.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= min_customers)
-           .where(F.col("_rank") == min_customers))
-    return (nth.join(counts, "device_id")
-            .select("device_id", F.col("_first.first_app").alias("trigger_application_id"),
-                    F.col("_first.first_ts").alias("trigger_event_ts"), "customers_at_end"))
+
+def start_device_alerts(stream: DataFrame, folder: str, checkpoint: str, min_customers: int = 5, available_now: bool = True):
+    """Start the query; alerts and withdrawals of each batch land in ``<folder>/changes``."""
+    writer = stream.writeStream.foreachBatch(_apply_batch(folder, min_customers)).option("checkpointLocation", checkpoint)
+    return with_trigger(writer, available_now).start()
 
 
 def device_ring_alerts(spark: SparkSession, location: str, folder: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    run_to_end(start_device_versions(table_stream(spark, location, "applications", max_files_per_trigger),
-                                  folder, checkpoint))
-    return device_alerts(spark, folder)
+    """Drain the feed and return the alerts that stand."""
+    run_to_end(start_device_alerts(table_stream(spark, location, "applications", max_files_per_trigger), folder, checkpoint))
+    return _tables(spark, folder)[2].read()

@@ -11,7 +11,7 @@ from hexledger.session import shared_folder
 from hexledger.sources import schemas
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
+def is_folder(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -25,7 +25,7 @@ def table_stream(spark: SparkSession, location: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = f"{location.rstrip('/')}/{name}.parquet"
-    if _is_dir(spark, path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(location)
 
@@ -37,14 +37,24 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All batch outputs in a folder, with their ``batch_id``; empty when none were written."""
-    if not _is_dir(spark, folder):
+    if not is_folder(spark, folder):
         return spark.createDataFrame([], schema + ", batch_id int")
     return spark.read.parquet(folder)
 
 
+def batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    """Ids of the batches whose output in ``folder`` is complete."""
+    if not is_folder(spark, folder):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [int(found.getPath().getName().split("=")[1]) for found in files.listStatus(path(folder))
+            if files.exists(path(found.getPath(), "_SUCCESS"))]
+
+
 # Layout version of the state and sink folders; a change of output or state
 # schema takes a new version so older checkpoints are never resumed by mistake.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def job_folder(spark: SparkSession, job: str, location: str) -> str:

@@ -1,10 +1,10 @@
 """Keep the current applications table from the feed read as a stream.
 
-Each micro-batch is reduced to its latest version per application and
-stored under its batch id; the current table is the latest version per
-application over all batches. A version older than one already stored never
-wins, exact resends change nothing, and rows weeks late are still applied
-since nothing is dropped by a watermark.
+The target holds one row per application. Each micro-batch is reduced to its
+latest version per application, merged into the buckets of the target that
+hold these applications, and leaves all others as they are. A version older
+than the stored one never wins, exact resends change nothing, and rows weeks
+late are still applied since nothing is dropped by a watermark.
 """
 
 from __future__ import annotations
@@ -13,29 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hexledger.sources import schemas
 from hexledger.sources.tables import current_applications
-from hexledger.streaming.feeds import read_batches, run_to_end, table_stream, with_trigger, write_batch
+from hexledger.streaming.buckets import BucketedTable
+from hexledger.streaming.feeds import run_to_end, table_stream, with_trigger
 
-_SCHEMA = schemas.APPLICATIONS.simpleString()[len("struct<"):-1].replace(":", " ")
+
+def target_table(spark: SparkSession, target: str) -> BucketedTable:
+    return BucketedTable(spark, target, schemas.APPLICATIONS, "application_id")
 
 
 def start_upsert(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True):
     """Start the upsert query; returns the running ``StreamingQuery``."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(current_applications(batch), f"{target}/versions", batch_id)
+        table = target_table(batch.sparkSession, target)
+        touched = table.touched(batch.select("application_id"))
+        stored = table.read(before=batch_id, only=touched)
+        table.replace(current_applications(stored.unionByName(batch)), touched, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now).start()
 
 
-def current_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current applications: latest ``ingested_at`` per application over all batches."""
-    versions = read_batches(spark, f"{target}/versions", _SCHEMA).drop("batch_id")
-    return current_applications(versions).select(*schemas.APPLICATIONS.fieldNames())
-
-
 def upsert_applications(spark: SparkSession, location: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the feed at ``location`` into ``target`` and return the current table."""
     stream = table_stream(spark, location, "applications", max_files_per_trigger)
     run_to_end(start_upsert(stream, target, checkpoint))
-    return current_table(spark, target)
+    return target_table(spark, target).read()

@@ -43,6 +43,18 @@ def test_upsert_matches_current_versions(spark, sample_dir, arrivals, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_upsert_rewrites_only_touched_buckets(spark, arrivals, tmp_path):
+    """A single application that arrives again leaves all other buckets where they are."""
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    arrivals[0].coalesce(1).write.parquet(feed + "/applications.parquet")
+    before = upsert.upsert_applications(spark, feed, out, out + "/ck").count()
+    late = arrivals[0].limit(1).withColumn("ingested_at", F.expr("ingested_at + INTERVAL 1 DAY"))
+    late.coalesce(1).write.mode("append").parquet(feed + "/applications.parquet")
+    after = upsert.upsert_applications(spark, feed, out, out + "/ck")
+    assert after.count() == before
+    assert len(list((tmp_path / "out/rows/batch_id=1").glob("bucket=*"))) == 1
+
+
 def test_fraud_by_day_matches_batch(spark, sample_dir, arrivals, tmp_path):
     got = _drain(lambda loc, out, ck: daily.fraud_by_day(spark, loc, out, ck, 1), arrivals, tmp_path)
     apps = LendingBook(spark, sample_dir).applications
@@ -92,3 +104,5 @@ def test_device_alerts_follow_revised_applications(spark, sample_dir, tmp_path):
     assert [(r.device_id, r.trigger_application_id) for r in alerts.collect()] == [("D1", "A4")]
     revised.coalesce(1).write.mode("append").parquet(where + "/applications.parquet")
     assert devices.device_ring_alerts(spark, where, out, out + "/ck").count() == 0
+    changes = spark.read.parquet(out + "/changes").orderBy("batch_id").collect()
+    assert [(r.batch_id, r.device_id, r.withdrawn) for r in changes] == [(0, "D1", False), (1, "D1", True)]
