@@ -17,8 +17,9 @@ from hexledger.operators import (areas, cube, delinquency, dimensions, graph, hi
 from hexledger.plans import audit, catalog, dashboard, reports
 from hexledger.sources import ingest
 from hexledger.session import shared_folder
-from hexledger.storage import stored
+from hexledger.sources import schemas
 from hexledger.sources.tables import LendingBook
+from hexledger.storage import exists, stored
 from hexledger.streaming import daily, devices, feeds, travel, upsert
 
 
@@ -36,7 +37,7 @@ def _book(spark: SparkSession, location: str) -> LendingBook:
 def fraud_signals(spark: SparkSession, location: str) -> DataFrame:
     """Per application: origin province, home distance, travel leg, foreign IP, device ring."""
     b = _book(spark, location)
-    return signals.fraud_signals(b.applications, b.borrowers, b.provinces)
+    return _signals(b)
 
 
 def travel_legs(spark: SparkSession, location: str) -> DataFrame:
@@ -141,7 +142,7 @@ def map_fields(spark: SparkSession, location: str) -> DataFrame:
 # ------------------------------------------------------------- hotspots
 
 def _signals(b: LendingBook) -> DataFrame:
-    return signals.fraud_signals(b.applications, b.borrowers, b.provinces)
+    return signals.fraud_signals(b.applications, b.borrowers, b.provinces, device_counts=b.device_counts)
 
 
 def _apps_with_cells(b: LendingBook, resolutions=(7,)) -> DataFrame:
@@ -411,11 +412,15 @@ def row_count_audit(spark: SparkSession, location: str) -> DataFrame:
 def ingest_applications(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
     """Store current application versions with both grid cells.
 
-    Table ``applications_load_report`` counts the rows read, resent and superseded.
+    Table ``applications_load_report`` counts the rows read, resent and
+    superseded, and ``device_counts`` the applications and customers of each
+    device, which all reports on fraud signals read.
     """
     current, report = ingest.ingest_applications(_book(spark, location).raw("applications"))
     ingest.write_table(report, "applications_load_report", database)
-    return ingest.write_table(current, "applications", database)
+    table = ingest.write_table(current, "applications", database)
+    ingest.write_table(signals.device_ring_flag(table), "device_counts", database)
+    return table
 
 
 def ingest_repayments(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
@@ -460,6 +465,36 @@ def load_tables(spark: SparkSession, location: str, database: str = MART) -> Non
     validate_applications(spark, database, database)
 
 
+def load_delivery(spark: SparkSession, location: str, database: str = MART) -> None:
+    """Load a new delivery into an installed mart, with every published report brought up to date.
+
+    ``location`` holds the tables that have new rows. All tables and reports
+    are written before the catalog shows any of them, so a reader never waits
+    for a report to follow its tables, and a stop while they are written
+    changes nothing.
+    """
+    folders = {}
+
+    def put(name: str, df: DataFrame) -> DataFrame:
+        folders[name] = ingest.write_rows(df, name, database), df.schema
+        return spark.read.schema(df.schema).parquet(folders[name][0])
+
+    kept, delivery = _book(spark, database), LendingBook(spark, location)
+    b = LendingBook(spark, database, stored=True)
+    for name in schemas.RAW:
+        if exists(spark, f"{location.rstrip('/')}/{name}.parquet"):
+            b.newer[name] = put(name, ingest.merge_delivery(name, kept.raw(name), delivery.raw(name)))
+    b.newer["device_counts"] = put("device_counts", signals.device_ring_flag(b.applications))
+    put("dim_date", dimensions.dim_date_for(b.applications))
+    put("applications_quarantine", audit.validate_applications(b.applications, b.borrowers, b.products))
+    sig, base = put("fraud_signals", _signals(b)), put("metric_base", _metric_base(b))
+    for name, report in report_set(b, sig, base).items():
+        if name not in folders:
+            put(name, report)
+    for name, (folder, schema) in folders.items():
+        ingest.point_table(spark, name, database, folder, schema)
+
+
 def data_dictionary(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
     """Load the tables with their descriptions as catalog comments, and list these."""
     load_tables(spark, location, database)

@@ -36,29 +36,55 @@ def open_schema(spark: SparkSession, database: str) -> str:
     return spark.catalog.getDatabase(database).locationUri
 
 
-def write_table(df: DataFrame, name: str, database: str) -> DataFrame:
-    """Replace a stored table, which ``df`` may itself read, and return the new one.
+def write_rows(df: DataFrame, name: str, database: str) -> str:
+    """Write the rows of a table to a new folder of the schema and return it; readers see no change yet."""
+    folder = f"{open_schema(df.sparkSession, database)}/{name}-{uuid4().hex}"
+    df.write.parquet(folder)
+    return folder
+
 
-    The rows go to a new folder first; then one catalog change points the
-    table there. A stop before it leaves the old table whole, and readers of
-    the old rows can finish. The catalog keeps descriptions of the table and
-    its columns.
+def point_table(spark: SparkSession, name: str, database: str, folder: str, schema: StructType) -> DataFrame:
+    """Let a stored table, new or not, show the rows in ``folder``: one catalog change unless its columns differ.
+
+    The catalog keeps descriptions of the table and its columns.
     """
-    spark = df.sparkSession
-    full, folder = f"{database}.{name}", f"{open_schema(spark, database)}/{name}-{uuid4().hex}"
-    df.write.parquet(folder)
+    full = f"{database}.{name}"
     if spark.catalog.tableExists(full):
-        if [(f.name, f.dataType) for f in spark.table(full).schema] == [(f.name, f.dataType) for f in df.schema]:
+        if [(f.name, f.dataType) for f in spark.table(full).schema] == [(f.name, f.dataType) for f in schema]:
             spark.sql(f"ALTER TABLE {full} SET LOCATION '{folder}'")
             spark.catalog.refreshTable(full)
             return spark.table(full)
         spark.sql(f"DROP TABLE {full}")
     described = StructType([StructField(f.name, f.dataType, True, {"comment": column_description(f.name)})
-                            for f in df.schema])
+                            for f in schema])
     return spark.catalog.createTable(full, path=folder, source="parquet", schema=described,
                                      description=TABLE_DESCRIPTIONS.get(name, f"Report {name}."))
 
 
+def write_table(df: DataFrame, name: str, database: str) -> DataFrame:
+    """Replace a stored table, which ``df`` may itself read, and return the new one.
+
+    A stop before the catalog change leaves the old table whole, and readers
+    of the old rows can finish.
+    """
+    return point_table(df.sparkSession, name, database, write_rows(df, name, database), df.schema)
+
+
+def merge_delivery(name: str, kept: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Stored rows with a new delivery of the same table; loading a delivery twice changes nothing.
+
+    Later versions of an application replace earlier ones, and repayments are
+    added unless they are exact resends. In the other tables a delivered row
+    replaces the one with its key.
+    """
+    if name == "applications":
+        return current_applications(kept.unionByName(hex_index(current_applications(delivered))))
+    if name == "repayments":
+        return kept.unionByName(delivered).dropDuplicates()
+    key = schemas.KEYS[name]
+    return kept.join(delivered.select(key), key, "left_anti").select(*kept.columns).unionByName(ingest_keyed(delivered, name))
+
+
 def ingest_applications(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Current applications with grid cells, and a one-row load report.
 

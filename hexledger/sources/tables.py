@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,18 +38,22 @@ def distinct_repayments(repayments: DataFrame) -> DataFrame:
 
 @dataclass
 class LendingBook:
-    """The six tables of one lending book, read lazily.
+    """The tables of one lending book, read lazily.
 
     ``location`` is a folder of raw deliveries or, with ``stored=True``, the
     schema that the ingest jobs wrote: applications there are already reduced
     to current versions with grid cells, and repayments have no resends.
+    ``newer`` has tables that take the place of stored ones.
     """
 
     spark: SparkSession
     location: str
     stored: bool = False
+    newer: dict[str, DataFrame] = field(default_factory=dict)
 
     def raw(self, name: str) -> DataFrame:
+        if name in self.newer:
+            return self.newer[name]
         if self.stored:
             return self.spark.table(f"{self.location}.{name}")
         return load_table(self.spark, self.location, name)
@@ -83,3 +87,10 @@ class LendingBook:
         if self.stored:
             return self.raw("repayments")
         return distinct_repayments(self.raw("repayments"))
+
+    @property
+    def device_counts(self) -> DataFrame | None:
+        """Applications and customers per device, as counted when the applications were stored."""
+        if self.stored and ("device_counts" in self.newer or self.spark.catalog.tableExists(f"{self.location}.device_counts")):
+            return self.raw("device_counts")
+        return None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hexledger.session import shared_folder
 
@@ -23,6 +23,12 @@ def stored(df: DataFrame, name: str, *, by: str | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any storage that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def slice_count(df: DataFrame) -> int:
     """How many slices to cut an ordered group into: one per shuffle partition."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
