@@ -6,7 +6,7 @@ on apart and added up before each training step.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -14,7 +14,7 @@ from hexledger.functions.shipping import ship_by_value
 
 #: Tokens scored in each window, after as many that are context only.
 STRIDE = 16
-WIDTH, HIDDEN = 16, 32
+WIDTH, HIDDEN = 8, 16
 
 #: Windows worked on at once.
 BATCH = 512
@@ -36,6 +36,19 @@ class AttentionModel:
     row: np.ndarray  #: place of each vocabulary subword by falling frequency; those not seen share the last
     cuts: np.ndarray  #: where each class begins, and the end of the last
     unseen: float  #: probability left for all subwords that were not seen
+    word_ends: np.ndarray  #: log probability that a word goes on after each vocabulary subword, and that it ends
+
+    def all_weights(self) -> np.ndarray:
+        """All weights in a row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_weights(self, values: np.ndarray) -> None:
+        parts = np.split(values, np.cumsum([w.size for w in self.weights.values()])[:-1])
+        self.weights = {k: part.reshape(w.shape).copy() for (k, w), part in zip(self.weights.items(), parts, strict=True)}
+
+    def copy(self) -> AttentionModel:
+        """A model whose weights can be changed apart from these."""
+        return replace(self, weights={k: w.copy() for k, w in self.weights.items()})
 
     def log_probs(self, tokens: np.ndarray, part: np.ndarray, end: int) -> np.ndarray:
         """Natural log probability of each token after those before it in the same part.
@@ -194,8 +207,13 @@ def _add_gradient(total: dict[str, np.ndarray], w: dict[str, np.ndarray], cuts:
         total["embed"][:, column] += np.bincount(inputs.ravel(), values, len(w["embed"])).astype(np.float32)
 
 
-def untrained(counts: np.ndarray, *, seed: int = 11) -> AttentionModel:
-    """A model that gives every subword its frequency, whatever is before it; ``counts`` covers the vocabulary."""
+def untrained(within: np.ndarray, last: np.ndarray, *, seed: int = 11) -> AttentionModel:
+    """A model that gives every subword its frequency, whatever is before it.
+
+    ``within`` and ``last`` count each vocabulary subword before the end of a
+    word and at it.
+    """
+    counts = within + last
     order = np.argsort(-counts, kind="stable")
     seen = int((counts > 0).sum())
     row = np.full(len(counts), seen, dtype=np.int32)
@@ -214,27 +232,26 @@ def untrained(counts: np.ndarray, *, seed: int = 11) -> AttentionModel:
                "class": np.zeros((len(share), HIDDEN), np.float32),
                "class_bias": np.log(share / max(n.sum(), 1)).astype(np.float32),
                "out": np.zeros((seen, HIDDEN), np.float32), "out_bias": np.log(n / max(n.sum(), 1)).astype(np.float32)}
-    return AttentionModel(weights, row, cuts, 1 / (1 + n.sum()))
+    return AttentionModel(weights, row, cuts, 1 / (1 + n.sum()), np.log((np.stack([within, last]) + 0.5) / (counts + 1)))
 
 
 class Steps:
-    """Adam steps that change a model's weights by summed gradients; the rate rises, then falls to zero."""
+    """Adam steps that change a model's weights by summed gradients."""
 
-    def __init__(self, model: AttentionModel, steps: int, rate: float = 0.06):
-        self.weights, self.steps, self.rate, self.done = model.weights, steps, rate, 0
+    def __init__(self, model: AttentionModel, rate: float):
+        self.weights, self.rate, self.done = model.weights, np.float32(rate), 0
         self.mean, self.square = ({k: np.zeros_like(v) for k, v in model.weights.items()} for _ in range(2))
 
     def take(self, gradient: np.ndarray, tokens: int) -> None:
         """Change the weights by the gradient summed over so many tokens."""
         self.done += 1
-        speed = self.rate * min(1, self.done / 5, 2 * (1 - self.done / (self.steps + 1)))
         parts = np.split(gradient / np.float32(tokens), np.cumsum([w.size for w in self.weights.values()])[:-1])
+        late, slow = np.float32(1 / (1 - 0.9**self.done)), np.float32(1 / (1 - 0.98**self.done))
         for (k, w), g in zip(self.weights.items(), parts, strict=True):
             g = g.reshape(w.shape)
-            self.mean[k] = 0.9 * self.mean[k] + 0.1 * g
-            self.square[k] = 0.98 * self.square[k] + 0.02 * g**2
-            mean, square = self.mean[k] / (1 - 0.9**self.done), self.square[k] / (1 - 0.98**self.done)
-            w -= (speed * mean / (np.sqrt(square) + 1e-8)).astype(np.float32)
+            self.mean[k] += np.float32(0.1) * (g - self.mean[k])
+            self.square[k] += np.float32(0.02) * (g * g - self.square[k])
+            w -= self.rate * late * self.mean[k] / (np.sqrt(slow * self.square[k]) + np.float32(1e-8))
 
 
 ship_by_value(__name__)

@@ -31,10 +31,10 @@ LEAST = -600.0
 #: Words whose subwords a task remembers.
 REMEMBERED = 1 << 18
 
-#: Subwords whose gradient is worked out at once.
-CHUNK = 1 << 18
+#: Subwords in a task's first and in its largest training step; each is a tenth larger than the one before.
+STEP, LARGEST = 500, 1 << 14
 
-#: Sums of gradients that the driver adds up itself; more are first added in tasks.
+#: Trained weights that the driver adds up itself; more are first added in tasks.
 SUMS = 16
 
 
@@ -72,6 +72,12 @@ class Subwords:
         self.end = self.pieces.eos_id()
         self.known: dict[int, np.ndarray] = {}
 
+    def ends(self, count: np.ndarray) -> np.ndarray:
+        """Which subwords are the last of their word, given how many each word has."""
+        last = np.zeros(count.sum(), dtype=np.int32)
+        last[np.cumsum(count) - 1] = 1
+        return last
+
     def encode(self, block: Words) -> tuple[np.ndarray, np.ndarray]:
         """Subword ids of all words in order, and how many each word has."""
         unique, first, row = np.unique(block.hash, return_index=True, return_inverse=True)
@@ -98,19 +104,22 @@ def default_tokenizer() -> str:
 
 
 def fit_attention(docs: DataFrame, tokenizer: bytes, *, text: str = "text", key: str = "doc_id",
-                  steps: int = 100, seed: int = 7) -> AttentionModel:
-    """Train the subword model on all texts, dealt over ``steps`` steps by a hash of ``key``.
-
-    In each step, tasks sum the gradient over their own windows, and the driver
-    changes the weights by the total. Its work depends on the number of steps
-    and of distinct subwords, not on the size of the corpus.
+                  rounds: int = 4, rate: float = 0.03, seed: int = 7) -> AttentionModel:
+    """Train the subword model on all texts, dealt over ``rounds`` by a hash of ``key``.
+
+    In each round every task takes training steps of its own on its texts, from
+    the weights of the round before. The driver then averages the weights of
+    all tasks by the subwords they learned from ("local SGD", Stich, 2019). Its
+    work depends on the number of rounds and of distinct subwords, not on the
+    size of the corpus. Null texts are passed over, repeated rows count each
+    time, and without any text every subword is unseen.
     """
     spark = docs.sparkSession
     subwords = Subwords(tokenizer)
     dealt = docs.where(F.col(text).isNotNull()).select(
-        F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(steps)).cast("int").alias("step"),
+        F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(rounds)).cast("int").alias("round"),
         F.col(text).alias("text"))
-    encoded = stored(dealt.mapInPandas(_encoder(tokenizer), "tokens array<int>, step int"), "subwords", by="step")
+    encoded = stored(dealt.mapInPandas(_encoder(tokenizer), "tokens array<int>, round int"), "subwords", by="round")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = np.zeros(0, np.int64)
@@ -122,64 +131,68 @@ def fit_attention(docs: DataFrame, tokenizer: bytes, *, text: str = "text", key:
 
     counted = encoded.select("tokens").mapInPandas(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
     found = counted.toPandas()
-    counts = np.zeros(subwords.pieces.vocab_size(), np.int64)
+    counts = np.zeros(2 * subwords.pieces.vocab_size(), np.int64)
     counts[found["token"].to_numpy(np.int64)] = found["n"]
-    model = untrained(counts)
-    filled = sorted(r["step"] for r in encoded.select("step").distinct().collect())
-    adam = Steps(model, len(filled))
-    for step in filled:
+    model = untrained(*counts.reshape(-1, 2).T)
+    for number in range(rounds):
         shared = spark.sparkContext.broadcast(model)
-        part = encoded.where(F.col("step") == step).select("tokens")
-        sums = part.mapInPandas(_summed_gradient(shared, subwords.end), "n long, gradient binary")
+        part = encoded.where(F.col("round") == number).select("tokens")
+        slower = min(1, 2 * (1 - number / rounds))
+        trained = part.mapInPandas(_train(shared, subwords.end, rate * slower), "n long, weights binary")
         if part.rdd.getNumPartitions() > SUMS:
-            sums = sums.repartition(SUMS).mapInPandas(_added, sums.schema)
-        total = next(_added([sums.toPandas()]))
-        adam.take(np.frombuffer(total["gradient"][0], np.float32), int(total["n"][0]))
+            trained = trained.repartition(SUMS).mapInPandas(_added, trained.schema)
+        for total in _added([trained.toPandas()]):
+            model.set_weights(np.frombuffer(total["weights"][0], np.float32) / np.float32(total["n"][0]))
         shared.destroy()
     return model
 
 
 def _encoder(tokenizer: bytes):
-    """Subword ids of each part of a text, with the text's step."""
+    """Subwords of each part of a text, with the text's round: twice the id, plus one at the end of a word."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         subwords = Subwords(tokenizer)
         for batch in batches:
-            step = batch["step"].to_numpy()
+            dealt = batch["round"].to_numpy()
             for block in word_blocks(batch["text"]):
                 ids, count = subwords.encode(block)
                 length = np.bincount(block.part, count, len(block.owner)).astype(np.int64)
-                yield pd.DataFrame({"tokens": np.split(ids, np.cumsum(length)[:-1]), "step": step[block.owner]})
+                marked = 2 * ids + subwords.ends(count)
+                yield pd.DataFrame({"tokens": np.split(marked, np.cumsum(length)[:-1]), "round": dealt[block.owner]})
 
     return encode
 
 
-def _summed_gradient(shared: Broadcast, end: int):
-    """The gradient over all windows of a task, and how many subwords it covers."""
+def _train(shared: Broadcast, end: int, rate: float):
+    """Take steps on a task's texts; gives the weights times the number of subwords learned from."""
 
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, total, n = shared.value, np.float32(0), 0
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, n, size = shared.value.copy(), 0, float(STEP)
+        steps = Steps(model, rate)
         for batch in batches:
             length = batch["tokens"].map(len).to_numpy()
-            chunk = np.cumsum(length) // CHUNK
-            for rows in np.split(np.arange(len(batch)), np.flatnonzero(np.diff(chunk)) + 1):
-                tokens = np.concatenate(batch["tokens"].to_numpy()[rows])
-                total = total + model.gradient(tokens, np.repeat(rows, length[rows]), end)
-                n += len(tokens)
+            tokens = np.concatenate(batch["tokens"].to_numpy()) // 2
+            part = np.repeat(np.arange(len(batch)), length)
+            at = 0
+            while at < len(tokens):
+                span = slice(at, at + int(size))
+                steps.take(model.gradient(tokens[span], part[span], end), len(tokens[span]))
+                at, size = span.stop, min(size * 1.1, LARGEST)
+            n += len(tokens)
         if n:
-            yield pd.DataFrame({"n": [n], "gradient": [total.tobytes()]})
+            yield pd.DataFrame({"n": [n], "weights": [(model.all_weights() * np.float32(n)).tobytes()]})
 
-    return summed
+    return train
 
 
 def _added(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total, n = np.float32(0), 0
     for batch in batches:
-        for gradient in batch["gradient"]:
-            total = total + np.frombuffer(gradient, np.float32)
+        for weights in batch["weights"]:
+            total = total + np.frombuffer(weights, np.float32)
         n += int(batch["n"].sum())
     if n:
-        yield pd.DataFrame({"n": [n], "gradient": [total.tobytes()]})
+        yield pd.DataFrame({"n": [n], "weights": [total.tobytes()]})
 
 
 def score_texts(docs: DataFrame, counts: WordCounts, model: AttentionModel, tokenizer: bytes, *,
@@ -191,7 +204,7 @@ def score_texts(docs: DataFrame, counts: WordCounts, model: AttentionModel, toke
     of words. ``score`` is the model's: each word has its corpus frequency
     with weight ``TRUST`` and, with the rest, the probability of its subwords
     after those before them, from overlapping windows of causal
-    self-attention. Columns of those names are replaced. Null and empty texts
+    self-attention, and that the word ends with the last of them. Columns of those names are replaced. Null and empty texts
     consist of their end. Texts above a megabyte lose the context at each cut.
     The text itself is left out of the result.
 
@@ -221,6 +234,7 @@ def score_texts(docs: DataFrame, counts: WordCounts, model: AttentionModel, toke
             for block in word_blocks(texts):
                 ids, count = subwords.encode(block)
                 by_token = model.log_probs(ids, np.repeat(block.part, count), subwords.end)
+                by_token += model.word_ends[subwords.ends(count), ids]
                 own = np.add.reduceat(by_token, np.cumsum(count) - count, dtype=np.float64)
                 n = np.zeros(len(own))
                 if len(words):
