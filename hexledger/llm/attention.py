@@ -17,7 +17,7 @@ STRIDE = 16
 WIDTH, HIDDEN = 8, 16
 
 #: Windows worked on at once.
-BATCH = 512
+BATCH = 2048
 
 #: Hidden values stay within 0 and this.
 HIGHEST = np.float32(6)
@@ -130,11 +130,18 @@ def _forward(w: dict[str, np.ndarray], x: dict[str, np.ndarray], first: np.ndarr
     return {"lag": lag, "attend": attend, "context": context, "hidden": hidden}
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(1, keepdims=True)
+def _softmax(scores: np.ndarray, at: tuple[np.ndarray, np.ndarray], shares: bool) -> np.ndarray:
+    """Log share of the places ``at`` after softmax; with ``shares``, all shares take the place of the scores.
+
+    Scores stay within a range whose powers can be added up as they are.
+    """
+    np.clip(scores, -60, 60, out=scores)
+    chosen = scores[at]
     np.exp(scores, out=scores)
-    scores /= scores @ np.ones((scores.shape[1], 1), np.float32)
-    return scores
+    total = scores @ np.ones((scores.shape[1], 1), np.float32)
+    if shares:
+        scores /= total
+    return chosen - np.log(total[:, 0])
 
 
 def _outcomes(w: dict[str, np.ndarray], cuts: np.ndarray, hidden: np.ndarray, targets: np.ndarray,
@@ -150,8 +157,9 @@ def _outcomes(w: dict[str, np.ndarray], cuts: np.ndarray, hidden: np.ndarray, ta
     target, h = targets[order], hidden[order]
     group = of[target]
     each = np.arange(len(order))
-    p = _softmax(h @ w["class"].T + w["class_bias"])
-    chosen = np.log(p[each, group] + np.float32(1e-30))
+    p = h @ w["class"].T
+    p += w["class_bias"]
+    chosen = _softmax(p, (each, group), total is not None)
     back = None
     if total is not None:
         p[each, group] -= 1
@@ -161,9 +169,10 @@ def _outcomes(w: dict[str, np.ndarray], cuts: np.ndarray, hidden: np.ndarray, ta
     edges = np.searchsorted(group, np.arange(len(cuts)))
     for k in np.flatnonzero((np.diff(edges) > 0) & (np.diff(cuts) > 1)):
         rows, own = slice(edges[k], edges[k + 1]), slice(cuts[k], cuts[k + 1])
-        p = _softmax(h[rows] @ w["out"][own].T + w["out_bias"][own])
-        at = (np.arange(len(p)), target[rows] - cuts[k])
-        chosen[rows] += np.log(p[at] + np.float32(1e-30))
+        p = h[rows] @ w["out"][own].T
+        p += w["out_bias"][own]
+        at = (each[:len(p)], target[rows] - cuts[k])
+        chosen[rows] += _softmax(p, at, total is not None)
         if total is not None:
             p[at] -= 1
             total["out"][own] += p.T @ h[rows]

@@ -32,7 +32,7 @@ LEAST = -600.0
 REMEMBERED = 1 << 18
 
 #: Subwords in a task's first and in its largest training step; each is a tenth larger than the one before.
-STEP, LARGEST = 500, 1 << 14
+STEP, LARGEST = 500, 1 << 15
 
 #: Trained weights that the driver adds up itself; more are first added in tasks.
 SUMS = 16
@@ -104,7 +104,7 @@ def default_tokenizer() -> str:
 
 
 def fit_attention(docs: DataFrame, tokenizer: bytes, *, text: str = "text", key: str = "doc_id",
-                  rounds: int = 4, rate: float = 0.03, seed: int = 7) -> AttentionModel:
+                  rounds: int = 4, rate: float = 0.05, seed: int = 7) -> AttentionModel:
     """Train the subword model on all texts, dealt over ``rounds`` by a hash of ``key``.
 
     In each round every task takes training steps of its own on its texts, from
