@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexledger.operators import (areas, cube, delinquency, dimensions, graph, history, hotspots,
-                                 loans, metrics, model, profiles, signals, spatial)
-from hexledger.plans import audit, catalog, dashboard, reports
+                                 loans, metrics, model, periods, profiles, proximity, risk, signals, spatial)
+from hexledger.plans import audit, catalog, dashboard, export, reports
 from hexledger.sources import ingest
 from hexledger.session import shared_folder
 from hexledger.sources import schemas
 from hexledger.sources.tables import LendingBook
 from hexledger.storage import exists, stored
-from hexledger.streaming import daily, devices, feeds, travel, upsert
+from hexledger.streaming import bursts, daily, devices, feeds, travel, upsert
 
 
 #: Schema that holds the stored tables and published reports unless a job is given another.
@@ -689,3 +689,48 @@ def fraud_hotspot_areas(spark: SparkSession, location: str, database: str = MART
 def lending_metrics_cube(spark: SparkSession, location: str) -> DataFrame:
     """All fourteen lending measures for every combination of seven dimensions."""
     return cube.lending_cube(stored(_metric_base(_book(spark, location)), "metric-base"))
+
+
+def distinct_customers_any_period(spark: SparkSession, location: str, database: str = MART) -> DataFrame:
+    """Different customers per cell and year, quarter or month.
+
+    Table ``cell_day_customers`` keeps the daily summaries; ``periods.combined``
+    answers any other span of days or set of cells from them.
+    """
+    days = ingest.write_table(periods.daily_customers(_apps_with_cells(_book(spark, location))), "cell_day_customers", database)
+    return periods.customers_by_period(days)
+
+
+def device_application_bursts(spark: SparkSession, location: str) -> DataFrame:
+    """Runs of applications from one device within 30 minutes of each other, kept from the stream."""
+    folder = feeds.job_folder(spark, "device_application_bursts", location)
+    return bursts.device_application_bursts(spark, location, folder, folder + "/checkpoint")
+
+
+def co_located_applicants(spark: SparkSession, location: str) -> DataFrame:
+    """Applications with others nearby, by different customers within 200 m and a day."""
+    return proximity.co_located(_book(spark, location).applications)
+
+
+def fraud_risk_spread(spark: SparkSession, location: str) -> DataFrame:
+    """Risk of every customer and device from known fraud, spread through shared devices."""
+    return risk.fraud_risk_spread(_book(spark, location).applications)
+
+
+def fraud_signal_rules(spark: SparkSession, location: str) -> DataFrame:
+    """Frequent combinations of signals and traits, with their support, confidence and lift for fraud."""
+    return risk.fraud_signal_rules(_signals(_book(spark, location)))
+
+
+def collections_worklist(spark: SparkSession, location: str) -> DataFrame:
+    """One row per customer with overdue installments, for the collections team."""
+    b = _book(spark, location)
+    return delinquency.collections_worklist(b.loans, b.repayments, b.borrowers)
+
+
+def export_bi_reports(spark: SparkSession, location: str, folder: str | None = None) -> DataFrame:
+    """Write the ten BI reports as files outside the mart, by default under the shared folder, and check them."""
+    b = _book(spark, location)
+    made = report_set(b, stored(_signals(b), "exported-signals"), stored(_metric_base(b), "exported-base"))
+    return export.export_reports({name: report for name, report in made.items() if name.startswith("ls_")},
+                                 folder or shared_folder(spark, "bi_exports"))

@@ -76,3 +76,16 @@ def time_to_default(loans: DataFrame, repayments: DataFrame, as_of: str = SNAPSH
     return (ages.withColumn("at_risk", F.sum("loans").over(older))
             .withColumn("share_not_defaulted", F.product((F.col("at_risk") - F.col("defaults")) / F.col("at_risk")).over(by_age))
             .where(F.col("defaults") > 0).select("product_id", "age_days", "at_risk", "defaults", "share_not_defaulted"))
+
+
+def collections_worklist(loans: DataFrame, repayments: DataFrame, borrowers: DataFrame, as_of: str = SNAPSHOT_DATE) -> DataFrame:
+    """Per customer with overdue installments: what is owed, on how many loans and since when."""
+    end = F.lit(as_of).cast("date")
+    late = (repayments.where((F.col("due_date") < end) & (F.col("amount_paid") < F.col("installment_amount"))).groupBy("loan_id")
+            .agg(F.count("*").alias("n"), F.sum(F.col("installment_amount") - F.col("amount_paid")).alias("owed"), F.min("due_date").alias("since")))
+    return (loans.where(F.col("status") != "paid_off").join(late, "loan_id").groupBy("customer_id")
+            .agg(F.count("*").alias("overdue_loans"), F.sum("n").alias("overdue_installments"), F.sum("owed").alias("overdue_idr"),
+                 F.min("since").alias("oldest_due_date"))
+            .join(borrowers.select("customer_id", "full_name", "province", "city"), "customer_id", "left")
+            .select("customer_id", "full_name", "province", "city", "overdue_loans", "overdue_installments", "overdue_idr", "oldest_due_date",
+                    F.datediff(end, "oldest_due_date").cast("long").alias("days_overdue")))

@@ -1,12 +1,4 @@
-"""Alerts when a device reaches five distinct customers, raised and withdrawn batch by batch.
-
-Three tables are kept current: the latest version of each application, the
-applications of each device, and the alerts that stand. A batch finds the
-applications it changes, the devices they leave and join, and works out the
-alerts of these devices alone. What differs from the standing alerts goes to
-``<folder>/changes``: a new or corrected alert, or one that is withdrawn
-because a revision moved an application to another device or customer.
-"""
+"""Alerts when a device reaches five distinct customers, raised and withdrawn batch by batch."""
 
 from __future__ import annotations
 
@@ -14,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
-from hexledger.streaming.buckets import BucketedTable
-from hexledger.streaming.feeds import run_to_end, table_stream, version_micros, with_trigger, write_batch
+from hexledger.streaming.device_state import DeviceFindings
+from hexledger.streaming.feeds import run_to_end, table_stream
 
-USE = (StructType().add("application_id", StringType()).add("ver", LongType()).add("device_id", StringType())
-       .add("customer_id", StringType()).add("event_ts", TimestampNTZType()))
 ALERT = (StructType().add("device_id", StringType()).add("trigger_application_id", StringType())
          .add("trigger_event_ts", TimestampNTZType()).add("customers_at_end", LongType()))
 
@@ -38,50 +28,9 @@ def ring_alerts(uses: DataFrame, min_customers: int = 5) -> DataFrame:
         "device_id", F.col("first.app").alias("trigger_application_id"), F.col("first.ts").alias("trigger_event_ts"), "customers_at_end")
 
 
-def _tables(spark: SparkSession, folder: str) -> tuple[BucketedTable, BucketedTable, BucketedTable]:
-    return (BucketedTable(spark, f"{folder}/applications", USE, "application_id"),
-            BucketedTable(spark, f"{folder}/devices", USE, "device_id"), BucketedTable(spark, f"{folder}/alerts", ALERT, "device_id"))
-
-
-def _apply_batch(folder: str, min_customers: int):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        applications, devices, alerts = _tables(spark, folder)
-
-        latest = F.max_by(F.struct(version_micros().alias("ver"), "device_id", "customer_id", "event_ts"), "ingested_at")
-        arrived = batch.groupBy("application_id").agg(latest.alias("v")).select("application_id", "v.*")
-        buckets = applications.touched(batch.select("application_id"))
-        known = applications.read(before=batch_id, only=buckets)
-        was = known.select("application_id", F.col("ver").alias("_ver"), F.col("device_id").alias("left"))
-        write_batch(arrived.join(was, "application_id", "left").where(F.col("_ver").isNull() | (F.col("ver") > F.col("_ver"))),
-                    f"{folder}/moves", batch_id)
-        moves = spark.read.parquet(f"{folder}/moves/batch_id={batch_id}")
-        applications.replace(known.join(moves, "application_id", "left_anti").unionByName(moves.select(*USE.names)), buckets, batch_id)
-
-        met = moves.select("device_id").unionByName(moves.select(F.col("left").alias("device_id"))).dropna().distinct()
-        buckets = devices.touched(met)
-        uses = (devices.read(before=batch_id, only=buckets).join(moves, "application_id", "left_anti")
-                .unionByName(moves.where(F.col("device_id").isNotNull()).select(*USE.names)))
-        devices.replace(uses, buckets, batch_id)
-
-        standing = alerts.read(before=batch_id, only=buckets)
-        now = ring_alerts(devices.read(before=batch_id + 1, only=buckets).join(met, "device_id", "left_semi"), min_customers)
-        before = standing.join(met, "device_id", "left_semi")
-        write_batch(now.exceptAll(before).withColumn("withdrawn", F.lit(False))
-                    .unionByName(before.join(now, "device_id", "left_anti").withColumn("withdrawn", F.lit(True))),
-                    f"{folder}/changes", batch_id)
-        alerts.replace(standing.join(met, "device_id", "left_anti").unionByName(now), buckets, batch_id)
-    return sink
-
-
-def start_device_alerts(stream: DataFrame, folder: str, checkpoint: str, min_customers: int = 5, available_now: bool = True):
-    """Start the query; alerts and withdrawals of each batch land in ``<folder>/changes``."""
-    writer = stream.writeStream.foreachBatch(_apply_batch(folder, min_customers)).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, available_now).start()
-
-
 def device_ring_alerts(spark: SparkSession, location: str, folder: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the feed and return the alerts that stand."""
-    run_to_end(start_device_alerts(table_stream(spark, location, "applications", max_files_per_trigger), folder, checkpoint))
-    return _tables(spark, folder)[2].read()
+    alerts = DeviceFindings(spark, folder, ALERT, ["device_id"], ring_alerts)
+    run_to_end(alerts.start(table_stream(spark, location, "applications", max_files_per_trigger), checkpoint))
+    return alerts.standing.read()

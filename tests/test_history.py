@@ -6,9 +6,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from hexledger import jobs
-from hexledger.operators import history, spatial
+from hexledger.operators import history, periods, spatial
 from hexledger.sources import schemas
-from hexledger.sources.tables import load_table
+from hexledger.sources.tables import LendingBook, load_table
 from tests.compare import same_rows
 
 
@@ -76,3 +76,25 @@ def test_hotspot_areas_match_brute_force(spark, odd_dir):
     stored = spark.table("areas_test.fraud_hotspot_cells").groupBy("area_id").agg(F.collect_set("h3_res7").alias("cells")).collect()
     assert {r.area_id: set(r.cells) for r in stored} == areas
     spark.sql("DROP DATABASE areas_test CASCADE")
+
+
+def test_customers_of_any_period(spark, odd_dir):
+    """Estimates from the daily summaries, also for a span and cells that no report has, against exact counts."""
+    found = jobs.distinct_customers_any_period(spark, odd_dir, "periods_test").collect()
+    apps = spatial.hex_index(LendingBook(spark, odd_dir).applications, resolutions=(7,)).where("h3_res7 IS NOT NULL")
+    rows = apps.select("h3_res7", "application_date", "customer_id").collect()
+    exact = defaultdict(list)
+    for r in rows:
+        d = r.application_date
+        for period in (f"{d.year}", f"{d.year}-Q{(d.month + 2) // 3}", f"{d:%Y-%m}"):
+            exact[r.h3_res7, period].append(r.customer_id)
+            exact[None, period].append(r.customer_id)
+    assert {(r.h3_res7, r.period): r.applications for r in found} == {k: len(v) for k, v in exact.items()}
+    for r in found:
+        true = len(set(exact[r.h3_res7, r.period]))
+        assert abs(r.approx_customers - true) <= max(1, 0.05 * true) and r.approx_customers <= r.applications
+    span = (F.col("application_date").between("2024-11-17", "2025-02-03")) & (F.hash("h3_res7") % 2 == 0)
+    some = periods.combined(spark.table("periods_test.cell_day_customers").where(span)).select(periods.estimated_customers()).first()[0]
+    true = apps.where(span).select("customer_id").distinct().count()
+    assert abs(some - true) <= 0.05 * true
+    spark.sql("DROP DATABASE periods_test CASCADE")

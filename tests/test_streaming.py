@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hexledger.operators import signals
 from hexledger.sources.tables import LendingBook, current_applications
-from hexledger.streaming import daily, devices, travel, upsert
+from hexledger.streaming import bursts, daily, devices, travel, upsert
 from tests.compare import same_rows
 
 PARTS = 6
@@ -106,3 +106,31 @@ def test_device_alerts_follow_revised_applications(spark, sample_dir, tmp_path):
     assert devices.device_ring_alerts(spark, where, out, out + "/ck").count() == 0
     changes = spark.read.parquet(out + "/changes").orderBy("batch_id").collect()
     assert [(r.batch_id, r.device_id, r.withdrawn) for r in changes] == [(0, "D1", False), (1, "D1", True)]
+
+
+def test_bursts_match_brute_force(spark, sample_dir, arrivals, tmp_path):
+    """The sample's applications on six devices, some months late, so that bursts grow, join and cross midnight."""
+    few = [part.withColumns({"device_id": F.when(F.col("device_id").isNotNull(), F.expr("'D' || substring(application_id, -1) % 6")),
+                             "event_ts": F.expr("timestampadd(SECOND, CAST(pmod(hash(application_id), 400000) AS INT), "
+                                                "timestamp_ntz'2025-03-01 20:00:00')")})
+           .withColumn("ingested_at", F.expr("timestampadd(DAY, if(application_id LIKE '%7', 91, _late), event_ts)")).drop("_late")
+           for part in (p.withColumn("_late", F.lit(n)) for n, p in enumerate(arrivals))]
+    got = _drain(lambda loc, out, ck: bursts.device_application_bursts(spark, loc, out, ck, 1), few, tmp_path)
+    first = {}
+    for r in sorted((r for part in few for r in part.collect()), key=lambda r: r.ingested_at):
+        first.setdefault(r.application_id, r)
+    runs, late = {}, 0
+    for r in sorted(first.values(), key=lambda r: (r.event_ts, r.application_id)):
+        if r.device_id is None:
+            continue
+        if (r.ingested_at - r.event_ts).total_seconds() > 90 * 86400:
+            late += 1
+            continue
+        of = runs.setdefault(r.device_id, [[]])
+        if of[-1] and (r.event_ts - of[-1][-1].event_ts).total_seconds() > 1800:
+            of.append([])
+        of[-1].append(r)
+    want = [(d, b[0].event_ts, b[-1].event_ts, len(b), len({r.customer_id for r in b})) for d, of in runs.items() for b in of if len(b) > 1]
+    assert len(want) > 100 and late
+    assert not same_rows([tuple(r) for r in got.collect()], want)
+    assert bursts.watch_bursts(spark, str(tmp_path / "out")).too_late.read().count() == late
