@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexledger.operators import (areas, cube, delinquency, dimensions, graph, history, hotspots,
+from hexledger.operators import (areas, cube, delinquency, dimensions, graph, history, hotspots, intake,
                                  loans, metrics, model, periods, profiles, proximity, risk, signals, spatial)
 from hexledger.plans import audit, catalog, dashboard, export, reports
 from hexledger.sources import ingest
@@ -734,3 +734,12 @@ def export_bi_reports(spark: SparkSession, location: str, folder: str | None = N
     made = report_set(b, stored(_signals(b), "exported-signals"), stored(_metric_base(b), "exported-base"))
     return export.export_reports({name: report for name, report in made.items() if name.startswith("ls_")},
                                  folder or shared_folder(spark, "bi_exports"))
+
+
+def fraud_score_at_intake(spark: SparkSession, location: str) -> DataFrame:
+    """Score recent applications with a model of earlier months, as live screening would.
+
+    The model and its quality are kept under the shared folder, in a folder of their own for each run.
+    """
+    b = _book(spark, location)
+    return intake.score_at_intake(b.raw("applications"), b.borrowers, shared_folder(spark, f"fraud_score_at_intake/{uuid4().hex}"))

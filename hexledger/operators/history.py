@@ -11,21 +11,24 @@ from hexledger.operators.spatial import hex_index
 from hexledger.storage import stored
 
 
-def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], values: Sequence[str]) -> DataFrame:
-    """Replace each value by its sum up to and including the row, per key; the first of ``order`` is a time.
+def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], values: Sequence[str] = (),
+                 largest: Sequence[str] = ()) -> DataFrame:
+    """Replace each of ``values`` by its sum up to and including the row, per key, and each of ``largest`` by its maximum.
 
-    A busy key must not land in one task, so sums run within each day of a key
-    and are then moved up by the totals of its earlier days.
+    The first of ``order`` is a time. A busy key must not land in one task, so
+    both run within each day of a key and are then put together with those of
+    its earlier days.
     """
     day = F.coalesce(F.to_date(order[0]), F.lit("0001-01-01").cast("date"))
     dated = rows.withColumn("_day", day)
     so_far = Window.partitionBy(*keys, "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (dated.groupBy(*keys, "_day").agg(*[F.sum(v).alias(f"_{v}") for v in values])
-            .select(*keys, "_day", *[F.coalesce(F.sum(f"_{v}").over(earlier), F.lit(0)).alias(f"_{v}") for v in values]))
-    return (dated.withColumns({v: F.sum(v).over(so_far) for v in values}).join(days, [*keys, "_day"])
-            .withColumns({v: F.col(v) + F.col(f"_{v}") for v in values})
-            .drop("_day", *[f"_{v}" for v in values]))
+    total = {v: F.sum for v in values} | {v: F.max for v in largest}
+    days = (dated.groupBy(*keys, "_day").agg(*[add(v).alias(f"_{v}") for v, add in total.items()])
+            .select(*keys, "_day", *[add(f"_{v}").over(earlier).alias(f"_{v}") for v, add in total.items()]))
+    return (dated.withColumns({v: add(v).over(so_far) for v, add in total.items()}).join(days, [*keys, "_day"])
+            .withColumns({v: F.col(v) + F.coalesce(f"_{v}", F.lit(0)) for v in values} | {v: F.greatest(v, f"_{v}") for v in largest})
+            .drop("_day", *[f"_{v}" for v in total]))
 
 
 def point_in_time_features(feed: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from hexledger import jobs
-from hexledger.operators import history, periods, spatial
+from hexledger.operators import history, intake, periods, spatial
 from hexledger.sources import schemas
 from hexledger.sources.tables import LendingBook, load_table
 from tests.compare import same_rows
@@ -98,3 +98,15 @@ def test_customers_of_any_period(spark, odd_dir):
     true = apps.where(span).select("customer_id").distinct().count()
     assert abs(some - true) <= 0.05 * true
     spark.sql("DROP DATABASE periods_test CASCADE")
+
+
+def test_intake_scores_ignore_what_came_later(spark, sample_dir):
+    """Features of applications before a day are the same whether or not later rows exist."""
+    book = LendingBook(spark, sample_dir)
+    feed, day = book.raw("applications"), "2025-06-01"
+    made = F.col("event_ts") < F.lit(day)
+    whole = intake.intake_features(feed, book.borrowers).where(made).drop("is_fraud")
+    early = intake.intake_features(feed.where(made & (F.col("ingested_at") < F.lit(day))), book.borrowers).drop("is_fraud")
+    same = early.join(whole.select("application_id"), "application_id", "left_semi").collect()
+    assert len(same) > 100
+    assert not same_rows(same, whole.join(early.select("application_id"), "application_id", "left_semi").collect())
