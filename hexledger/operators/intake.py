@@ -14,10 +14,11 @@ from hexledger.functions.geo import haversine_km, ratio
 from hexledger.operators.history import point_in_time_features, running_sums
 from hexledger.storage import stored
 
-#: What is known of an application when it is submitted, all as numbers.
-FEATURES = ("requested_amount", "home_km", "foreign_ip", "no_device", "hour", "customer_applications", "customer_fraud",
-            "device_applications", "device_customers", "device_fraud", "device_fraud_share", "cell_applications", "cell_fraud",
-            "cell_fraud_share", "age", "days_since_joining", "km_since_last", "hours_since_last", "speed_since_last")
+#: What is known of an application when it is submitted, all as numbers. Counts of busy devices and cells only
+#: grow, so a model of earlier months would misread them; it learns from their share of fraud instead.
+FEATURES = ("requested_amount", "app_lat", "app_lon", "home_km", "foreign_ip", "no_device", "hour", "customer_applications",
+            "customer_fraud", "device_fraud_share", "cell_fraud_share", "age", "days_since_joining", "km_since_last",
+            "hours_since_last", "speed_since_last")
 
 
 def intake_features(feed: DataFrame, borrowers: DataFrame, home_country: str = "ID") -> DataFrame:
