@@ -57,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
     added = (text, "n_lines", "removed")
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added])
     removed = F.coalesce("covered", F.array().cast("array<int>"))
-    kept = F.filter(F.split("body", "\n"), lambda line, i: ~F.array_contains(F.col("covered"), i))
+    kept = F.transform(F.array(F.split("body", "\n")), lambda lines: _without(lines, F.col("covered")))[0]
     return (docs.select(row.alias("row"), F.col(key).alias("key"), F.col(text).alias("body"))
             .join(covered.hint("shuffle_hash"), F.col("key") == F.col("covered_key"), "left")
             .select("row", F.struct(
@@ -67,6 +67,16 @@ def remove_repeated_passages(docs: DataFrame, *, key: str = "doc_id", text: str
             .select("row.*", "new.*"))
 
 
+def _without(lines: Column, removed: Column) -> Column:
+    """The lines between the removed ones, whose numbers ascend; one pass over the text."""
+    def between(at: Column, i: Column) -> Column:
+        start = F.when(i == 0, 0).otherwise(F.get(removed, i - 1) + 1)
+        return F.slice(lines, start + 1, at - start)
+
+    after = F.array_max(removed) + 1
+    return F.concat(F.flatten(F.transform(removed, between)), F.slice(lines, after + 1, F.size(lines) - after))
+
+
 def _windows(size: int, least: int = 0) -> Column:
     """All runs of ``size`` consecutive lines with content that have ``least`` words together."""
     shifted = [F.slice(F.col("filled"), i + 1, F.greatest(F.size("filled") - size + 1, F.lit(0))) for i in range(size)]
