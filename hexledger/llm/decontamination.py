@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hexledger.storage import stored
+from hexledger.llm.marks import mark, with_marks
 from hexledger.llm.words import words
+from hexledger.storage import stored
 
 #: Word offsets that a seed compares; the offsets left out may differ. Any
 #: stretch of 12 words with at most 2 substitutions holds a match of one of them.
 SEEDS = ((0, 1, 2, 3, 5), (0, 1, 2, 4, 7))
 
-#: Benchmark seeds are sent to all tasks up to this number (24 bytes each);
-#: larger benchmarks are joined by a shuffle instead.
-BROADCAST_SEEDS = 2_000_000
+#: Items under this many words may have one substitution; the words before or after it fill the short seed.
+SHORT, SHORT_SEED = 9, (0, 1, 2)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, key: str = "doc_id", text: str = "text",
@@ -31,23 +31,33 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, *, key: str =
     position in the document of the item's first word (negative when the
     document begins inside the item) and ``matched`` the number of equal words.
 
+    Documents send only the seeds that may occur in the benchmark through the
+    join; words are fetched afterwards, for documents with a hit. So neither a
+    large benchmark nor a long text needs a plan of its own.
+
     One row per document, item and alignment. Null and empty texts match
-    nothing, and so do items of fewer words than a seed compares. Rows with
+    nothing, and so do items under 5 words. Rows with
     equal keys are reported as one document. Items with equal texts are all
     reported.
     """
-    items = stored(benchmark.select(F.col(item).alias("item"), _hashes(F.col(item_text)).alias("item_words")),
+    items = stored(benchmark.select(F.col(item).alias("item"), _hashes(F.col(item_text)).alias("item_words")).where(F.size("item_words") >= 5),
                    "benchmark-items")
-    own = _seeded(items.select("item", "item_words", *_shifts("item_words")))
+    short = items.where(F.size("item_words") < SHORT)
+    own = _seeded(items.where(F.size("item_words") >= SHORT).select("item", "item_words"), SEEDS)
+    seeds = SEEDS
+    if short.limit(1).count():
+        own, seeds = own.unionByName(_seeded(short, (SHORT_SEED,))), (*SEEDS, SHORT_SEED)
     own = stored(own.select(F.col("seed").alias("item_seed"), "item", F.col("at").alias("item_at")), "benchmark-seeds")
-    if own.count() <= BROADCAST_SEEDS:
-        own, items = F.broadcast(own), F.broadcast(items)
-
-    hashed = docs.select(F.col(key).alias("key"), _hashes(F.col(text)).alias("doc_words"))
-    hits = (_seeded(hashed.select("key", "doc_words", *_shifts("doc_words")))
-            .join(own, F.col("seed") == F.col("item_seed"))
-            .join(items.withColumnRenamed("item", "of"), F.col("item").eqNullSafe(F.col("of")))
-            .withColumn("start", F.col("at") - F.col("item_at")))
+
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    placed = _seeded(texts.select("key", _hashes(F.col("text")).alias("words")), seeds)
+    hits = stored(with_marks(placed, "seed", mark(own.select("item_seed"))).where("marked")
+                  .join(own, F.col("seed") == F.col("item_seed"))
+                  .select(F.col("key").alias("hit"), "item", (F.col("at") - F.col("item_at")).alias("start")).distinct(), "benchmark-hits")
+    found = stored(hits.select(F.col("hit").alias("found")).distinct(), "documents-hit")
+    hits = (texts.join(found, F.col("key").eqNullSafe(F.col("found")), "left_semi").select("key", _hashes(F.col("text")).alias("doc_words"))
+            .join(hits, F.col("key").eqNullSafe(F.col("hit")))
+            .join(items.withColumnRenamed("item", "of"), F.col("item").eqNullSafe(F.col("of"))))
     begin = F.greatest(-F.col("start"), F.lit(0))
     length = F.least(F.size("item_words") - begin, F.size("doc_words") - F.greatest("start", F.lit(0)))
     # Only the aligned words leave this stage, not the whole document.
@@ -74,19 +84,17 @@ def _hashes(text: Column) -> Column:
     return F.transform(words(text), lambda word: F.xxhash64(word))
 
 
-def _shifts(name: str) -> list[Column]:
-    """The array of word hashes once per offset, so that row i of their zip holds words i, i+1, ..."""
-    span = max(map(max, SEEDS)) + 1
-    return [F.slice(name, k + 1, F.size(name)).alias(f"w{k}") for k in range(span)]
-
+def _seeded(rows: DataFrame, seeds: tuple[tuple[int, ...], ...]) -> DataFrame:
+    """The first column with each position (``at``) of the word hashes in the second, and each ``seed`` that fits there.
 
-def _seeded(rows: DataFrame) -> DataFrame:
-    """One row per position and seed that fits: all columns, with ``at`` and ``seed``."""
-    offsets = sorted({k for seed in SEEDS for k in seed})
-    index = F.sequence(F.lit(0), F.size("w0") - 1)
-    zipped = F.arrays_zip(index.alias("at"), *[F.col(f"w{k}") for k in offsets])
-    kept = [c for c in rows.columns if c not in {f"w{k}" for k in range(64)}]
-    placed = rows.where(F.size("w0") > 0).select(*kept, F.inline(zipped).alias("at", *[f"w{k}" for k in offsets]))
-    seeds = [F.when(F.col(f"w{seed[-1]}").isNotNull(), F.xxhash64(F.lit(n), *[F.col(f"w{k}") for k in seed]))
-             for n, seed in enumerate(SEEDS)]
-    return placed.select(*kept, "at", F.explode(F.array(*seeds)).alias("seed")).where(F.col("seed").isNotNull())
+    The hashes are zipped with themselves once per offset, so that row i has words i, i + 1, ...
+    """
+    first, hashes = rows.columns
+    offsets = sorted({k for seed in seeds for k in seed})
+    shifted = [F.slice(hashes, k + 1, F.size(hashes)).alias(f"w{k}") for k in offsets]
+    zipped = F.arrays_zip(F.sequence(F.lit(0), F.size("w0") - 1).alias("at"), *[F.col(f"w{k}") for k in offsets])
+    placed = (rows.where(F.size(hashes) > 0).select(first, *shifted)
+              .select(first, F.inline(zipped).alias("at", *[f"w{k}" for k in offsets])))
+    # Equal offsets hash alike wherever a seed stands in the list.
+    hashed = [F.when(F.col(f"w{seed[-1]}").isNotNull(), F.xxhash64(F.lit(seed[-1]), *[F.col(f"w{k}") for k in seed])) for seed in seeds]
+    return placed.select(first, "at", F.explode(F.array(*hashed)).alias("seed")).where(F.col("seed").isNotNull())

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hexledger.llm.marks import mark, with_marks
 from hexledger.llm.words import GAP
 from hexledger.storage import stored
 
-#: Marks are kept in this many rows of 64 bits: at most 16 MB, however large the corpus.
-MARK_ROWS = 1 << 20
-
 
 def single_spaced(text: Column) -> Column:
     """The text with each run of blanks, tabs and line breaks as one space; empty for null."""
@@ -35,19 +33,16 @@ def mark_exact_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     an empty result.
     """
     body = single_spaced(F.col(text))
-    start = F.struct(F.length("body").alias("length"), F.xxhash64(F.left("body", F.lit(beginning))).alias("beginning"))
-    shared = (docs.select(body.alias("body")).select(start.alias("start"))
-              .groupBy("start.length", "start.beginning").count().where(F.col("count") > 1)
-              .select(*_place(F.col("length"), F.col("beginning")))
-              .groupBy("mark_row").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), "bit")).alias("marks")))
+    start = F.xxhash64(F.length("body"), F.xxhash64(F.left("body", F.lit(beginning)))).alias("start")
+    shared = docs.select(body.alias("body")).select(start).groupBy("start").count().where(F.col("count") > 1).select("start")
 
     added = ("keep_id", "group_size", "kept")
     others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in (text, *added)])
     rows = (docs.select(others.alias("row"), F.col(key).alias("key"), body.alias("body"))
-            .select("row", "key", "body", *_place(F.length("body"), F.xxhash64(F.left("body", F.lit(beginning)))))
-            .join(F.broadcast(stored(shared, "shared-beginnings")), "mark_row", "left")
-            .select("row", F.struct(F.col("key").isNull().alias("last"), "key", F.monotonically_increasing_id().alias("n")).alias("place"),
-                    F.when(F.getbit("marks", "bit") == 1, F.sha2("body", 256)).alias("whole")))
+            .select("row", "key", "body", start))
+    rows = with_marks(rows, "start", mark(shared)).select(
+        "row", F.struct(F.col("key").isNull().alias("last"), "key", F.monotonically_increasing_id().alias("n")).alias("place"),
+        F.when(F.col("marked"), F.sha2("body", 256)).alias("whole"))
     rows = stored(rows, "hashed-texts")
 
     groups = (rows.where(F.col("whole").isNotNull()).groupBy("whole")
@@ -57,9 +52,3 @@ def mark_exact_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text
             .unionByName(rows.where(F.col("whole").isNull()), allowMissingColumns=True)
             .select("row.*", first["key"].alias("keep_id"), F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
                     (first["n"] == F.col("place.n")).alias("kept")))
-
-
-def _place(length: Column, beginning: Column) -> tuple[Column, Column]:
-    """Row and bit of the mark for a length and a hash."""
-    mixed = F.xxhash64(length, beginning)
-    return F.pmod(mixed, F.lit(MARK_ROWS)).alias("mark_row"), F.pmod(F.shiftright(mixed, 40), F.lit(64)).cast("int").alias("bit")

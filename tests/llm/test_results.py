@@ -210,6 +210,29 @@ def test_seeds_find_every_changed_stretch():
                    for seed in decontamination.SEEDS for at in range(12 - seed[-1]))
 
 
+def test_short_benchmark_items(spark):
+    """Items of 5 words match exactly, those of 6 to 8 with any one word changed; documents of 20,000 words hold them."""
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in range(4, 9)]
+    docs = [(100 * n + k, " ".join("changed" if i == k else w for i, w in enumerate(text.split()))) for n, text in items for k in range(n + 1)]
+    docs += [(1, "long " * 20000 + items[1][1] + " text" * 20000), (2, "long " * 20000)]
+    found = decontamination.find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                                    spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 5), (505, 5)} | {(100 * n + k, n) for n in (6, 7, 8) for k in range(n + 1)}
+
+
+def test_large_benchmarks_are_joined_by_shuffle(spark):
+    """Nothing but the marks is sent to all tasks, and texts of 20,000 words stay out of the join."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        words = [f"w{i}" for i in range(20000)]
+        docs = spark.createDataFrame([(n, " ".join(words[n:] + words[:n])) for n in range(4)], "doc_id long, text string")
+        items = spark.createDataFrame([(n, " ".join(words[50 * n:50 * n + 40])) for n in range(300)], "item_id long, text string")
+        found = decontamination.find_benchmark_passages(docs, items)
+        assert found.select("doc_id", "item_id").distinct().count() == 1200
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_benchmark_passages_with_substitutions(spark):
     item = [f"w{i}" for i in range(20)]
     docs = []
