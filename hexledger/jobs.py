@@ -153,8 +153,15 @@ def _apps_with_cells(b: LendingBook, resolutions=(7,)) -> DataFrame:
 
 
 def fraud_hotspots(spark: SparkSession, location: str) -> DataFrame:
-    """Resolution-7 cells with labelled fraud among the fraud-signal rows."""
-    return hotspots.fraud_hotspots(_signals(_book(spark, location)))
+    """Resolution-7 cells with labelled fraud among the fraud-signal rows.
+
+    These are the applications of known customers with a device; their cells
+    and provinces need neither travel legs nor device counts.
+    """
+    b = _book(spark, location)
+    rows = (_apps_with_cells(b).where(F.col("device_id").isNotNull())
+            .join(b.borrowers.select("customer_id"), "customer_id", "left_semi"))
+    return hotspots.fraud_hotspots(spatial.nearest_province(rows, b.provinces))
 
 
 def kring_hotspots(spark: SparkSession, location: str) -> DataFrame:
