@@ -16,8 +16,9 @@ from hexledger.llm.neighbours import in_blocks, merge, spread
 from hexledger.operators.graph import connected_components
 from hexledger.storage import stored
 
-#: Rows that a leaf of the tree should hold, and rows compared at once.
-LEAF = 1000
+#: Rows that a leaf of a tree should hold, leaves of the usual tree, and rows compared at once.
+LEAF = 500
+LEAVES = 8
 AT_ONCE = 256
 
 
@@ -56,8 +57,9 @@ def near_duplicate_groups(docs: DataFrame, *, text: str = "text", key: str = "do
     a group; a group of only such rows has a null ``component_id``.
 
     Equal fingerprints are merged first, so copies cost nothing further. The
-    tree cuts the others by their Hamming distance to one vantage fingerprint
-    per level, at the median. By the triangle inequality, two fingerprints
+    others are put into buckets by blocks of their bits, and each bucket has a
+    tree that cuts it by the Hamming distance to one vantage fingerprint per
+    level, at the median. By the triangle inequality, two fingerprints
     within ``most_bits`` differ by no more than that in any such distance, so
     only those just above a cut are compared with the other side.
     """
@@ -85,7 +87,12 @@ def _links(distinct: DataFrame, most_bits: int) -> DataFrame:
     Each leaf returns one edge per linked fingerprint, to the smallest one of
     its component there, instead of every pair.
     """
-    levels = max(0, math.ceil(math.log2(max(distinct.count(), 1) / LEAF)))
+    placed = stored(_bucketed(distinct, most_bits), "fingerprint-buckets")
+    large = stored(placed.groupBy("bucket").count().where(F.col("count") > 2 * LEAVES * LEAF)
+                   .select(F.col("bucket").alias("large"), F.ceil(F.log2(F.col("count") / LEAF)).cast("int").alias("deep")),
+                   "large-buckets")
+    usual = min(LEAVES, max(distinct.count() // LEAF, 1)).bit_length() - 1
+    levels = max(usual, large.agg(F.max("deep")).first()[0] or 0)
     vantage = np.array([r[0] for r in distinct.orderBy(F.xxhash64("fingerprint")).limit(levels).collect()], np.int64)
     distances = [F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(int(v)))) for v in vantage]
     medians = distinct.agg(*[F.percentile_approx(d, 0.5) for d in distances]).first() if levels else ()
@@ -93,10 +100,13 @@ def _links(distinct: DataFrame, most_bits: int) -> DataFrame:
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            prints = batch["fingerprint"].to_numpy()
-            distance = np.bitwise_count((prints[:, None] ^ vantage[None, :]).view(np.uint64)).astype(np.int64)
-            row, leaf, visits = spread(distance > cuts, (distance > cuts) & (distance <= cuts + most_bits))
-            yield pd.DataFrame({"fingerprint": prints[row], "leaf": leaf, "visits": visits})
+            for deep, rows in batch.groupby("deep"):
+                prints = rows["fingerprint"].to_numpy()
+                distance = np.bitwise_count((prints[:, None] ^ vantage[None, :deep]).view(np.uint64)).astype(np.int64)
+                above = distance > cuts[:deep]
+                row, leaf, visits = spread(above, above & (distance <= cuts[:deep] + most_bits))
+                yield pd.DataFrame({"fingerprint": prints[row], "bucket": rows["bucket"].to_numpy()[row],
+                                    "leaf": leaf, "visits": visits})
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("fingerprint")
@@ -115,9 +125,27 @@ def _links(distinct: DataFrame, most_bits: int) -> DataFrame:
         linked = root != np.arange(len(root))
         return pd.DataFrame({"u": prints[linked], "v": prints[root[linked]]})
 
-    copies = stored(distinct.mapInPandas(place, "fingerprint long, leaf long, visits long"), "fingerprint-leaves")
+    deep = placed.join(large, F.col("bucket") == F.col("large"), "left").select(
+        "fingerprint", "bucket", F.coalesce("deep", F.lit(usual)).alias("deep"))
+    copies = stored(deep.mapInPandas(place, "fingerprint long, bucket long, leaf long, visits long")
+                    .select("fingerprint", F.xxhash64("bucket", "leaf").alias("leaf"), "visits"), "fingerprint-leaves")
     return (in_blocks(copies, "fingerprint", 4 * LEAF).groupBy("leaf", "one", "other")
             .applyInPandas(compare, "u long, v long"))
 
 
+def _bucketed(distinct: DataFrame, most_bits: int) -> DataFrame:
+    """Fingerprints in buckets, one for the value of each of ``most_bits`` + 1 blocks of bits.
+
+    Two fingerprints within ``most_bits`` agree fully in at least one block.
+    The number of buckets grows with that of fingerprints, so that a bucket
+    holds about as many at every size.
+    """
+    edges = [64 * k // (most_bits + 1) for k in range(most_bits + 2)]
+    buckets = max(1, (most_bits + 1) * distinct.count() // (LEAVES * LEAF))
+    blocks = [F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
+              for low, high in zip(edges, edges[1:])]
+    values = [F.pmod(F.xxhash64(F.lit(k), block), F.lit(buckets)) for k, block in enumerate(blocks)]
+    return distinct.select("fingerprint", F.explode(F.array_distinct(F.array(*values))).alias("bucket"))
+
+
 ship_by_value(__name__)
