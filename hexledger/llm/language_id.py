@@ -15,6 +15,9 @@ from hexledger.llm.chars import pieces
 
 ORDER = 4
 
+#: Bits of a character in the code of an n-gram; ``ORDER`` of them fill 64.
+BITS = 16
+
 #: Bits a character above which a text is further from its language than any ordinary text.
 MARGIN = 1.5
 
@@ -46,12 +49,17 @@ class LanguageModel:
         out = level.log_prob[at]
         if order > 1 and not known.all():
             rest = codes[~known]
-            lower = self.log_probs(rest & ((1 << 8 * (order - 1)) - 1), order - 1)
-            context, seen = _find(level.contexts, rest >> 8)
+            lower = self.log_probs(rest & _lower_bits(order - 1), order - 1)
+            context, seen = _find(level.contexts, rest >> np.uint64(BITS))
             out[~known] = lower + np.where(seen[:, None], level.log_backoff[context], 0)
         return out
 
 
+def _lower_bits(characters: int) -> np.uint64:
+    """Selects the last characters of an n-gram's code."""
+    return np.uint64((1 << BITS * characters) - 1)
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return at, keys[at] == wanted
@@ -72,10 +80,10 @@ def _codes(classes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndar
     A character counts if it or the one before it is a letter, so that digits,
     signs and runs of blanks say nothing about the language.
     """
-    ids = classes.astype(np.uint32)
+    ids = classes.astype(np.uint64)
     codes = ids.copy()
     for back in range(1, ORDER):
-        codes[back:] |= ids[:-back] << np.uint32(8 * back)
+        codes[back:] |= ids[:-back] << np.uint64(BITS * back)
     counts = ids != 0
     counts[1:] |= ids[:-1] != 0
     for lead in range(ORDER - 1):
@@ -100,31 +108,32 @@ def fit(docs: DataFrame, *, text: str = "text", lang: str = "lang", key: str = "
              .groupBy(F.col(lang).cast("string").alias("lang")).count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros(0, np.uint8), [])
+        return LanguageModel([], np.zeros(0, np.uint16), [])
     share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, per_language / n)])[F.col("lang")]
     sample = labelled.where(F.col("draw") < share).withColumn("fits", F.col("draw") < share / 2)
 
     letters = sample.where("fits").select(F.explode(F.split(F.lower("text"), "")).alias("c")).where(
-        F.col("c").rlike(r"^\p{L}$")).groupBy("c").count().orderBy(F.desc("count"), "c").limit(254).collect()
-    number = {ord(r["c"]): i for i, r in enumerate(letters, 1)}
+        F.col("c").rlike(r"^\p{L}$")).groupBy("c").count().orderBy(F.desc("count"), "c").collect()
+    # Every letter seen has a number of its own; the last is for letters not seen.
+    other = min(len(letters) + 1, (1 << BITS) - 1)
     folded = _letters()
-    classes = np.zeros(len(folded), dtype=np.uint8)
-    classes[folded != 0] = 255
-    for code, i in number.items():
-        classes[folded == code] = i
+    number = np.full(len(folded), other, dtype=np.uint16)
+    number[0] = 0
+    number[[ord(r["c"]) for r in letters[:other - 1]]] = np.arange(1, other)
+    classes = number[folded]
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, group in batch.groupby("lang"):
                 for chars, _, starts in pieces(group["text"], ORDER - 1):
                     codes, n = np.unique(_codes(classes[chars], starts)[0], return_counts=True)
-                    yield pd.DataFrame({"lang": name, "code": codes.astype(np.int64), "n": n})
+                    yield pd.DataFrame({"lang": name, "code": codes.view(np.int64), "n": n})
 
     counted = (sample.where("fits").select("lang", "text").mapInPandas(count, "lang string, code long, n long")
                .groupBy("lang", "code").agg(F.sum("n").alias("n")).toPandas())
     if counted.empty:
-        return LanguageModel([], np.zeros(0, np.uint8), [])
-    model = LanguageModel(languages, classes, _kneser_ney(counted, languages))
+        return LanguageModel([], np.zeros(0, np.uint16), [])
+    model = LanguageModel(languages, classes, _kneser_ney(counted, languages, other + 1))
     own = (identify(sample.where("NOT fits").select("lang", "text"), model)
            .where("lang = lang_pred").select((F.col("bits") - _slack(F.col("n_letters"))).alias("bits")))
     high = own.agg(F.percentile("bits", F.lit(0.99)).alias("high")).first()["high"]
@@ -138,8 +147,8 @@ def _slack(n):
     return 4 / F.sqrt(F.greatest(n, F.lit(1)))
 
 
-def _kneser_ney(counted: pd.DataFrame, languages: list[str]) -> list[Level]:
-    keys, row = np.unique(counted["code"].to_numpy(np.uint32), return_inverse=True)
+def _kneser_ney(counted: pd.DataFrame, languages: list[str], characters: int) -> list[Level]:
+    keys, row = np.unique(counted["code"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
     column = np.searchsorted(languages, counted["lang"].to_numpy(str))
     counts = np.zeros((len(keys), len(languages)))
     counts[row, column] = counted["n"]
@@ -147,27 +156,27 @@ def _kneser_ney(counted: pd.DataFrame, languages: list[str]) -> list[Level]:
     by_order = [(keys, counts)]
     for order in range(ORDER - 1, 0, -1):
         above, seen = by_order[0]
-        keys, row = np.unique(above & np.uint32((1 << 8 * order) - 1), return_inverse=True)
+        keys, row = np.unique(above & _lower_bits(order), return_inverse=True)
         types = np.zeros((len(keys), len(languages)))
         np.add.at(types, row, seen > 0)
         by_order.insert(0, (keys, types))
 
     levels: list[Level] = []
-    lower = np.full((1, len(languages)), 1 / 256)
+    lower = np.full((1, len(languages)), 1 / characters)
     for order, (keys, counts) in enumerate(by_order, 1):
         once, twice = (counts == 1).sum(0), (counts == 2).sum(0)
         discount = np.clip(once / np.maximum(once + 2 * twice, 1), 0.1, 0.9)
-        contexts, row = np.unique(keys >> np.uint32(8), return_inverse=True)
+        contexts, row = np.unique(keys >> np.uint64(BITS), return_inverse=True)
         total = np.zeros((len(contexts), len(languages)))
         types = total.copy()
         np.add.at(total, row, counts)
         np.add.at(types, row, counts > 0)
         backoff = np.where(total > 0, discount * types / np.maximum(total, 1), 1)
         below = lower if order == 1 else lower[np.searchsorted(by_order[order - 2][0],
-                                                               keys & np.uint32((1 << 8 * (order - 1)) - 1))]
+                                                               keys & _lower_bits(order - 1))]
         prob = np.maximum(counts - discount, 0) / np.maximum(total[row], 1) + backoff[row] * below
         if order == 1:  # every class has a probability, seen or not
-            missing = np.setdiff1d(np.arange(256, dtype=np.uint32), keys)
+            missing = np.setdiff1d(np.arange(characters, dtype=np.uint64), keys)
             keys = np.concatenate([keys, missing])
             prob = np.concatenate([prob, np.repeat(backoff * lower, len(missing), 0)])[np.argsort(keys)]
             keys = np.sort(keys)
