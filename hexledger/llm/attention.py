@@ -74,14 +74,14 @@ class AttentionModel:
             found[span] = _outcomes(self.weights, self.cuts, hidden, targets[at:at + BATCH].ravel(), scored[span])[0]
         return np.where(rows < seen, found[place] + np.log1p(-self.unseen), out)
 
-    def gradient(self, tokens: np.ndarray, part: np.ndarray, end: int) -> np.ndarray:
-        """Summed gradient of the tokens' negative log probabilities, for all weights in a row.
+    def gradient(self, tokens: np.ndarray, part: np.ndarray, end: int, learned: np.ndarray) -> np.ndarray:
+        """Summed gradient of the learned tokens' negative log probabilities, for all weights in a row.
 
-        All tokens must have been counted when the model was made.
+        Tokens not ``learned`` are context only. All tokens must have been counted when the model was made.
         """
         inputs, targets, first, place = windows(self.row[tokens], part, self.row[end])
         scored = np.zeros(targets.size, dtype=bool)
-        scored[place] = True
+        scored[place[learned]] = True
         total = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for at in range(0, len(inputs), BATCH):
             _add_gradient(total, self.weights, self.cuts, inputs[at:at + BATCH], first[at:at + BATCH],

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexledger.functions.shipping import ship_by_value
-from hexledger.llm.attention import AttentionModel, Steps, untrained
+from hexledger.llm.attention import STRIDE, AttentionModel, Steps, untrained
 from hexledger.llm.wordhash import END, Words, word_blocks
 from hexledger.storage import stored
 
@@ -99,6 +99,25 @@ class Subwords:
         return pool[np.repeat(begin, count) + within], count
 
 
+def _in_context(texts: Iterable[str | None], subwords: Subwords) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
+    """Blocks of words with their subword ids, how many each word has, and what comes before the block.
+
+    Where a long text goes on from the block before, that is its last subwords
+    there. They begin where a window of the uncut text does, so that the model sees
+    the same as without the cut. Otherwise it is empty.
+    """
+    tail, of = np.zeros(0, np.int32), -1
+    for block in word_blocks(texts):
+        if not len(block.hash):  # nothing but blanks
+            continue
+        ids, count = subwords.encode(block)
+        lead = tail if block.owner[0] == of else tail[:0]
+        final = int(count[block.part == len(block.owner) - 1].sum()) + (len(lead) if len(block.owner) == 1 else 0)
+        before = np.concatenate([lead, ids])
+        tail, of = before[len(before) - final + max(final // STRIDE - 2, 0) * STRIDE:], block.owner[-1]
+        yield block, ids, count, lead
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -124,7 +143,8 @@ def fit_attention(docs: DataFrame, tokenizer: bytes, *, text: str = "text", key:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n = np.zeros(0, np.int64)
         for batch in batches:
-            more = np.bincount(np.concatenate(batch["tokens"].to_numpy()), minlength=len(n))
+            tokens = np.concatenate(batch["tokens"].to_numpy())
+            more = np.bincount(tokens[tokens >= 0], minlength=len(n))
             more[:len(n)] += n
             n = more
         yield pd.DataFrame({"token": np.flatnonzero(n), "n": n[n > 0]})
@@ -148,16 +168,19 @@ def fit_attention(docs: DataFrame, tokenizer: bytes, *, text: str = "text", key:
 
 
 def _encoder(tokenizer: bytes):
-    """Subwords of each part of a text, with the text's round: twice the id, plus one at the end of a word."""
+    """Subwords of each part of a text, with the text's round: twice the id, plus one at the end of a word.
+
+    Where a long text was cut, the next part begins with those before the cut, as negative numbers.
+    """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         subwords = Subwords(tokenizer)
         for batch in batches:
             dealt = batch["round"].to_numpy()
-            for block in word_blocks(batch["text"]):
-                ids, count = subwords.encode(block)
+            for block, ids, count, lead in _in_context(batch["text"], subwords):
                 length = np.bincount(block.part, count, len(block.owner)).astype(np.int64)
-                marked = 2 * ids + subwords.ends(count)
+                length[0] += len(lead)
+                marked = np.concatenate([~(2 * lead), 2 * ids + subwords.ends(count)])
                 yield pd.DataFrame({"tokens": np.split(marked, np.cumsum(length)[:-1]), "round": dealt[block.owner]})
 
     return encode
@@ -171,14 +194,20 @@ def _train(shared: Broadcast, end: int, rate: float):
         steps = Steps(model, rate)
         for batch in batches:
             length = batch["tokens"].map(len).to_numpy()
-            tokens = np.concatenate(batch["tokens"].to_numpy()) // 2
+            marked = np.concatenate(batch["tokens"].to_numpy())
+            own = marked >= 0
+            tokens = np.where(own, marked, ~marked) // 2
             part = np.repeat(np.arange(len(batch)), length)
             at = 0
             while at < len(tokens):
-                span = slice(at, at + int(size))
-                steps.take(model.gradient(tokens[span], part[span], end), len(tokens[span]))
+                # A step looks back at what the one before has learned.
+                span = slice(max(at - STRIDE, 0), at + int(size))
+                learned = own[span].copy()
+                learned[:at - span.start] = False
+                if learned.any():
+                    steps.take(model.gradient(tokens[span], part[span], end, learned), int(learned.sum()))
                 at, size = span.stop, min(size * 1.1, LARGEST)
-            n += len(tokens)
+            n += int(own.sum())
         if n:
             yield pd.DataFrame({"n": [n], "weights": [(model.all_weights() * np.float32(n)).tobytes()]})
 
@@ -204,9 +233,10 @@ def score_texts(docs: DataFrame, counts: WordCounts, model: AttentionModel, toke
     of words. ``score`` is the model's: each word has its corpus frequency
     with weight ``TRUST`` and, with the rest, the probability of its subwords
     after those before them, from overlapping windows of causal
-    self-attention, and that the word ends with the last of them. Columns of those names are replaced. Null and empty texts
-    consist of their end. Texts above a megabyte lose the context at each cut.
-    The text itself is left out of the result.
+    self-attention, and that the word ends with the last of them. Columns of
+    those names are replaced. Null and empty texts
+    consist of their end. Long texts are worked on in blocks, which changes no
+    probability. The text itself is left out of the result.
 
     Frequent words are looked up in each task. The others leave it one by one
     and meet their counts in a join, so no task holds the whole vocabulary.
@@ -231,9 +261,9 @@ def score_texts(docs: DataFrame, counts: WordCounts, model: AttentionModel, toke
         for texts in batches:
             sums = {name: np.zeros(len(texts)) for name in ("tokens", "known", "base", "mixed")}
             rare = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-            for block in word_blocks(texts):
-                ids, count = subwords.encode(block)
-                by_token = model.log_probs(ids, np.repeat(block.part, count), subwords.end)
+            for block, ids, count, lead in _in_context(texts, subwords):
+                part = np.concatenate([np.zeros(len(lead), np.int64), np.repeat(block.part, count)])
+                by_token = model.log_probs(np.concatenate([lead, ids]), part, subwords.end)[len(lead):]
                 by_token += model.word_ends[subwords.ends(count), ids]
                 own = np.add.reduceat(by_token, np.cumsum(count) - count, dtype=np.float64)
                 n = np.zeros(len(own))
