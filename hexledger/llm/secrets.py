@@ -120,9 +120,12 @@ def _unknown(candidates: list[tuple[int, str]], covered: list[tuple[int, int, in
                 for a, b in random_runs(run[0], threshold):
                     if kind == "hex" or not _worded(run[0][a:b]):
                         found.add((start + run.start() + a, start + run.start() + b))
-    end = -1
+    end, reach, at = -1, -1, 0
     for a, b in sorted(found, key=lambda span: (span[0], -span[1])):
-        if b > end and not any(s <= a and b <= e for s, _, e in covered):
+        while at < len(covered) and covered[at][0] <= a:
+            reach = max(reach, covered[at][2])
+            at += 1
+        if b > max(end, reach):
             yield a, 3, b
             end = b
 
