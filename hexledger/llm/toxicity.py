@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hexledger.functions.shipping import ship_by_value
@@ -157,8 +157,8 @@ def fit(docs: DataFrame, labels: DataFrame, *, text: str = "text", toxic: str =
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
     # The drawn keys are at most about ``most_docs``, whatever the size of the corpus.
     sample = stored(texts.join(F.broadcast(stored(drawn, "drawn-labels")), "key"), "labelled-sample")
-    seen = sample.where("fits").select("key", "toxic", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
-    seen = seen.where(F.length("word").between(3, OVERLAP))
+    seen = sample.where("fits").select("key", "toxic", F.explode(F.array_distinct(_cut_words(F.col("text")))).alias("word"))
+    seen = seen.where(F.length("word") >= 3)
     bad = seen.where("toxic = 1").select("key", "word").toPandas()
     good = seen.where("toxic = 0").groupBy("word").count().orderBy(F.xxhash64("word")).toPandas()
     if bad.empty or good.empty:
@@ -198,6 +198,17 @@ def fit(docs: DataFrame, labels: DataFrame, *, text: str = "text", toxic: str =
     return model
 
 
+def _cut_words(text: Column) -> Column:
+    """The words of a text; those longer than ``OVERLAP`` in pieces of that length, each half over the one before."""
+    half = OVERLAP // 2
+
+    def cut(word: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(word) - half, F.lit(1)), F.lit(half))
+        return F.transform(starts, lambda at: F.substring(word, at, OVERLAP))
+
+    return F.flatten(F.transform(words(text), cut))
+
+
 def _calibrate(model: ToxicityModel, highest: np.ndarray, toxic: np.ndarray) -> None:
     """Logistic regression of the label on the highest word score, both labels counting alike."""
     if len(set(toxic.tolist())) < 2:
