@@ -1,5 +1,6 @@
 """Results of the operators against brute force, exact laws or held-out labels."""
 
+import hashlib
 import itertools
 import math
 import re
@@ -11,7 +12,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from hexledger.llm import decontamination, embeddings, language_model, line_dedup, mixing, queries, secrets, simhash, toxicity
+from hexledger.llm import (attention, decontamination, embeddings, language_id, language_model, line_dedup, mixing,
+                           queries, secrets, simhash, toxicity, wordhash)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
@@ -63,6 +65,21 @@ def test_fingerprint_tree_loses_no_link(spark, monkeypatch):
     assert _components(ids, linked) == _components(ids, [(r["u"], r["v"]) for r in edges])
 
 
+def test_comparisons_do_not_grow_with_the_table(spark, monkeypatch):
+    """Leaves of unrelated fingerprints hold about as many rows at every size."""
+    tables = {}
+    write = simhash.stored
+    monkeypatch.setattr(simhash, "stored", lambda df, name: tables.setdefault((len(tables), name), write(df, name)))
+    monkeypatch.setattr(simhash, "LEAF", 50)
+    each = []
+    for n in (4000, 64000):
+        tables.clear()
+        simhash._links(spark.range(n).select(F.xxhash64("id").alias("fingerprint")), 2)
+        leaves = next(t for (_, name), t in tables.items() if name == "fingerprint-leaves").groupBy("leaf").count()
+        each.append(leaves.agg(F.sum(F.col("count") ** 2)).first()[0] / n)
+    assert each[1] < 1.5 * each[0]
+
+
 def test_near_duplicate_vectors(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "LEAF", 60)
     rng = np.random.default_rng(2)
@@ -89,6 +106,21 @@ def test_secrets():
     assert secrets.scan("abcdefghijklmnopqrstuvwxyz 123e4567-e89b-12d3-a456-426614174000")[4] == ""
 
 
+def test_known_secrets_of_all_documents(spark, sample_dir, texts):
+    """Counts and digest against patterns run over each whole text; the listed spans hold the known ones."""
+    value = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+    for r in queries.secrets_found(spark, sample_dir).collect():
+        text = texts[r["doc_id"]]["text"] or ""
+        spans = [[m.span() for m in value.finditer(text) if len(m[1]) >= 6],
+                 [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
+                 [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]]
+        assert [r["n_assign"], r["n_access"], r["n_hex"]] == [len(own) for own in spans]
+        listed = sorted((a, kind, b) for kind, own in enumerate(spans) for a, b in own)
+        listed = [f"{('assign', 'access', 'hex')[kind]}:{a}:{b}" for a, kind, b in listed]
+        assert r["base_sha256"] == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [s for s in r["spans"].split(",") if s and not s.startswith("entropy")] == listed
+
+
 def test_random_keys_of_every_alphabet():
     """Made-up keys, and names that only look like keys."""
     rng = np.random.default_rng(6)
@@ -160,6 +192,40 @@ def test_languages_of_held_out_documents(spark, sample_dir, texts):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_languages_with_many_letters(spark):
+    """Invented languages of 600 letters each; the third has the letters met most often."""
+    rng = np.random.default_rng(8)
+    first = {"a": 0x4E00, "b": 0x5E00, "c": 0x6E00}
+    write = lambda lang, n: " ".join("".join(chr(first[lang] + c) for c in rng.integers(0, 600, 4)) for _ in range(n))
+    rows = [(i, lang, write(lang, 400 if lang == "c" else 100)) for i, lang in enumerate("abc" * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = language_id.identify(docs, language_id.fit(docs)).collect()
+    assert all(r["lang"] == r["lang_pred"] and not r["rejected"] for r in found)
+
+
+def test_cuts_change_no_probability(monkeypatch):
+    """Long texts in blocks of 300 bytes between short ones."""
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 99, n)) for n in (3, 900, 0, 5, 250, 1)] + [None, " " * 900 + "end"]
+    subwords = language_model.Subwords(open(language_model.default_tokenizer(), "rb").read())
+    counts = np.zeros(subwords.pieces.vocab_size(), np.int64)
+    for block in wordhash.word_blocks(texts):
+        np.add.at(counts, subwords.encode(block)[0], 1)
+    model = attention.untrained(counts, counts)
+    model.weights["class"] = rng.standard_normal(model.weights["class"].shape).astype(np.float32)
+
+    def scores(size):
+        monkeypatch.setattr(language_model, "word_blocks", lambda texts: wordhash.word_blocks(texts, size))
+        sums = np.zeros(len(texts))
+        for block, ids, count, lead in language_model._in_context(texts, subwords):
+            part = np.concatenate([np.zeros(len(lead), np.int64), np.repeat(block.part, count)])
+            by_token = model.log_probs(np.concatenate([lead, ids]), part, subwords.end)[len(lead):]
+            np.add.at(sums, block.owner[part[len(lead):]], by_token)
+        return sums
+
+    assert scores(300) == pytest.approx(scores(1 << 20), rel=1e-5)
+
+
 def test_base_probabilities(spark, sample_dir, texts):
     tokens = {i: [*WORD.findall((r["text"] or "").translate(LOWER)), None] for i, r in texts.items()}
     counts = Counter(t for i, own in tokens.items() if zlib.crc32(str(i).encode()) % 10 for t in own)
@@ -204,6 +270,15 @@ def test_gapped_insults(spark):
     assert [r["score"] >= 0.5 for r in scored.orderBy("doc_id").collect()] == [True] * 5 + [False] * 3
 
 
+def test_insults_within_long_words(spark):
+    """Invented texts without blanks still teach the insult that half of them hold."""
+    rng = np.random.default_rng(4)
+    syllables = ["ba", "re", "tol", "min", "su", "ka", "ven", "dor", "pli", "ost"]
+    rows = [(i, "".join(rng.choice(syllables, 40)) + "qwzyx" * 6 * (i % 2), i % 2) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert np.abs(toxicity.fit(labelled, labelled).weight).max() > 0
+
+
 def test_seeds_find_every_changed_stretch():
     for changed in itertools.combinations(range(12), 2):
         assert any(all(at + k not in changed for k in seed)
