@@ -7,7 +7,6 @@ stable hash of the application id, so every run uses the same split.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -16,10 +15,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexledger.storage import stored
+
 NUMERIC = ["requested_amount", "app_lat", "app_lon", "home_distance_km", "travel_km_from_prev",
            "hours_from_prev", "implied_speed_kmh", "device_app_count", "device_customer_count"]
 FLAGS = ["impossible_travel_flag", "location_mismatch_flag", "foreign_ip_flag", "device_ring_flag"]
-CATEGORICAL = ["channel", "credit_score_band", "decision", "app_province"]
+CATEGORICAL = ["channel", "credit_score_band", "decision"]
 TEST_PERCENT = 20
 
 
@@ -48,7 +49,7 @@ def train_fraud_model(signals: DataFrame, model_path: str | None = None):
     With ``model_path`` the fitted pipeline is saved there.
     """
     # Indexers, trees and evaluation all read the rows; compute the signals once.
-    data = _features(signals).persist(StorageLevel.MEMORY_AND_DISK)
+    data = stored(_features(signals), "model-features")
     model = fraud_pipeline().fit(data.where(~F.col("in_test")))
     if model_path:
         model.write().overwrite().save(model_path)
