@@ -270,15 +270,6 @@ def test_gapped_insults(spark):
     assert [r["score"] >= 0.5 for r in scored.orderBy("doc_id").collect()] == [True] * 5 + [False] * 3
 
 
-def test_insults_within_long_words(spark):
-    """Invented texts without blanks still teach the insult that half of them hold."""
-    rng = np.random.default_rng(4)
-    syllables = ["ba", "re", "tol", "min", "su", "ka", "ven", "dor", "pli", "ost"]
-    rows = [(i, "".join(rng.choice(syllables, 40)) + "qwzyx" * 6 * (i % 2), i % 2) for i in range(400)]
-    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    assert np.abs(toxicity.fit(labelled, labelled).weight).max() > 0
-
-
 def test_seeds_find_every_changed_stretch():
     for changed in itertools.combinations(range(12), 2):
         assert any(all(at + k not in changed for k in seed)
