@@ -56,3 +56,8 @@ def test_fraud_signals_spread_busy_customers(spark, sample_dir):
     lag = next(i for i, line in enumerate(lines) if "Window [lag(" in line and "_day_last" not in line)
     dealt = next(line for line in lines[lag:] if "Exchange hashpartitioning(" in line)
     assert "customer_id" in dealt and "_day" in dealt
+
+
+def test_sketches_of_many_devices_do_not_fill_memory(spark, sample_dir):
+    """Sketches that grow with what they hold are merged in sorted order once there are many."""
+    assert "ObjectHashAggregate" in _plan(hotspots.approx_top_devices(LendingBook(spark, sample_dir).applications))
