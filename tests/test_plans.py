@@ -1,6 +1,6 @@
 """Physical plans keep the shapes that make the jobs scale."""
 
-from hexledger.operators import hotspots, signals, spatial
+from hexledger.operators import hotspots, metrics, signals, spatial
 from hexledger.sources.tables import LendingBook
 
 
@@ -61,3 +61,13 @@ def test_fraud_signals_spread_busy_customers(spark, sample_dir):
 def test_sketches_of_many_devices_do_not_fill_memory(spark, sample_dir):
     """Sketches that grow with what they hold are merged in sorted order once there are many."""
     assert "ObjectHashAggregate" in _plan(hotspots.approx_top_devices(LendingBook(spark, sample_dir).applications))
+
+
+def test_metric_base_moves_applications_by_id_once(spark, sample_dir):
+    b = LendingBook(spark, sample_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(metrics.metric_base(b.applications, b.borrowers, b.provinces, b.products, b.loans, b.repayments))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning(application_id") == 2  # applications and loans
