@@ -7,26 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hexledger.operators.busy import BUSY, busy_days
 from hexledger.operators.spatial import hex_index
 from hexledger.storage import stored
 
 
 def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], values: Sequence[str] = (),
-                 largest: Sequence[str] = ()) -> DataFrame:
+                 largest: Sequence[str] = (), busy: int = BUSY) -> DataFrame:
     """Replace each of ``values`` by its sum up to and including the row, per key, and each of ``largest`` by its maximum.
 
     The first of ``order`` is a time. A busy key must not land in one task, so
-    both run within each day of a key and are then put together with those of
-    its earlier days.
+    both run within each day of a key with over ``busy`` rows and are then put
+    together with those of its earlier days.
     """
-    day = F.coalesce(F.to_date(order[0]), F.lit("0001-01-01").cast("date"))
-    dated = rows.withColumn("_day", day)
+    dated = busy_days(rows, keys, order[0], busy)
     so_far = Window.partitionBy(*keys, "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     total = {v: F.sum for v in values} | {v: F.max for v in largest}
-    days = (dated.groupBy(*keys, "_day").agg(*[add(v).alias(f"_{v}") for v, add in total.items()])
+    days = (dated.where("_busy").groupBy(*keys, "_day").agg(*[add(v).alias(f"_{v}") for v, add in total.items()])
             .select(*keys, "_day", *[add(f"_{v}").over(earlier).alias(f"_{v}") for v, add in total.items()]))
-    return (dated.withColumns({v: add(v).over(so_far) for v, add in total.items()}).join(days, [*keys, "_day"])
+    return (dated.drop("_busy").withColumns({v: add(v).over(so_far) for v, add in total.items()}).join(days, [*keys, "_day"], "left")
             .withColumns({v: F.col(v) + F.coalesce(f"_{v}", F.lit(0)) for v in values} | {v: F.greatest(v, f"_{v}") for v in largest})
             .drop("_day", *[f"_{v}" for v in total]))
 
@@ -92,6 +92,7 @@ def _customer_moves(changes: DataFrame) -> DataFrame:
     """When a device gains its first known application of a customer, or loses its last."""
     pairs = (changes.where(F.col("device_id").isNotNull()).groupBy("device_id", "customer_id", "at")
              .agg(F.sum("applications").alias("change")).where(F.col("change") != 0))
+    pairs = stored(pairs, "customer-moves")
     held = running_sums(pairs.withColumn("held", F.col("change")), ["device_id", "customer_id"], ["at"], ["held"])
     present, before = (F.col("held") > 0).cast("long"), (F.col("held") > F.col("change")).cast("long")
     return (held.select(F.struct(F.lit("device").alias("kind"), F.col("device_id").alias("id")).alias("key"), "at",

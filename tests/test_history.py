@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import functions as F
 
 from hexledger import jobs
-from hexledger.operators import history, intake, periods, spatial
+from hexledger.operators import history, intake, periods, signals, spatial
 from hexledger.sources import schemas
 from hexledger.sources.tables import LendingBook, load_table
 from tests.compare import same_rows
@@ -56,6 +56,17 @@ def test_running_sums_cross_days(spark):
     assert {(r.k, r.at, r.v) for r in sums} == {(k, at, sum(v for o, t, v in rows if o == k and t <= at)) for k, at, _ in rows}
 
 
+def test_busy_keys_are_put_together_from_their_days(spark, sample_dir):
+    """Customers count as busy or not; both ways give the same legs and sums."""
+    apps = LendingBook(spark, sample_dir).applications
+    legs = [signals.travel_legs(apps, busy=n).select("application_id", "prev_application_id", "travel_km_from_prev").collect() for n in (2, 1000)]
+    assert legs[0] and not same_rows(*legs)
+    order = ["event_ts", "application_id"]
+    sums = [history.running_sums(apps.select("customer_id", "requested_amount", *order), ["customer_id"], order, ["requested_amount"], busy=n).collect()
+            for n in (2, 1000)]
+    assert sums[0] and not same_rows(*sums)
+
+
 def test_hotspot_areas_match_brute_force(spark, odd_dir):
     found = {r.area_id: r for r in jobs.fraud_hotspot_areas(spark, odd_dir, "areas_test").collect()}
     hot = {r.h3_res7: r for r in jobs.fraud_hotspots(spark, odd_dir).collect()}
