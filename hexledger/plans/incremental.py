@@ -18,6 +18,7 @@ from hexledger.operators import loans as loan_ops
 from hexledger.operators.metrics import METRIC_BASE_COLUMNS, metric_base
 from hexledger.operators.signals import FRAUD_SIGNAL_COLUMNS, device_ring_flag, fraud_signals
 from hexledger.sources.tables import current_applications
+from hexledger.storage import stored
 
 
 class VersionedStore:
@@ -47,33 +48,36 @@ class VersionedStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/v{self.version()}/{name}")
 
+    def put(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table of the next version and return its rows; readers see no change before the commit."""
+        path = f"{self.root}/v{self.version() + 1}/{name}"
+        df.write.mode("overwrite").parquet(path, compression="zstd")
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def commit(self, tables: dict[str, DataFrame]) -> int:
-        """Write all tables as the next version, then record it in the commit log."""
+        """Write the tables that the next version still lacks, then record it in the commit log."""
         nxt = self.version() + 1
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/v{nxt}/{name}")
+            self.put(name, df)
         self.spark.createDataFrame([(nxt,)], "version int").coalesce(1).write.mode("overwrite") \
             .parquet(f"{self.root}/_commits/{nxt}")
         return nxt
 
 
-def _merge_versions(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(merged current applications, batch rows that are newer than what is stored)."""
+def _newer_versions(stored_apps: DataFrame, batch: DataFrame) -> DataFrame:
+    """Batch rows that are newer than what is stored."""
     incoming = current_applications(batch)
-    known = stored.select("application_id", F.col("ingested_at").alias("_stored_at"))
-    changed = (incoming.join(known, "application_id", "left")
-               .where(F.col("_stored_at").isNull() | (F.col("ingested_at") > F.col("_stored_at")))
-               .drop("_stored_at"))
-    merged = current_applications(stored.unionByName(changed))
-    return merged, changed
+    known = stored_apps.select("application_id", F.col("ingested_at").alias("_stored_at"))
+    return stored(incoming.join(known, "application_id", "left")
+                  .where(F.col("_stored_at").isNull() | (F.col("ingested_at") > F.col("_stored_at")))
+                  .drop("_stored_at"), "newer-versions")
 
 
 def init_signal_state(store: VersionedStore, apps: DataFrame, borrowers: DataFrame,
                       provinces: DataFrame) -> int:
     """Store the current applications and their full fraud signals as the first version."""
-    cur = current_applications(apps)
-    return store.commit({"applications": cur,
-                         "signals": fraud_signals(cur, borrowers, provinces, keep_internal=True)})
+    cur = store.put("applications", current_applications(apps))
+    return store.commit({"signals": fraud_signals(cur, borrowers, provinces, keep_internal=True)})
 
 
 def refresh_signals(store: VersionedStore, batch: DataFrame, borrowers: DataFrame,
@@ -81,40 +85,35 @@ def refresh_signals(store: VersionedStore, batch: DataFrame, borrowers: DataFram
     """Merge a batch of application rows and refresh only the signal rows it can change."""
     stored_apps = store.read("applications")
     stored_sig = store.read("signals")
-    merged, changed = _merge_versions(stored_apps, batch)
+    changed = _newer_versions(stored_apps, batch)
     if changed.limit(1).count() == 0:
         return stored_sig.select(*FRAUD_SIGNAL_COLUMNS)
+    merged = store.put("applications", current_applications(stored_apps.unionByName(changed)))
     old = stored_apps.join(changed.select("application_id"), "application_id", "left_semi")
-    touched = changed.select("customer_id", "device_id").unionByName(old.select("customer_id", "device_id"))
+    touched = stored(changed.select("customer_id", "device_id").unionByName(old.select("customer_id", "device_id")).distinct(), "touched")
     customers = touched.select("customer_id").distinct()
-    devices = touched.where(F.col("device_id").isNotNull()).select("device_id").distinct()
     # Rows of affected customers: legs and everything else recomputed.
-    cust_rows = merged.join(customers, "customer_id", "left_semi")
-    needed_devices = cust_rows.where(F.col("device_id").isNotNull()).select("device_id").distinct() \
-        .unionByName(devices).distinct()
-    counts = device_ring_flag(merged.join(needed_devices, "device_id", "left_semi"))
+    cust_rows = stored(merged.join(customers, "customer_id", "left_semi"), "touched-rows")
+    needed_devices = (cust_rows.select("device_id").unionByName(touched.select("device_id"))
+                      .where(F.col("device_id").isNotNull()).distinct())
+    counts = stored(device_ring_flag(merged.select("device_id", "customer_id").join(needed_devices, "device_id", "left_semi")), "device-counts")
     fresh = fraud_signals(cust_rows, borrowers, provinces, keep_internal=True, device_counts=counts)
-    # Rows of other customers on affected devices: only the device counts change.
-    dev_counts = counts.join(devices, "device_id", "left_semi")
-    recount = (stored_sig.join(customers, "customer_id", "left_anti")
-               .join(dev_counts.select("device_id"), "device_id", "left_semi")
-               .drop("device_app_count", "device_customer_count", "device_ring_flag")
-               .join(dev_counts, "device_id"))
-    replaced = fresh.select("application_id").unionByName(recount.select("application_id"))
-    keep = stored_sig.join(replaced, "application_id", "left_anti")
+    # Rows of other customers: only the counts of affected devices change.
     cols = stored_sig.columns
-    out = keep.unionByName(fresh.select(*cols)).unionByName(recount.select(*cols))
-    store.commit({"applications": merged, "signals": out})
+    new = {c: F.coalesce(F.col(f"_new.{c}"), F.col(c)).alias(c) for c in counts.columns if c != "device_id"}
+    others = (stored_sig.join(customers, "customer_id", "left_anti")
+              .join(counts.select("device_id", F.struct(*new).alias("_new")), "device_id", "left")
+              .select(*[new.get(c, F.col(c)) for c in cols]))
+    store.commit({"signals": others.unionByName(fresh.select(*cols))})
     return store.read("signals").select(*FRAUD_SIGNAL_COLUMNS)
 
 
 def init_metric_state(store: VersionedStore, apps: DataFrame, borrowers: DataFrame, provinces: DataFrame,
                       products: DataFrame, loans: DataFrame, repayments: DataFrame) -> int:
     """Store current applications, distinct repayments and the metric base as the first version."""
-    cur = current_applications(apps)
-    reps = repayments.dropDuplicates(["repayment_id"])
-    return store.commit({"applications": cur, "repayments": reps,
-                         "metric_base": metric_base(cur, borrowers, provinces, products, loans, reps)})
+    cur = store.put("applications", current_applications(apps))
+    reps = store.put("repayments", repayments.dropDuplicates(["repayment_id"]))
+    return store.commit({"metric_base": metric_base(cur, borrowers, provinces, products, loans, reps)})
 
 
 def refresh_metric_base(store: VersionedStore, app_batch: DataFrame, repayment_batch: DataFrame,
@@ -129,13 +128,14 @@ def refresh_metric_base(store: VersionedStore, app_batch: DataFrame, repayment_b
     stored_apps = store.read("applications")
     stored_reps = store.read("repayments")
     base = store.read("metric_base")
-    merged, changed = _merge_versions(stored_apps, app_batch)
-    new_reps = repayment_batch.dropDuplicates(["repayment_id"]).join(stored_reps, "repayment_id", "left_anti")
+    changed = _newer_versions(stored_apps, app_batch)
+    new_reps = stored(repayment_batch.dropDuplicates(["repayment_id"]).join(stored_reps, "repayment_id", "left_anti"), "new-repayments")
     if changed.limit(1).count() == 0 and new_reps.limit(1).count() == 0:
         return base
-    reps = stored_reps.unionByName(new_reps)
-    rows = metric_base(merged.join(changed.select("application_id"), "application_id", "left_semi"),
-                       borrowers, provinces, products, loans, reps)
+    store.put("applications", current_applications(stored_apps.unionByName(changed)))
+    reps = store.put("repayments", stored_reps.unionByName(new_reps))
+    # A changed version is newer than the stored one, so it is the current one.
+    rows = metric_base(changed, borrowers, provinces, products, loans, reps)
     touched_loans = new_reps.select("loan_id").distinct()
     rollup = loan_ops.repayment_rollup(reps.join(touched_loans, "loan_id", "left_semi"))
     repaid = (base.where(F.col("loan_id").isNotNull())
@@ -147,5 +147,5 @@ def refresh_metric_base(store: VersionedStore, app_batch: DataFrame, repayment_b
     out = (base.join(replaced, "application_id", "left_anti")
            .unionByName(rows.select(*METRIC_BASE_COLUMNS))
            .unionByName(repaid.select(*METRIC_BASE_COLUMNS)))
-    store.commit({"applications": merged, "repayments": reps, "metric_base": out})
+    store.commit({"metric_base": out})
     return store.read("metric_base")

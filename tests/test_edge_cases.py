@@ -176,6 +176,19 @@ def test_repeated_metric_batch_changes_nothing(spark, sample_dir, tmp_path):
     assert totals[0] == totals[1]
 
 
+def test_refreshed_signals_lose_an_application_without_device(spark, sample_dir, tmp_path):
+    from hexledger.plans import incremental
+    from hexledger.sources.tables import load_table
+    borrowers, provinces = load_table(spark, sample_dir, "borrowers"), load_table(spark, sample_dir, "provinces")
+    customer = borrowers.first().customer_id
+    store = incremental.VersionedStore(spark, str(tmp_path / "signals"))
+    rows = [{"customer_id": customer}, {"customer_id": customer, "event_ts": T0 + dt.timedelta(days=1)}]
+    incremental.init_signal_state(store, _apps(spark, rows), borrowers, provinces)
+    later = _apps(spark, [{"customer_id": customer, "device_id": None, "ingested_at": T0 + dt.timedelta(days=2)}])
+    left = incremental.refresh_signals(store, later, borrowers, provinces).collect()
+    assert [(r.application_id, r.device_app_count) for r in left] == [("A001", 1)]
+
+
 def test_load_report_counts_resends_and_revisions(spark, sample_dir):
     from hexledger.sources import ingest
     from hexledger.sources.tables import load_table
