@@ -45,19 +45,22 @@ def device_customer_components(spark: SparkSession, apps: DataFrame) -> DataFram
     customer id in its component, with the component's customers, devices and
     fraud-labelled applications.
     """
-    used = apps.where(F.col("device_id").isNotNull())
+    used = apps.where(F.col("device_id").isNotNull() & F.col("customer_id").isNotNull())
+    uses = stored(used.groupBy("customer_id", "device_id").agg(F.count_if("is_fraud").alias("fraud")), "device-uses")
+    devices = stored(uses.groupBy("device_id").agg(F.min("customer_id").alias("customer_id"), F.count("*").alias("users")), "device-users")
+    # A device with one customer links nobody, so only the others take part in the rounds.
     # Customer nodes sort before device nodes, so a label is always a customer.
-    edges = used.select(F.concat(F.lit("c:"), "customer_id").alias("u"),
-                        F.concat(F.lit("d:"), "device_id").alias("v")).distinct()
-    labels = connected_components(spark, edges)
-    is_customer = F.col("node").startswith("c:")
-    sizes = (labels.groupBy("label")
-             .agg(F.count_if(is_customer).alias("component_customers"),
-                  F.count_if(~is_customer).alias("component_devices")))
-    cust = labels.where(is_customer).select(F.expr("substring(node, 3)").alias("customer_id"), "label")
-    fraud = (used.groupBy("customer_id").agg(F.count_if("is_fraud").alias("_fraud"))
-             .join(cust, "customer_id").groupBy("label").agg(F.sum("_fraud").alias("component_fraud")))
-    return (cust.join(sizes, "label").join(fraud, "label")
-            .select("customer_id", F.expr("substring(label, 3)").alias("component_id"),
-                    "component_customers", "component_devices",
-                    F.col("component_fraud").cast("long").alias("component_fraud")))
+    edges = uses.join(devices.where(F.col("users") > 1).select("device_id"), "device_id").select(
+        F.concat(F.lit("c:"), "customer_id").alias("u"), F.concat(F.lit("d:"), "device_id").alias("v"))
+    linked = (connected_components(spark, edges).where(F.col("node").startswith("c:"))
+              .select(F.expr("substring(node, 3)").alias("customer_id"), F.expr("substring(label, 3)").alias("component_id")))
+    # Each device counts once, with the smallest of its customers.
+    counted = devices.groupBy("customer_id").agg(F.count("*").alias("devices"))
+    people = stored(uses.groupBy("customer_id").agg(F.sum("fraud").alias("fraud"))
+                    .join(linked, "customer_id", "left").join(counted, "customer_id", "left")
+                    .withColumn("component_id", F.coalesce("component_id", "customer_id")), "ring-members")
+    sizes = people.groupBy("component_id").agg(
+        F.count("*").alias("component_customers"), F.coalesce(F.sum("devices"), F.lit(0)).alias("component_devices"),
+        F.sum("fraud").alias("component_fraud"))
+    return people.select("customer_id", "component_id").join(sizes, "component_id").select(
+        "customer_id", "component_id", "component_customers", "component_devices", "component_fraud")

@@ -164,3 +164,16 @@ def test_signal_threshold_curve_matches_recounting(spark, sample_dir):
             caught = [fraud for v, fraud in known if v >= threshold]
             want.add((signal, threshold, len(caught), sum(caught), sum(caught) / len(caught), sum(caught) / frauds))
     assert {tuple(r) for r in jobs.signal_threshold_curve(spark, sample_dir).collect()} == want
+
+
+def test_devices_of_one_customer_stay_out_of_the_rounds(spark, monkeypatch):
+    """Customers, devices and labels are made up for the test."""
+    from hexledger.operators import graph
+    linked = []
+    whole = graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda s, edges: linked.extend(edges.collect()) or whole(s, edges))
+    apps = spark.createDataFrame([("a", "d1", True), ("b", "d1", False), ("b", "d2", True), ("c", "d3", True), ("c", "d4", False)],
+                                 "customer_id string, device_id string, is_fraud boolean")
+    rings = {tuple(r) for r in graph.device_customer_components(spark, apps).collect()}
+    assert rings == {("a", "a", 2, 2, 2), ("b", "a", 2, 2, 2), ("c", "c", 1, 2, 1)}
+    assert {(e.u, e.v) for e in linked} == {("c:a", "d:d1"), ("c:b", "d:d1")}
