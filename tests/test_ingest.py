@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hexledger import jobs
+from hexledger.sources import tables
 from hexledger.sources.ingest import KeyViolation, check_key, ingest_applications, ingest_reference_tables, write_table
 
 
@@ -64,3 +65,16 @@ def test_data_dictionary_covers_every_stored_column(spark, sample_dir):
     assert all(r.comment for r in comments)
     assert {r.data_type for r in rows if r.data_type} <= {"string", "bigint", "double", "date",
                                                           "timestamp_ntz", "boolean"}
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_only_repeated_rows_are_moved(spark, odd_dir, few):
+    """Rows stay the same, whether repeated ones are few or many."""
+    for name, whole, apart in (("applications", tables.current_applications, tables.latest_versions),
+                               ("repayments", tables.distinct_repayments, tables.without_resends)):
+        raw = tables.load_table(spark, odd_dir, name)
+        again = raw.unionAll(raw.limit(20))
+        want, found = whole(again), apart(again, few)
+        assert found.count() == want.count() and not found.exceptAll(want).count()
+    once, more = tables.repeated_apart(spark.createDataFrame([("a",), ("b",), ("b",), (None,)], "id string"), ["id"], few)
+    assert (once.count(), more.count()) == ((2, 2) if few else (0, 4))

@@ -71,3 +71,17 @@ def test_metric_base_moves_applications_by_id_once(spark, sample_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning(application_id") == 2  # applications and loans
+
+
+def test_fraud_signals_move_applications_by_customer_once(spark, sample_dir):
+    """Borrowers are joined where the previous application was looked up."""
+    b = LendingBook(spark, sample_dir).settled()
+    counts = signals.device_ring_flag(b.applications)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(signals.fraud_signals(b.applications, b.borrowers, b.provinces, device_counts=counts)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lag = max(i for i, line in enumerate(lines) if "Window [lag(" in line)
+    join = max(i for i, line in enumerate(lines[:lag]) if "SortMergeJoin [customer_id" in line)
+    assert not any("Exchange" in line for line in lines[join:lag])
