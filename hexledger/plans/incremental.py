@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hexledger.operators import loans as loan_ops
 from hexledger.operators.metrics import METRIC_BASE_COLUMNS, metric_base
 from hexledger.operators.signals import FRAUD_SIGNAL_COLUMNS, device_ring_flag, fraud_signals
-from hexledger.sources.tables import current_applications
+from hexledger.sources.tables import latest_versions
 from hexledger.storage import stored
 
 
@@ -66,7 +66,7 @@ class VersionedStore:
 
 def _newer_versions(stored_apps: DataFrame, batch: DataFrame) -> DataFrame:
     """Batch rows that are newer than what is stored."""
-    incoming = current_applications(batch)
+    incoming = latest_versions(batch)
     known = stored_apps.select("application_id", F.col("ingested_at").alias("_stored_at"))
     return stored(incoming.join(known, "application_id", "left")
                   .where(F.col("_stored_at").isNull() | (F.col("ingested_at") > F.col("_stored_at")))
@@ -76,7 +76,7 @@ def _newer_versions(stored_apps: DataFrame, batch: DataFrame) -> DataFrame:
 def init_signal_state(store: VersionedStore, apps: DataFrame, borrowers: DataFrame,
                       provinces: DataFrame) -> int:
     """Store the current applications and their full fraud signals as the first version."""
-    cur = store.put("applications", current_applications(apps))
+    cur = store.put("applications", latest_versions(apps))
     return store.commit({"signals": fraud_signals(cur, borrowers, provinces, keep_internal=True)})
 
 
@@ -88,7 +88,7 @@ def refresh_signals(store: VersionedStore, batch: DataFrame, borrowers: DataFram
     changed = _newer_versions(stored_apps, batch)
     if changed.limit(1).count() == 0:
         return stored_sig.select(*FRAUD_SIGNAL_COLUMNS)
-    merged = store.put("applications", current_applications(stored_apps.unionByName(changed)))
+    merged = store.put("applications", latest_versions(stored_apps.unionByName(changed)))
     old = stored_apps.join(changed.select("application_id"), "application_id", "left_semi")
     touched = stored(changed.select("customer_id", "device_id").unionByName(old.select("customer_id", "device_id")).distinct(), "touched")
     customers = touched.select("customer_id").distinct()
@@ -111,7 +111,7 @@ def refresh_signals(store: VersionedStore, batch: DataFrame, borrowers: DataFram
 def init_metric_state(store: VersionedStore, apps: DataFrame, borrowers: DataFrame, provinces: DataFrame,
                       products: DataFrame, loans: DataFrame, repayments: DataFrame) -> int:
     """Store current applications, distinct repayments and the metric base as the first version."""
-    cur = store.put("applications", current_applications(apps))
+    cur = store.put("applications", latest_versions(apps))
     reps = store.put("repayments", repayments.dropDuplicates(["repayment_id"]))
     return store.commit({"metric_base": metric_base(cur, borrowers, provinces, products, loans, reps)})
 
@@ -132,7 +132,7 @@ def refresh_metric_base(store: VersionedStore, app_batch: DataFrame, repayment_b
     new_reps = stored(repayment_batch.dropDuplicates(["repayment_id"]).join(stored_reps, "repayment_id", "left_anti"), "new-repayments")
     if changed.limit(1).count() == 0 and new_reps.limit(1).count() == 0:
         return base
-    store.put("applications", current_applications(stored_apps.unionByName(changed)))
+    store.put("applications", latest_versions(stored_apps.unionByName(changed)))
     reps = store.put("repayments", stored_reps.unionByName(new_reps))
     # A changed version is newer than the stored one, so it is the current one.
     rows = metric_base(changed, borrowers, provinces, products, loans, reps)
