@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hexledger.operators.busy import BUSY, busy_days
 from hexledger.operators.spatial import hex_index
+from hexledger.sources.tables import repeated_apart
 from hexledger.storage import stored
 
 
@@ -45,15 +46,20 @@ def point_in_time_features(feed: DataFrame) -> DataFrame:
     version, ``is_fraud`` from its latest. Counts are NULL without a device or
     a cell.
     """
-    versions = hex_index(feed.dropDuplicates(["application_id", "ingested_at"]), resolutions=(7,))
-    fields = F.struct("customer_id", "device_id", "event_ts", "h3_res7")
+    # Most applications have one version, and need not be moved to be compared with others.
+    once, more = repeated_apart(feed.select("application_id", "ingested_at", "customer_id", "device_id", "event_ts", "app_lat", "app_lon", "is_fraud"),
+                                ["application_id"])
+    once = hex_index(once, resolutions=(7,))
+    versions = hex_index(more.dropDuplicates(["application_id", "ingested_at"]), resolutions=(7,))
+    fields = ("customer_id", "device_id", "event_ts", "h3_res7")
     applications = stored(versions.groupBy("application_id").agg(
-        F.min_by(fields, "ingested_at").alias("first"), F.max_by("is_fraud", "ingested_at").alias("is_fraud"))
-        .select("application_id", "first.*", "is_fraud"), "first-versions")
+        F.min_by(F.struct(*fields), "ingested_at").alias("first"), F.max_by("is_fraud", "ingested_at").alias("is_fraud"))
+        .select("application_id", "first.*", "is_fraud").unionByName(once.select("application_id", *fields, "is_fraud")), "first-versions")
 
     until = F.lead("ingested_at").over(Window.partitionBy("application_id").orderBy("ingested_at"))
     fraud = F.col("is_fraud").cast("long")
-    changes = stored(versions.withColumn("until", until).select("customer_id", "device_id", "h3_res7", F.inline(F.array(
+    dated = versions.withColumn("until", until).unionByName(once.withColumn("until", F.lit(None).cast("timestamp_ntz")))
+    changes = stored(dated.select("customer_id", "device_id", "h3_res7", F.inline(F.array(
         F.struct(F.col("ingested_at").alias("at"), F.lit(1).cast("long").alias("applications"), fraud.alias("fraud")),
         F.struct(F.col("until").alias("at"), F.lit(-1).cast("long").alias("applications"), (-fraud).alias("fraud")))))
         .where(F.col("at").isNotNull()), "version-changes")
