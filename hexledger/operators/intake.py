@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hexledger.functions.geo import haversine_km, ratio
 from hexledger.operators.history import point_in_time_features, running_sums
+from hexledger.sources.tables import repeated_apart
 from hexledger.storage import stored
 
 #: What is known of an application when it is submitted, all as numbers. Counts of busy devices and cells only
@@ -27,9 +28,10 @@ def intake_features(feed: DataFrame, borrowers: DataFrame, home_country: str = "
     Decisions and labels of the application itself are left out. ``is_fraud`` is
     its latest label, to learn from or to judge by. Unknown values are -1.
     """
-    first = stored(feed.groupBy("application_id").agg(F.min_by(F.struct("customer_id", "event_ts", "ingested_at", "requested_amount", "app_lat",
-                                                                       "app_lon", "ip_country"), "ingested_at").alias("v"))
-                   .select("application_id", "v.*"), "first-deliveries")
+    facts = ("customer_id", "event_ts", "ingested_at", "requested_amount", "app_lat", "app_lon", "ip_country")
+    once, more = repeated_apart(feed.select("application_id", *facts), ["application_id"])
+    first = stored(more.groupBy("application_id").agg(F.min_by(F.struct(*facts), "ingested_at").alias("v"))
+                   .select("application_id", "v.*").unionByName(once), "first-deliveries")
     home = borrowers.select("customer_id", "home_lat", "home_lon", "age", "join_date")
     rows = (point_in_time_features(feed).join(first.drop("customer_id", "event_ts"), "application_id").join(home, "customer_id", "left")
             .join(_last_known(first), "application_id", "left")
