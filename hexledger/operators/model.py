@@ -22,6 +22,8 @@ NUMERIC = ["requested_amount", "app_lat", "app_lon", "home_distance_km", "travel
 FLAGS = ["impossible_travel_flag", "location_mismatch_flag", "foreign_ip_flag", "device_ring_flag"]
 CATEGORICAL = ["channel", "credit_score_band", "decision"]
 TEST_PERCENT = 20
+#: Training rows that one task keeps in memory.
+ROWS_AT_ONCE = 200_000
 
 
 def _features(signals: DataFrame) -> DataFrame:
@@ -42,6 +44,12 @@ def fraud_pipeline(max_iter: int = 30, max_depth: int = 5) -> Pipeline:
     return Pipeline(stages=idx + [asm, gbt])
 
 
+def spread(rows: DataFrame, at_once: int = ROWS_AT_ONCE) -> DataFrame:
+    """Deal many rows to tasks of about ``at_once`` each; the trees keep them in memory, where they take more room than in files."""
+    tasks = rows.count() // at_once + 1
+    return rows.repartition(tasks, "application_id") if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows
+
+
 def train_fraud_model(signals: DataFrame, model_path: str | None = None):
     """Fit on the training split; return (model, test AUC, scored rows).
 
@@ -50,7 +58,7 @@ def train_fraud_model(signals: DataFrame, model_path: str | None = None):
     """
     # Indexers, trees and evaluation all read the rows; compute the signals once.
     data = stored(_features(signals), "model-features")
-    model = fraud_pipeline().fit(data.where(~F.col("in_test")))
+    model = fraud_pipeline().fit(spread(data.where(~F.col("in_test"))))
     if model_path:
         model.write().overwrite().save(model_path)
     scored = model.transform(data).withColumn("fraud_score", vector_to_array("probability")[1])

@@ -1,6 +1,6 @@
 """Physical plans keep the shapes that make the jobs scale."""
 
-from hexledger.operators import hotspots, metrics, signals, spatial
+from hexledger.operators import hotspots, metrics, model, signals, spatial
 from hexledger.sources.tables import LendingBook
 
 
@@ -85,3 +85,9 @@ def test_fraud_signals_move_applications_by_customer_once(spark, sample_dir):
     lag = max(i for i, line in enumerate(lines) if "Window [lag(" in line)
     join = max(i for i, line in enumerate(lines[:lag]) if "SortMergeJoin [customer_id" in line)
     assert not any("Exchange" in line for line in lines[join:lag])
+
+
+def test_many_training_rows_are_spread(spark):
+    rows = spark.range(1000, numPartitions=1).withColumnRenamed("id", "application_id")
+    assert "Exchange hashpartitioning(application_id" in _plan(model.spread(rows, at_once=100))
+    assert "Exchange" not in _plan(model.spread(rows))
