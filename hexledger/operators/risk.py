@@ -36,14 +36,16 @@ def fraud_risk_spread(apps: DataFrame, closeness: float = 1e-4) -> DataFrame:
     own = stored(on_devices.join(customers, "customer_id").select(
         "customer_id", (F.col("fraud") / F.col("applications") * F.col("all") / 2 / weight).alias("start"), (0.5 / weight).alias("heard")), "own-risk")
 
-    risk, change = own.select("customer_id", F.col("start").alias("risk")), 1.0
+    # The rounds join by shuffles: a copy of the risks for every task would pass through the driver in each of them.
+    shared, own = shared.hint("merge"), own.hint("merge")
+    risk, change = own.select("customer_id", F.col("start").alias("risk")).hint("merge"), 1.0
     while change > closeness:
         of_device = shared.join(risk, "customer_id").groupBy("device_id").agg((F.sum(F.col("n") * F.col("risk")) / F.first("device_n")).alias("d"))
         told = shared.join(of_device, "device_id").groupBy("customer_id").agg(F.sum(F.col("n") * F.col("d")).alias("told"))
         new = stored(own.join(told, "customer_id").join(risk.withColumnRenamed("risk", "before"), "customer_id")
                      .select("customer_id", (F.col("start") + F.col("heard") * F.col("told")).alias("risk"), "before"), "risk")
         change = new.agg(F.max(F.try_divide(F.abs(F.col("risk") - F.col("before")), "risk"))).first()[0] or 0.0
-        risk = new.drop("before")
+        risk = new.drop("before").hint("merge")
 
     people = stored(customers.join(risk, "customer_id", "left")
                     .withColumn("risk", F.coalesce("risk", F.col("fraud") / F.col("applications"))), "customer-risk")

@@ -1,6 +1,6 @@
 """Physical plans keep the shapes that make the jobs scale."""
 
-from hexledger.operators import hotspots, metrics, model, signals, spatial
+from hexledger.operators import hotspots, metrics, model, risk, signals, spatial
 from hexledger.sources.tables import LendingBook
 
 
@@ -91,3 +91,11 @@ def test_many_training_rows_are_spread(spark):
     rows = spark.range(1000, numPartitions=1).withColumnRenamed("id", "application_id")
     assert "Exchange hashpartitioning(application_id" in _plan(model.spread(rows, at_once=100))
     assert "Exchange" not in _plan(model.spread(rows))
+
+
+def test_rounds_of_risk_send_no_table_through_the_driver(spark, sample_dir, monkeypatch):
+    plans = []
+    keep = risk.stored
+    monkeypatch.setattr(risk, "stored", lambda df, name: plans.append(_plan(df)) or keep(df, name) if name == "risk" else keep(df, name))
+    risk.fraud_risk_spread(LendingBook(spark, sample_dir).applications)
+    assert plans and not any("Broadcast" in plan for plan in plans)
