@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructType, TimestampNTZType
 
 from hexledger.operators.history import running_sums
 from hexledger.operators.signals import travel_legs
+from hexledger.storage import stored
 from hexledger.streaming.device_state import DeviceFindings
 from hexledger.streaming.feeds import run_to_end, table_stream
 
@@ -25,8 +26,8 @@ def application_bursts(uses: DataFrame, minutes: int = 30, least: int = 2) -> Da
     nowhere = F.lit(None).cast("double")
     gaps = travel_legs(uses.withColumns({"app_lat": nowhere, "app_lon": nowhere}), "device_id")
     begins = F.when(F.col("_gap_s") <= 60 * minutes, 0).otherwise(1).cast("long")
-    numbered = running_sums(gaps.select("device_id", "event_ts", "application_id", "customer_id", begins.alias("burst")),
-                            ["device_id"], ["event_ts", "application_id"], ["burst"])
+    begun = stored(gaps.select("device_id", "event_ts", "application_id", "customer_id", begins.alias("burst")), "burst-starts")
+    numbered = running_sums(begun, ["device_id"], ["event_ts", "application_id"], ["burst"])
     return (numbered.groupBy("device_id", "burst")
             .agg(F.min("event_ts").alias("burst_start"), F.max("event_ts").alias("burst_end"), F.count("*").alias("applications"),
                  F.count_distinct("customer_id").alias("customers"))

@@ -52,8 +52,7 @@ class DeviceFindings:
         known = self.applications.read(before=batch_id, only=buckets)
         was = known.select("application_id", F.col("ver").alias("_ver"), F.col("device_id").alias("left"))
         better = F.col("ver") < F.col("_ver") if self.first else F.col("ver") > F.col("_ver")
-        write_batch(arrived.join(was, "application_id", "left").where(F.col("_ver").isNull() | better), f"{self.folder}/moves", batch_id)
-        moves = batch.sparkSession.read.parquet(f"{self.folder}/moves/batch_id={batch_id}")
+        moves = self._once(arrived.join(was, "application_id", "left").where(F.col("_ver").isNull() | better), "moves", batch_id)
         now_known = known.join(moves, "application_id", "left_anti").unionByName(moves.select(*USE.names))
         self.applications.replace(now_known, buckets, batch_id)
 
@@ -62,16 +61,21 @@ class DeviceFindings:
             late = F.col("ver") > F.unix_micros(F.col("event_ts").cast("timestamp")) + self.delay * 86_400_000_000
             self.too_late.replace(now_known.where(counts & late), buckets, batch_id)
             counts &= ~late
-        met = moves.select("device_id").unionByName(moves.select(F.col("left").alias("device_id"))).dropna().distinct()
+        met = self._once(moves.select("device_id").unionByName(moves.select(F.col("left").alias("device_id"))).dropna().distinct(), "met", batch_id)
         buckets = self.devices.touched(met)
         uses = (self.devices.read(before=batch_id, only=buckets).join(moves, "application_id", "left_anti")
                 .unionByName(moves.where(counts).select(*USE.names)))
         self.devices.replace(uses, buckets, batch_id)
 
         standing = self.standing.read(before=batch_id, only=buckets)
-        now = self.find(self.devices.read(before=batch_id + 1, only=buckets).join(met, "device_id", "left_semi"))
+        now = self._once(self.find(self.devices.read(before=batch_id + 1, only=buckets).join(met, "device_id", "left_semi")), "found", batch_id)
         before = standing.join(met, "device_id", "left_semi")
         write_batch(now.exceptAll(before).withColumn("withdrawn", F.lit(False))
                     .unionByName(before.join(now, self.key, "left_anti").withColumn("withdrawn", F.lit(True))),
                     f"{self.folder}/changes", batch_id)
         self.standing.replace(standing.join(met, "device_id", "left_anti").unionByName(now), buckets, batch_id)
+
+    def _once(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        """Rows that several steps of a batch read, written so that they are worked out once."""
+        write_batch(rows, f"{self.folder}/{name}", batch_id)
+        return rows.sparkSession.read.schema(rows.schema).parquet(f"{self.folder}/{name}/batch_id={batch_id}")

@@ -7,10 +7,13 @@ first run sees half of them, the second run (same checkpoint) the rest.
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from hexledger.operators import signals
 from hexledger.sources.tables import LendingBook, current_applications
 from hexledger.streaming import bursts, daily, devices, travel, upsert
+from hexledger.streaming.device_state import DeviceFindings
+from hexledger.streaming.feeds import run_to_end, table_stream
 from tests.compare import same_rows
 
 PARTS = 6
@@ -134,3 +137,16 @@ def test_bursts_match_brute_force(spark, sample_dir, arrivals, tmp_path):
     assert len(want) > 100 and late
     assert not same_rows([tuple(r) for r in got.collect()], want)
     assert bursts.watch_bursts(spark, str(tmp_path / "out")).too_late.read().count() == late
+
+
+def test_findings_are_worked_out_once_per_batch(spark, sample_dir, tmp_path):
+    """Each calculation would give other marks, so equal ones come from a single one."""
+    def marked(uses):
+        return uses.select("device_id").distinct().withColumn("mark", F.expr("uuid()"))
+
+    schema = StructType().add("device_id", StringType()).add("mark", StringType())
+    found = DeviceFindings(spark, str(tmp_path / "out"), schema, ["device_id"], marked)
+    run_to_end(found.start(table_stream(spark, sample_dir, "applications"), str(tmp_path / "ck")))
+    changes = spark.read.parquet(str(tmp_path / "out" / "changes")).select("device_id", "mark")
+    assert changes.count() > 0
+    assert not same_rows(changes.collect(), found.standing.read().collect())
