@@ -12,6 +12,8 @@ from hexledger.functions import h3grid
 from hexledger.operators import hotspots, loans, metrics, signals, spatial
 from hexledger.plans import dashboard
 from hexledger.sources import schemas
+from hexledger.sources.tables import LendingBook
+from tests.compare import same_rows
 
 JAKARTA = (-6.2088, 106.8456)
 MEDAN = (3.5952, 98.6722)
@@ -197,3 +199,13 @@ def test_load_report_counts_resends_and_revisions(spark, sample_dir):
     revised = one.withColumn("ingested_at", F.expr("ingested_at + INTERVAL 3 DAYS"))
     _, report = ingest.ingest_applications(one.unionAll(one).unionAll(revised))
     assert report.first().asDict() == {"rows_read": 3, "resent": 1, "superseded": 1, "applications": 1}
+
+
+def test_device_counts_beside_the_customer_match_a_lookup(spark, sample_dir):
+    """Made-up change: some applications lose their customer, so a device may have one customer and a stranger."""
+    b = LendingBook(spark, sample_dir)
+    apps = b.applications.withColumn("customer_id", F.when(F.expr("pmod(hash(application_id), 5) > 0"), F.col("customer_id")))
+    apps = apps.localCheckpoint()
+    columns = ("application_id", "device_app_count", "device_customer_count", "device_ring_flag")
+    got, want = (signals.fraud_signals(apps, b.borrowers, b.provinces, few=few).select(*columns).collect() for few in (1000, -1))
+    assert len(want) > 0 and not same_rows(got, want)

@@ -2,6 +2,7 @@
 
 from hexledger.operators import hotspots, metrics, model, risk, signals, spatial
 from hexledger.sources.tables import LendingBook
+from hexledger.storage import stored
 
 
 def _plan(df) -> str:
@@ -99,3 +100,19 @@ def test_rounds_of_risk_send_no_table_through_the_driver(spark, sample_dir, monk
     monkeypatch.setattr(risk, "stored", lambda df, name: plans.append(_plan(df)) or keep(df, name) if name == "risk" else keep(df, name))
     risk.fraud_risk_spread(LendingBook(spark, sample_dir).applications)
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_fraud_signals_leave_rows_beside_their_customer(spark, sample_dir):
+    """Only applications of busy customers are moved to meet the counts of their device."""
+    b = LendingBook(spark, sample_dir).settled()
+    counts = stored(signals.counted_devices(b.applications), "device-counts")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(signals.fraud_signals(b.applications, b.borrowers, b.provinces, device_counts=counts)).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not any("SortMergeJoin [device_id" in line and "Inner" in line for line in lines)
+    own = next(i for i, line in enumerate(lines) if "Window [count(" in line)
+    lag = next(i for i, line in enumerate(lines) if i > own and "Window [lag(" in line)
+    between = lines[own:next(i for i, line in enumerate(lines) if i > own and "SortMergeJoin [customer_id" in line)]
+    assert lag and not any("Exchange" in line for line in between)
