@@ -1,5 +1,6 @@
 """Physical plans keep the shapes that make the jobs scale."""
 
+from hexledger import jobs
 from hexledger.operators import hotspots, metrics, model, risk, signals, spatial
 from hexledger.sources.tables import LendingBook
 from hexledger.storage import stored
@@ -116,3 +117,12 @@ def test_fraud_signals_leave_rows_beside_their_customer(spark, sample_dir):
     lag = next(i for i, line in enumerate(lines) if i > own and "Window [lag(" in line)
     between = lines[own:next(i for i, line in enumerate(lines) if i > own and "SortMergeJoin [customer_id" in line)]
     assert lag and not any("Exchange" in line for line in between)
+
+
+def test_audit_places_applications_once(spark, sample_dir, monkeypatch):
+    """Signals and metric base take cells and provinces from the stored applications."""
+    plans = []
+    keep = jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda df, name: plans.append(_plan(df)) or keep(df, name))
+    jobs.row_count_audit(spark, sample_dir)
+    assert len(plans) == 2 and not any("ArrowEvalPython" in plan for plan in plans)
