@@ -126,3 +126,17 @@ def test_audit_places_applications_once(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(jobs, "stored", lambda df, name: plans.append(_plan(df)) or keep(df, name))
     jobs.row_count_audit(spark, sample_dir)
     assert len(plans) == 2 and not any("ArrowEvalPython" in plan for plan in plans)
+
+
+def test_metric_base_finds_borrowers_beside_the_signals(spark, sample_dir, monkeypatch):
+    """Without broadcasts, reports move applications to their customers once, for the signals."""
+    plans = {}
+    keep = jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda df, name: plans.update({name: _plan(df)}) or keep(df, name))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        jobs.row_count_audit(spark, sample_dir)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(customer_id" in plans["audited-fraud_signals"]
+    assert "hashpartitioning(customer_id" not in plans["audited-metric_base"]
